@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,8 +152,8 @@ def subgraph_export_json(spark, base_dir, out_dir: str | None = None) -> DataFra
 
 
 def subgraph_export_statements(spark, base_dir, out_dir: str | None = None) -> DataFrame:
-    from ringwise.plans.export import export_statements
+    from ringwise.plans.export import export_statements, read_statements
     x = Extraction(spark, base_dir)
     out_dir = out_dir or work_dir(spark, "export-statements")
     export_statements(x.sub.nodes, x.sub.edges, out_dir)
-    return spark.read.text(os.path.join(out_dir, "*")).withColumnRenamed("value", "statement")
+    return read_statements(spark, out_dir)
