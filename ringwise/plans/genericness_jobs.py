@@ -85,3 +85,35 @@ def genericness_model(spark, base_dir, seed: int = 42, holdout: float = 0.2,
          .coalesce(1).write.mode("overwrite").json(os.path.join(model_dir, "report"))
     scores = model.transform(feats).select("node_id", vector_to_array("probability")[1].alias("score"))
     return scores
+
+
+# Reference SQL (DuckDB dialect) stating what the rule scores return.
+_DEGREE_SQL = """
+WITH adj AS (
+  SELECT e.src AS a, e.dst AS b FROM graph_edges e
+  JOIN graph_nodes s ON s.node_id = e.src JOIN graph_nodes d ON d.node_id = e.dst WHERE e.src <> e.dst
+), pairs AS (SELECT DISTINCT a AS node_id, b AS nbr FROM adj UNION SELECT DISTINCT b, a FROM adj)
+SELECT n.node_id, count(p.nbr) AS degree FROM graph_nodes n LEFT JOIN pairs p USING (node_id) GROUP BY n.node_id
+"""
+
+EMAIL_GENERICNESS_SQL = f"""
+WITH deg AS ({_DEGREE_SQL})
+SELECT node_id, value, degree,
+       round(greatest(CASE WHEN split_part(lower(trim(value)), '@', 1) IN ('noreply', 'info', 'test')
+                           THEN 1.0 ELSE 0.0 END, 1 - 1 / greatest(degree, 1)), 6) AS score
+FROM graph_nodes JOIN deg USING (node_id)
+WHERE list_contains(labels, 'email') AND value IS NOT NULL
+"""
+
+PHONE_GENERICNESS_SQL = f"""
+WITH deg AS ({_DEGREE_SQL}),
+p AS (SELECT node_id, value, degree, regexp_replace(value, '[^0-9]', '', 'g') AS d
+      FROM graph_nodes JOIN deg USING (node_id) WHERE list_contains(labels, 'mobile') AND value IS NOT NULL)
+SELECT node_id, value, degree,
+       round(greatest(CASE WHEN length(d) >= 2 AND (
+                                 length(replace(d, left(d, 1), '')) = 0
+                              OR contains(repeat('0123456789', length(d) // 10 + 2), d)
+                              OR contains(repeat('9876543210', length(d) // 10 + 2), d))
+                           THEN 1.0 ELSE 0.0 END, 1 - 1 / greatest(degree, 1)), 6) AS score
+FROM p
+"""

@@ -157,3 +157,62 @@ def subgraph_export_statements(spark, base_dir, out_dir: str | None = None) -> D
     out_dir = out_dir or work_dir(spark, "export-statements")
     export_statements(x.sub.nodes, x.sub.edges, out_dir)
     return read_statements(spark, out_dir)
+
+
+# Reference SQL (DuckDB dialect) stating what the graph jobs return.
+NODE_SCAN_SQL = """
+SELECT node_id, list_min(labels) AS label, value, first_seen, last_seen, coalesce(fraud_count, 0) AS fraud_count
+FROM graph_nodes
+"""
+
+EDGE_SCAN_SQL = "SELECT edge_id, src, dst, rel_type, rel_count, first_seen, last_seen FROM graph_edges"
+
+IDENTITY_HASH_SQL = "SELECT node_id, list_min(labels) AS label, sha256(value) AS hashed_value FROM graph_nodes"
+
+SOURCE_NODE_DEDUPE_SQL = """
+SELECT label, value, node_id, first_seen, last_seen, coalesce(fraud_count, 0) AS fraud_count, copies
+FROM (SELECT list_min(labels) AS label, value, node_id, first_seen, last_seen, fraud_count,
+             count(*) OVER (PARTITION BY list_min(labels), value) AS copies,
+             row_number() OVER (PARTITION BY list_min(labels), value
+                                ORDER BY last_seen DESC NULLS LAST, node_id DESC) AS rn
+      FROM graph_nodes WHERE value IS NOT NULL)
+WHERE rn = 1
+"""
+
+NODE_DEGREE_SQL = """
+WITH adj AS (
+  SELECT e.src AS a, e.dst AS b FROM graph_edges e
+  JOIN graph_nodes s ON s.node_id = e.src JOIN graph_nodes d ON d.node_id = e.dst WHERE e.src <> e.dst
+), pairs AS (SELECT DISTINCT a AS node_id, b AS nbr FROM adj UNION SELECT DISTINCT b, a FROM adj)
+SELECT n.node_id, count(p.nbr) AS degree FROM graph_nodes n LEFT JOIN pairs p USING (node_id) GROUP BY n.node_id
+"""
+
+HUB_IDENTIFIERS_TOPK_SQL = f"""
+WITH deg AS ({NODE_DEGREE_SQL})
+SELECT label, CAST(position AS INTEGER) AS position, node_id, value, degree
+FROM (SELECT list_min(n.labels) AS label, n.node_id, n.value, d.degree,
+             row_number() OVER (PARTITION BY list_min(n.labels) ORDER BY d.degree DESC, n.node_id ASC) AS position
+      FROM graph_nodes n JOIN deg d USING (node_id))
+WHERE position <= 20
+"""
+
+GRAPH_INTEGRITY_REPORT_SQL = """
+WITH checks(check_name) AS (VALUES ('dangling_edges'), ('self_loops'), ('null_values'), ('unnormalised_values'),
+                                   ('multi_label_nodes'), ('duplicate_keys'), ('parallel_edges'), ('inverted_times')),
+counts AS (
+  SELECT 'dangling_edges' AS check_name, count(*) AS n FROM graph_edges e
+   WHERE e.src NOT IN (SELECT node_id FROM graph_nodes) OR e.dst NOT IN (SELECT node_id FROM graph_nodes)
+  UNION ALL SELECT 'self_loops', count(*) FROM graph_edges WHERE src = dst
+  UNION ALL SELECT 'null_values', count(*) FROM graph_nodes WHERE value IS NULL
+  UNION ALL SELECT 'unnormalised_values', count(*) FROM graph_nodes WHERE value <> lower(trim(value))
+  UNION ALL SELECT 'multi_label_nodes', count(*) FROM graph_nodes WHERE len(labels) > 1
+  UNION ALL SELECT 'duplicate_keys', count(*) FROM (
+     SELECT count(*) OVER (PARTITION BY list_min(labels), value) AS c FROM graph_nodes WHERE value IS NOT NULL) WHERE c > 1
+  UNION ALL SELECT 'parallel_edges', count(*) FROM (
+     SELECT count(*) OVER (PARTITION BY least(src, dst), greatest(src, dst), rel_type) AS c FROM graph_edges) WHERE c > 1
+  UNION ALL SELECT 'inverted_times', (SELECT count(*) FROM graph_nodes WHERE first_seen > last_seen)
+                                   + (SELECT count(*) FROM graph_edges WHERE first_seen > last_seen)
+)
+SELECT c.check_name, coalesce(sum(n), 0) AS offending FROM checks c LEFT JOIN counts USING (check_name)
+GROUP BY c.check_name
+"""

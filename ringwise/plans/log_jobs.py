@@ -97,3 +97,39 @@ def approx_distinct_seeds(spark, base_dir) -> DataFrame:
 
 def seed_coverage(spark, base_dir) -> DataFrame:
     return S.seed_coverage(_logs(spark, base_dir), read_table(spark, base_dir, "graph_nodes"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# what the log jobs return; the tests compare each job with it.
+BUSIEST_MERCHANT_SQL = """(SELECT merchant_id FROM api_logs GROUP BY merchant_id
+                           ORDER BY count(*) DESC, merchant_id ASC LIMIT 1)"""
+
+LOG_SCAN_SQL = f"""
+SELECT merchant_id, event, request_body, request_ts, year, month, day
+FROM api_logs WHERE merchant_id = {BUSIEST_MERCHANT_SQL}
+"""
+
+LOG_DATE_WINDOW_SQL = """
+SELECT request_id, merchant_id, event, request_ts, make_date(year, month, day) AS part_date
+FROM api_logs
+WHERE make_date(year, month, day) BETWEEN DATE '2024-04-08' AND DATE '2024-04-15'
+"""
+
+LOG_EVENT_FILTER_SQL = """
+SELECT request_id, merchant_id, event, request_body FROM api_logs
+WHERE event IN ('pan-profile', 'pan-advanced')
+"""
+
+LOG_DEDUPE_SQL = """
+SELECT DISTINCT ON (request_id) request_id, merchant_id, event, request_body, response, request_ts, year, month, day
+FROM api_logs
+"""
+
+LATE_LOG_ROWS_SQL = """
+SELECT merchant_id, lateness_days, count(*) AS row_count, count(DISTINCT request_id) AS distinct_requests
+FROM (SELECT merchant_id, request_id,
+             CAST(date_diff('day', CAST(request_ts AS DATE), make_date(year, month, day)) AS INTEGER) AS lateness_days
+      FROM api_logs WHERE request_ts IS NOT NULL)
+WHERE lateness_days > 0
+GROUP BY merchant_id, lateness_days
+"""

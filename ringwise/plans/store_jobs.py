@@ -202,3 +202,75 @@ def node_level_features(spark, base_dir, as_of=FEATURE_AS_OF, hours: int = 24) -
                .select(*KEY, "degree", F.col("centrality").alias("degree_centrality"),
                        F.col("ring_id").alias("ring"), "ring_size", "fraud_count"))
 
+
+
+# Reference SQL (DuckDB dialect) stating what the stored-graph jobs return.
+RETENTION_SCRUB_SQL = """
+SELECT merchant_id, label, hashed_value,
+       CASE WHEN expired THEN NULL ELSE value END AS value,
+       CASE WHEN expired THEN NULL ELSE request_ts END AS request_ts,
+       component_id, ingested_at, expired AS changed
+FROM (SELECT *, coalesce(value IS NOT NULL AND request_ts IS NOT NULL
+                         AND request_ts < TIMESTAMP '2024-05-15 00:00:00' - INTERVAL 14 DAY, false) AS expired
+      FROM merchant_nodes)
+"""
+
+RETENTION_JOB_SQL = """
+SELECT n.merchant_id, label, hashed_value,
+       CASE WHEN expired THEN NULL ELSE value END AS value, first_seen, last_seen, fraud_count,
+       CASE WHEN expired THEN NULL ELSE request_ts END AS request_ts, component_id, ingested_at
+FROM (SELECT n.*, coalesce(n.value IS NOT NULL AND n.request_ts IS NOT NULL AND n.request_ts <
+                           TIMESTAMP '2024-06-01 00:00:00' - to_days(coalesce(m.retention_days, 14)), false) AS expired
+      FROM merchant_nodes n LEFT JOIN merchants m USING (merchant_id)) n
+"""
+
+RETENTION_DUE_REPORT_SQL = """
+SELECT merchant_id, label, count(*) AS plaintext,
+       count(*) FILTER (WHERE request_ts < cut) AS expired_now,
+       count(*) FILTER (WHERE request_ts >= cut AND request_ts < cut + INTERVAL 7 DAY) AS due_7d,
+       count(*) FILTER (WHERE request_ts IS NULL) AS never
+FROM (SELECT n.*, TIMESTAMP '2024-05-25 00:00:00' - to_days(coalesce(m.retention_days, 14)) AS cut
+      FROM merchant_nodes n LEFT JOIN merchants m USING (merchant_id) WHERE n.value IS NOT NULL)
+GROUP BY merchant_id, label
+"""
+
+PLAINTEXT_EXPOSURE_SQL = """
+SELECT merchant_id, label, hashed_value, 'no_request_time' AS reason FROM merchant_nodes
+ WHERE value IS NOT NULL AND label <> 'fullName' AND request_ts IS NULL
+UNION ALL
+SELECT merchant_id, label, hashed_value, 'hash_mismatch' FROM merchant_nodes
+ WHERE value IS NOT NULL AND sha256(value) IS DISTINCT FROM hashed_value
+"""
+
+NODE_DEGREE_CENTRALITY_SQL = """
+WITH v AS (SELECT DISTINCT merchant_id, label, hashed_value FROM merchant_nodes),
+e AS (SELECT DISTINCT e.merchant_id, least(e.src_label || ':' || e.src_hash, e.dst_label || ':' || e.dst_hash) AS a,
+                     greatest(e.src_label || ':' || e.src_hash, e.dst_label || ':' || e.dst_hash) AS b
+      FROM merchant_edges e
+      JOIN v s ON s.merchant_id = e.merchant_id AND s.label = e.src_label AND s.hashed_value = e.src_hash
+      JOIN v d ON d.merchant_id = e.merchant_id AND d.label = e.dst_label AND d.hashed_value = e.dst_hash
+      WHERE NOT (e.src_label = e.dst_label AND e.src_hash = e.dst_hash)),
+adj AS (SELECT merchant_id, a AS id FROM e UNION ALL SELECT merchant_id, b FROM e),
+deg AS (SELECT merchant_id, id, count(*) AS degree FROM adj GROUP BY ALL),
+n AS (SELECT merchant_id, count(*) AS n FROM v GROUP BY ALL)
+SELECT v.merchant_id, v.label, v.hashed_value, coalesce(deg.degree, 0) AS degree,
+       CASE WHEN n.n > 1 THEN coalesce(deg.degree, 0) / (n.n - 1) ELSE 0.0 END AS centrality
+FROM v JOIN n USING (merchant_id)
+LEFT JOIN deg ON deg.merchant_id = v.merchant_id AND deg.id = v.label || ':' || v.hashed_value
+"""
+
+COMPONENT_STATS_SQL = """
+WITH n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY merchant_id, label, hashed_value
+                                                       ORDER BY ingested_at DESC) AS rn FROM merchant_nodes)
+           WHERE rn = 1 AND component_id IS NOT NULL),
+e AS (SELECT DISTINCT merchant_id, src_label, src_hash, rel_type, dst_label, dst_hash FROM merchant_edges),
+inside AS (SELECT s.merchant_id, s.component_id, count(*) AS edges FROM e
+           JOIN n s ON s.merchant_id = e.merchant_id AND s.label = e.src_label AND s.hashed_value = e.src_hash
+           JOIN n d ON d.merchant_id = e.merchant_id AND d.label = e.dst_label AND d.hashed_value = e.dst_hash
+           WHERE s.component_id = d.component_id GROUP BY ALL)
+SELECT n.merchant_id, n.component_id, count(*) AS nodes, coalesce(any_value(inside.edges), 0) AS edges,
+       sum(coalesce(fraud_count, 0)) AS fraud_total, count(DISTINCT label) AS labels,
+       count(request_ts) AS seeds
+FROM n LEFT JOIN inside USING (merchant_id, component_id)
+GROUP BY n.merchant_id, n.component_id
+"""
