@@ -142,7 +142,27 @@ def rings(vertices, links):
     return {v: min(members) for members in groups.values() for v in members}
 
 
-def masked_ring_extract(graph: Graph, seed_latest, depth=2):
+def sync_replace(graph: Graph, seed_latest, depth=2):
+    """Full-sync node rows and re-keyed edges: (nodes by key, edges by key)."""
+    seed_keys = {(label, value) for (_, label, value) in seed_latest}
+    starts = {n for n, _, _ in graph.matches(seed_keys)}
+    _, _, _, node_ids, edge_ids = extract(graph, starts, depth)
+    rows = {(r[0], r[1]): r for r in masked_ring_extract(graph, seed_latest, depth, with_times=True)}
+    key_of = {n: (graph.label(n), sha(graph.nodes[n].value)) for n in node_ids if graph.nodes[n].value is not None}
+    edges = {}
+    for e in edge_ids:
+        r = graph.edges[e]
+        s, d = int(r.src), int(r.dst)
+        if s in key_of and d in key_of:
+            k = (*key_of[s], r.rel_type, *key_of[d])
+            rank = (r.last_seen is not None, r.last_seen if r.last_seen is not None else 0, e)
+            if k not in edges or rank > edges[k][0]:
+                edges[k] = (rank, (None if r.rel_count is None or str(r.rel_count) in ("nan", "<NA>")
+                                   else int(r.rel_count), r.first_seen, r.last_seen))
+    return rows, {k: v[1] for k, v in edges.items()}
+
+
+def masked_ring_extract(graph: Graph, seed_latest, depth=2, with_times=False):
     seed_keys = {(label, value) for (_, label, value) in seed_latest}
     starts = {n for n, _, _ in graph.matches(seed_keys)}
     _, _, _, node_ids, edge_ids = extract(graph, starts, depth)
@@ -170,5 +190,6 @@ def masked_ring_extract(graph: Graph, seed_latest, depth=2):
     for (label, hv), (_, r) in keyed.items():
         keep = r.value in times or label == "fullName"
         fraud = 0 if r.fraud_count is None or str(r.fraud_count) in ("nan", "<NA>") else int(r.fraud_count)
-        out.append((label, hv, r.value if keep else None, fraud, times.get(r.value), ring[f"{label}:{hv}"]))
+        row = (label, hv, r.value if keep else None, fraud, times.get(r.value), ring[f"{label}:{hv}"])
+        out.append(row + (r.first_seen, r.last_seen) if with_times else row)
     return out
