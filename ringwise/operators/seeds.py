@@ -77,16 +77,19 @@ def identity_reuse(logs: DataFrame, min_merchants: int = 3) -> DataFrame:
                         .where(F.col("merchants") >= min_merchants))
 
 
-def approx_distinct_seeds(logs: DataFrame, relative_error: float = 0.02) -> DataFrame:
-    """Approximate distinct identities per merchant and request day (HyperLogLog++).
+def approx_distinct_seeds(logs: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Approximate distinct identities per merchant and request day (HLL sketches).
 
-    The sketch keeps a few kilobytes per group regardless of volume, so a busy
-    merchant costs no more memory than a quiet one.
+    A DataSketches HLL sketch per group is built map-side and merged, so a busy
+    merchant costs a few kilobytes like a quiet one.  Small groups stay in the
+    sketch's exact list mode; large ones have a relative standard error of
+    about 1.04 / sqrt(2 ** lg_config_k) (1.6% by default).
     """
     seeds = registered_seeds(logs).where(F.col("request_ts").isNotNull())
     ident = F.concat_ws("\u0001", "label", "value")
+    sketch = F.hll_sketch_agg(ident, lg_config_k)
     return (seeds.groupBy("merchant_id", F.to_date("request_ts").alias("log_date"))
-                 .agg(F.approx_count_distinct(ident, relative_error).cast("double").alias("approx_identities")))
+                 .agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_identities")))
 
 
 def seed_coverage(logs: DataFrame, nodes: DataFrame, rules: dict[str, str] = EVENT_LABELS) -> DataFrame:
