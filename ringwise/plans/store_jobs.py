@@ -274,3 +274,9 @@ SELECT n.merchant_id, n.component_id, count(*) AS nodes, coalesce(any_value(insi
 FROM n LEFT JOIN inside USING (merchant_id, component_id)
 GROUP BY n.merchant_id, n.component_id
 """
+
+
+def node_betweenness(spark, base_dir) -> DataFrame:
+    """Exact betweenness of every vertex of every stored merchant graph."""
+    _, _, verts, pairs = _graph(spark, base_dir)
+    return X.betweenness(verts, pairs).join(verts, [M, "id"]).select(*KEY, "betweenness", "normalized")

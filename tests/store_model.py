@@ -86,3 +86,34 @@ def unify_by_ring_ids(node_rows, edges):
         for c in ids:
             mapping[(m, c)] = lab[c]
     return {k: (c, None if c is None else mapping[(k[0], c)]) for k, c in ring_of.items()}
+
+
+def betweenness(nodes, edges):
+    """Brandes' algorithm per merchant graph (undirected; each pair counted once)."""
+    verts, nbrs = merchant_graphs(nodes, edges)
+    out = {}
+    for m, vs in verts.items():
+        bc = {v: 0.0 for v in vs}
+        for s in vs:
+            order, preds, sigma, dist = [], defaultdict(list), defaultdict(float), {s: 0}
+            sigma[s] = 1.0
+            queue = [s]
+            while queue:
+                v = queue.pop(0)
+                order.append(v)
+                for w in nbrs[m].get(v, ()):
+                    if w not in dist:
+                        dist[w] = dist[v] + 1
+                        queue.append(w)
+                    if dist[w] == dist[v] + 1:
+                        sigma[w] += sigma[v]
+                        preds[w].append(v)
+            delta = defaultdict(float)
+            for w in reversed(order):
+                for v in preds[w]:
+                    delta[v] += sigma[v] / sigma[w] * (1 + delta[w])
+                if w != s:
+                    bc[w] += delta[w]
+        for v in vs:
+            out[(m, v)] = bc[v] / 2
+    return out
