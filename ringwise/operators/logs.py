@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringwise.functions.identity import EVENT_LABELS, body_verdict
@@ -98,7 +98,7 @@ def write_quarantine(logs: DataFrame, out_dir: str, rules: dict[str, str] = EVEN
     checked = body_verdict(logs.where(F.col("event").isin(list(rules))), rules)
     (checked.withColumn("status", F.coalesce("reason", F.lit("ok")))
             .drop("label", "value")
-            .write.mode("overwrite").partitionBy("status").parquet(out_dir))
+            .write.mode("errorifexists").partitionBy("status").parquet(out_dir))
     spark = logs.sparkSession
     return spark.read.parquet(out_dir).groupBy("status").count()
 
@@ -113,7 +113,3 @@ def late_log_rows(logs: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("row_count"),
                      F.countDistinct("request_id").alias("distinct_requests")))
 
-
-def read_logs(spark: SparkSession, path: str) -> DataFrame:
-    from ringwise.sources.tables import SCHEMAS
-    return spark.read.schema(SCHEMAS["api_logs"]).parquet(path)

@@ -74,7 +74,7 @@ def genericness_model(spark, base_dir, seed: int = 42, holdout: float = 0.2,
                                                maxIter=100)])
     model = pipe.fit(train)
     model_dir = model_dir or work_dir(spark, "genericness-model")
-    model.write().overwrite().save(os.path.join(model_dir, "model"))
+    model.write().save(os.path.join(model_dir, "model"))
     scored_test = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(scored_test)
@@ -82,7 +82,7 @@ def genericness_model(spark, base_dir, seed: int = 42, holdout: float = 0.2,
                                 F.count_if(F.col("label") == 0).alias("neg")).first()
     spark.createDataFrame([(float(auc), int(counts["pos"] or 0), int(counts["neg"] or 0))],
                           "holdout_auc double, holdout_generic bigint, holdout_specific bigint") \
-         .coalesce(1).write.mode("overwrite").json(os.path.join(model_dir, "report"))
+         .coalesce(1).write.mode("errorifexists").json(os.path.join(model_dir, "report"))
     scores = model.transform(feats).select("node_id", vector_to_array("probability")[1].alias("score"))
     return scores
 

@@ -36,7 +36,7 @@ def graph_integrity_report(spark, base_dir, out_dir: str | None = None) -> DataF
     """Counts per check, after writing the offending ids to a quarantine folder."""
     nodes, edges = _graph(spark, base_dir)
     out_dir = out_dir or work_dir(spark, "graph-quarantine")
-    G.integrity_offenders(nodes, edges).write.mode("overwrite").partitionBy("check_name").parquet(out_dir)
+    G.integrity_offenders(nodes, edges).write.mode("errorifexists").partitionBy("check_name").parquet(out_dir)
     offenders = spark.read.schema("kind string, id bigint, check_name string").parquet(out_dir)
     return G.integrity_report(offenders)
 

@@ -185,7 +185,7 @@ def daily_feature_summary(spark, base_dir, as_of=FEATURE_AS_OF, hours: int = 24,
     history_dir = history_dir or work_dir(spark, "feature-history")
     summary.write.mode("append").parquet(history_dir)
     if node_level_dir:
-        node_level_features(spark, base_dir, as_of, hours).write.mode("overwrite").option("header", True).csv(
+        node_level_features(spark, base_dir, as_of, hours).write.mode("errorifexists").option("header", True).csv(
             node_level_dir)
     return spark.read.parquet(history_dir).where(F.col("as_of") == ntz(as_of))
 

@@ -72,6 +72,9 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "ringwise", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+_MADE: list[str] = []
+
+
 def materialize(df, name: str = "stage"):
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
@@ -84,4 +87,24 @@ def materialize(df, name: str = "stage"):
     spark = df.sparkSession
     path = work_dir(spark, name)
     df.write.parquet(path)
+    _MADE.append(path)
     return spark.read.parquet(path)
+
+
+def release_intermediates(spark: SparkSession) -> int:
+    """Delete the intermediate tables this process wrote with ``materialize``.
+
+    Call it once the results built on them have been written or collected; it
+    removes only folders created by this process, nothing passed in by a caller.
+    Returns the number of folders removed.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _MADE:
+        path = jvm.org.apache.hadoop.fs.Path(_MADE.pop())
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            fs.delete(path, True)
+            removed += 1
+    return removed

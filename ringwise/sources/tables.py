@@ -52,15 +52,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table `name` stored as Parquet below `base_dir` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
-
-class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, d).api_logs``."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
-        self.base_dir = base_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.base_dir, name)
-        raise AttributeError(name)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ringwise.functions.identity import EVENT_LABELS, body_verdict
 from ringwise.session import work_dir
 from ringwise.sources.tables import SCHEMAS
-from ringwise.streaming.tables import additive_upsert, read_version
+from ringwise.streaming.tables import additive_upsert, latest_before, new_attempt, read_version
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,7 +45,21 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep de-duplication state in RocksDB (on local disk, checkpointed) unless the
+    session already names a non-default provider; the default keeps all state in
+    executor memory."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB)
+
+
 def _run(df: DataFrame, handler, checkpoint: str) -> None:
+    use_rocksdb_state(df.sparkSession)
     q = (df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
            .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -82,7 +96,7 @@ def seed_capture(logs: DataFrame, root: str, checkpoint: str, bad_counts: str |
         if bad_counts:
             (batch.where(F.col("reason").isNotNull()).groupBy("reason").count()
                   .withColumn("batch_id", F.lit(batch_id))
-                  .write.mode("overwrite").parquet(os.path.join(bad_counts, f"batch={batch_id:012d}")))
+                  .write.mode("errorifexists").parquet(new_attempt(bad_counts, batch_id)))
 
     _run(checked.select("request_id", "merchant_id", "label", "value", "reason", "request_ts"), handle, checkpoint)
 
@@ -149,26 +163,23 @@ def incremental_sync(logs: DataFrame, nodes: DataFrame, edges: DataFrame, stored
     a replayed batch rewrites the same snapshot from the same predecessor.
     """
     from ringwise.plans import sync as Y
-    from ringwise.streaming.tables import complete_versions, version_path
 
     spark = logs.sparkSession
     params = Y.SyncParams(event_types=tuple(event_types))
     wanted = logs.where((F.col("merchant_id") == merchant_id) & F.col("event").isin(list(event_types)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prior = [v for v in complete_versions(spark, os.path.join(root, "nodes")) if v < batch_id]
+        prior = latest_before(spark, root, batch_id, SNAPSHOT_MARKER)
         if prior:
-            old_nodes = spark.read.parquet(version_path(os.path.join(root, "nodes"), prior[-1]))
-            old_edges = spark.read.parquet(version_path(os.path.join(root, "edges"), prior[-1]))
+            old_nodes, old_edges = Y.read_snapshot(spark, prior)
         else:
             old_nodes, old_edges = stored_nodes, stored_edges
-        checked = Y.sync_logs(batch, params)
+        checked = Y.checked_seed_rows(Y.sync_logs(batch, params))
         seeds = checked.where(F.col("value").isNotNull()).select("merchant_id", "event", "label", "value",
                                                                  "request_ts")
         fresh = Y.build_graph(nodes, edges, seeds, params)
         merged = Y.sync_merge(fresh, old_nodes, old_edges, now_utc())
-        merged.edges.write.mode("overwrite").parquet(version_path(os.path.join(root, "edges"), batch_id))
-        merged.nodes.write.mode("overwrite").parquet(version_path(os.path.join(root, "nodes"), batch_id))
+        Y.write_snapshot(merged.nodes, merged.edges, new_attempt(root, batch_id))
 
     _run(wanted, handle, checkpoint)
 
@@ -188,9 +199,12 @@ def stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
     return os.path.join(base, "table"), os.path.join(base, "checkpoint")
 
 
-def latest_path(spark: SparkSession, root: str) -> str:
-    from ringwise.streaming.tables import complete_versions, version_path
-    versions = complete_versions(spark, root)
-    if not versions:
+SNAPSHOT_MARKER = "_manifest/_SUCCESS"
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> str:
+    """Path of the newest complete snapshot written by ``incremental_sync``."""
+    path = latest_before(spark, root, None, SNAPSHOT_MARKER)
+    if path is None:
         raise FileNotFoundError(f"no complete snapshot below {root}")
-    return version_path(root, versions[-1])
+    return path

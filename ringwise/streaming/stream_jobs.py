@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ringwise.operators.logs import busiest_merchant
 from ringwise.operators.merge import NODE_COLUMNS
+from ringwise.plans.sync import read_snapshot
 from ringwise.sources.tables import read_table, table_path
 from ringwise.streaming import jobs as J
 from ringwise.streaming.tables import read_version
@@ -45,5 +46,5 @@ def incremental_sync_stream(spark, base_dir, merchant_id: str | None = None,
     J.incremental_sync(J.read_log_stream(spark, table_path(base_dir, "api_logs"), max_files_per_trigger),
                        read_table(spark, base_dir, "graph_nodes"), read_table(spark, base_dir, "graph_edges"),
                        stored_nodes.drop("merchant_id"), stored_edges.drop("merchant_id"), merchant_id, table, ckpt)
-    nodes = spark.read.parquet(J.latest_path(spark, os.path.join(table, "nodes")))
+    nodes, _ = read_snapshot(spark, J.latest_snapshot(spark, table))
     return nodes.select(*[c for c in NODE_COLUMNS if c != "ingested_at"])

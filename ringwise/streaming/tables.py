@@ -1,16 +1,18 @@
 """Versioned result tables for ``foreachBatch`` sinks.
 
-Each micro-batch writes a complete new version of its table into
-``<root>/v=<batch id>``, built from the latest complete earlier version.  A
-replayed batch (after a restart) rebuilds the same version from the same
-predecessor, so the result is the same whether a batch runs once or twice; the
-streaming checkpoint records which batches are done.  A version counts as
-complete once its ``_SUCCESS`` marker exists.
+Each micro-batch writes a complete new version of its table, built from the
+latest complete earlier version, into ``<root>/v=<batch id>/attempt=<uuid>``.
+A version is complete once its marker file exists (``_SUCCESS`` of a Parquet
+write, or a snapshot's manifest).  A replayed batch (after a restart) writes a
+fresh attempt from the same predecessor, so it yields the same rows; nothing
+that an earlier run wrote is deleted or overwritten.  Readers take, for each
+batch id, the first complete attempt in name order.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,34 +24,49 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the complete versions below ``root``, ascending."""
+def complete_versions(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> dict[int, str]:
+    """``{batch id: path of its first complete attempt}`` below ``root``."""
     fs, jvm = _fs(spark, root)
-    base = jvm.org.apache.hadoop.fs.Path(root)
+    hpath = jvm.org.apache.hadoop.fs.Path
+    base = hpath(root)
     if not fs.exists(base):
-        return []
-    out = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+        return {}
+    out = {}
+    for version in fs.listStatus(base):
+        name = version.getPath().getName()
+        if not (version.isDirectory() and name.startswith("v=")):
+            continue
+        attempts = sorted(a.getPath().getName() for a in fs.listStatus(version.getPath())
+                          if a.isDirectory() and a.getPath().getName().startswith("attempt="))
+        for a in attempts:
+            if fs.exists(hpath(hpath(version.getPath(), a), marker)):
+                out[int(name[2:])] = os.path.join(root, name, a)
+                break
+    return out
 
 
-def version_path(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"v={batch_id:012d}")
+def new_attempt(root: str, batch_id: int) -> str:
+    return os.path.join(root, f"v={batch_id:012d}", f"attempt={uuid.uuid4().hex}")
+
+
+def latest_before(spark: SparkSession, root: str, before: int | None = None, marker: str = "_SUCCESS") -> str | None:
+    versions = complete_versions(spark, root, marker)
+    ids = [v for v in versions if before is None or v < before]
+    return versions[max(ids)] if ids else None
 
 
 def read_version(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
     """The latest complete version (optionally below batch id ``before``), or an empty table."""
-    versions = [v for v in complete_versions(spark, root) if before is None or v < before]
-    if not versions:
+    path = latest_before(spark, root, before)
+    if path is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, versions[-1]))
+    return spark.read.schema(schema).parquet(path)
 
 
-def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(root, batch_id))
+def write_version(df: DataFrame, root: str, batch_id: int) -> str:
+    path = new_attempt(root, batch_id)
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
 
 def additive_upsert(batch: DataFrame, root: str, batch_id: int, schema: str, key, sums=(), maxes=()) -> None:

@@ -6,7 +6,6 @@ from collections import defaultdict
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from ringwise.plans import genericness_jobs as gj
 from ringwise.plans import graph_jobs as g
@@ -14,7 +13,6 @@ from ringwise.plans import log_jobs as lj
 from ringwise.plans import store_jobs as sj
 from ringwise.plans import sync_jobs
 from tests import reference_model as RM
-from tests import store_model as SM
 from tests.helpers import assert_same_rows, duck
 from tests.test_extraction import _pdf, _window_logs
 

@@ -6,7 +6,6 @@ import os
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from ringwise.functions.identity import validate_events
 from ringwise.operators import logs as L

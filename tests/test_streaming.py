@@ -121,7 +121,7 @@ def test_incremental_sync_equals_one_merge(spark, split, data_root, scratch_dir)
     root, ckpt = os.path.join(scratch_dir, "sync"), os.path.join(scratch_dir, "ckpt")
     for _ in range(2):
         J.incremental_sync(J.read_log_stream(spark, folder, 1), nodes, edges, stored_n, stored_e, merchant, root, ckpt)
-    got = spark.read.parquet(J.latest_path(spark, os.path.join(root, "nodes"))).toPandas()
+    got = Y.read_snapshot(spark, J.latest_snapshot(spark, root))[0].toPandas()
     once = Y.sync_merge(Y.sync_replace(read_table(spark, base, "api_logs"), nodes, edges, merchant, Y.SyncParams()),
                         stored_n, stored_e, "2024-06-01 00:00:00").nodes.toPandas()
     cols = ["label", "hashed_value", "value", "first_seen", "last_seen", "fraud_count", "component_id"]
