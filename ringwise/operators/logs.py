@@ -62,8 +62,27 @@ def log_date_window(logs: DataFrame, end_date, start_date=None, retention_days:
     the date expression itself cannot be pushed.
     """
     start, end = resolve_window(end_date, start_date, retention_days)
-    return logs.where(F.col("year").between(start.year, end.year)
-                      & partition_date().between(F.lit(start), F.lit(end)))
+    exact = partition_date().between(F.lit(start), F.lit(end))
+    return logs.where(_month_bounds(start, end) & exact)
+
+
+def _month_bounds(start: dt.date, end: dt.date):
+    """Pushable predicates on year and month covering the range.
+
+    ``make_date`` itself cannot be pushed into a Parquet reader, but equality and
+    ``IN`` on the partition columns can; for ranges of up to two years the covered
+    months are listed per year, otherwise only the years are bounded.
+    """
+    years = range(start.year, end.year + 1)
+    if len(years) > 2:
+        return F.col("year").between(start.year, end.year)
+    cond = None
+    for y in years:
+        lo = start.month if y == start.year else 1
+        hi = end.month if y == end.year else 12
+        part = (F.col("year") == y) & F.col("month").isin(list(range(lo, hi + 1)))
+        cond = part if cond is None else cond | part
+    return cond
 
 
 def log_event_filter(logs: DataFrame, event_types=None) -> DataFrame:
