@@ -70,7 +70,7 @@ def genericness_model(spark, base_dir, seed: int = 42, holdout: float = 0.2,
     test = labelled.where(F.col("_u") < holdout)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="raw"),
                             StandardScaler(inputCol="raw", outputCol="features"),
-                            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
+                            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.1,
                                                maxIter=100)])
     model = pipe.fit(train)
     model_dir = model_dir or work_dir(spark, "genericness-model")

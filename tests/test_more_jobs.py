@@ -291,3 +291,14 @@ def test_log_scan_pushes_merchant_filter(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(merchant_id), EqualTo(merchant_id" in plan
     assert "response" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_genericness_model_is_deterministic_and_reports(spark, data_root, scratch_dir):
+    base = os.path.join(data_root, "sf0.1")
+    first = gj.genericness_model(spark, base, model_dir=os.path.join(scratch_dir, "m1")).toPandas()
+    second = gj.genericness_model(spark, base, model_dir=os.path.join(scratch_dir, "m2")).toPandas()
+    assert_same_rows(first, second)
+    assert first.score.between(0, 1).all()
+    report = spark.read.json(os.path.join(scratch_dir, "m1", "report")).first()
+    assert report.holdout_auc >= 0.85
+    assert os.path.isdir(os.path.join(scratch_dir, "m1", "model"))
