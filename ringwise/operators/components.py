@@ -27,8 +27,10 @@ def _large_star(e: DataFrame, by: list[str]) -> DataFrame:
     adj = (e.select(*by, F.col("lo").alias("u"), F.col("hi").alias("v"))
             .unionByName(e.select(*by, F.col("hi").alias("u"), F.col("lo").alias("v"))))
     m = adj.groupBy(*by, "u").agg(F.min("v").alias("mv")).select(*by, "u", F.least("u", "mv").alias("m"))
+    # Duplicates are left in: the small-star step's aggregation ignores them and
+    # its final distinct removes them, which saves one shuffle per round.
     return (adj.where(F.col("v") > F.col("u")).join(m, [*by, "u"])
-               .select(*by, F.col("m").alias("lo"), F.col("v").alias("hi")).distinct())
+               .select(*by, F.col("m").alias("lo"), F.col("v").alias("hi")))
 
 
 def _small_star(e: DataFrame, by: list[str]) -> DataFrame:
