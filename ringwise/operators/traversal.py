@@ -9,12 +9,14 @@ All functions accept ``by``: grouping columns carried by the start nodes (for
 example ``merchant_id``) so that many independent extractions run as one plan;
 rows of one group never influence another.
 
-Scale notes: the search is a breadth-first join per hop between the frontier and
-the adjacency, with a ``left_anti`` against what was visited, so each
-(start, node) pair is produced once at its least depth.  Induced edges are found
-without pairing every edge with every start: an edge whose one end lies below
-the depth limit in some core and whose other end is not a terminator is always
-induced; only edges with both ends at the limit need the shared-start test.
+Scale notes: each search is a breadth-first join per hop between the frontier
+and the adjacency, with a ``left_anti`` against what was visited.  The subgraph
+itself comes from one search keyed by node (``least_depth_ball``), so a hub next
+to many starts is expanded once; per-start cores (``khop_expand``) are built only
+where a result is reported per start.  Induced edges are found without pairing
+edges with starts: an edge whose one end lies below the depth limit and whose
+other end is not a terminator is always induced; only edges with both ends at
+the limit need the shared-start test, done by walking down the depth layers.
 """
 
 from __future__ import annotations
@@ -70,6 +72,73 @@ def khop_expand(nodes: DataFrame, edges: DataFrame, starts: DataFrame, depth: in
     return visited.select(*key, F.col("depth").cast("int").alias("depth"))
 
 
+def least_depth_ball(nodes: DataFrame, edges: DataFrame, starts: DataFrame, depth: int = 2,
+                     terminators: Sequence[str] = DEFAULT_TERMINATORS, by=()) -> DataFrame:
+    """Union of all cores with each node's least depth: ``(*by, node_id, depth)``.
+
+    One breadth-first search from all starts at once, keyed by node rather than by
+    (start, node): a hub next to many starts is expanded once, not once per start.
+    Equal to the union of ``khop_expand`` cores with the minimum depth per node.
+    """
+    by = list(by)
+    flags = node_flags(nodes, terminators)
+    adj = adjacency(nodes, edges).select("node_id", "nbr").distinct()
+    adj_open = adj.join(flags.where(~F.col("is_term")).select(F.col("node_id").alias("nbr")), "nbr", "left_semi")
+    key = [*by, "node_id"]
+    frontier = starts.select(*key).distinct()
+    visited = frontier.withColumn("depth", F.lit(0))
+    for d in range(1, depth + 1):
+        step = frontier.join(adj_open, "node_id").select(*by, F.col("nbr").alias("node_id")).distinct()
+        step = step.join(visited.select(*key), key, "left_anti")
+        visited = visited.unionByName(step.withColumn("depth", F.lit(d)))
+        frontier = step
+        if d % 3 == 0 and d < depth:
+            visited = materialize(visited, "ball")
+            frontier = visited.where(F.col("depth") == d).select(*key)
+    return visited.select(*key, F.col("depth").cast("int").alias("depth"))
+
+
+def induced_edges_from_ball(nodes: DataFrame, edges: DataFrame, ball: DataFrame, depth: int = 2,
+                            terminators: Sequence[str] = DEFAULT_TERMINATORS, by=()) -> DataFrame:
+    """Induced edges found from least depths, without per-start cores.
+
+    An edge whose one end lies below the depth limit and whose other end is not
+    a terminator is induced.  Otherwise both ends sit exactly at the limit (an
+    edge between two terminator starts is never induced), and the edge is
+    induced when some start reaches both ends.  A start reaches a node at least
+    depth D exactly by a path through nodes of least depth 0, 1, ..., D, so the
+    starts of those few end nodes are found by walking down the depth layers.
+    Returns ``(*by, edge_id, src, dst, rel_type)``.
+    """
+    by = list(by)
+    flags = node_flags(nodes, terminators)
+    least = ball.join(flags, "node_id")
+    e = valid_edges(nodes, edges, extra=["rel_type"])
+    src_side = least.select(*by, F.col("node_id").alias("src"), F.col("depth").alias("ds"),
+                            F.col("is_term").alias("ts"))
+    dst_side = least.select(*by, F.col("node_id").alias("dst"), F.col("depth").alias("dd"),
+                            F.col("is_term").alias("td"))
+    both = e.join(src_side, "src").join(dst_side, [*by, "dst"])
+    sure = ((F.col("ds") < depth) & ~F.col("td")) | ((F.col("dd") < depth) & ~F.col("ts"))
+    cols = [*by, "edge_id", "src", "dst", "rel_type"]
+    quick = both.where(sure).select(*cols)
+    rest = materialize(both.where(~sure & ~(F.col("ts") & F.col("td"))).select(*cols), "induced-rest")
+    ends = (rest.select(*by, F.col("src").alias("node_id"))
+                .unionByName(rest.select(*by, F.col("dst").alias("node_id"))).distinct())
+    adj = adjacency(nodes, edges).select("node_id", "nbr").distinct()
+    reach = ends.select(*by, F.col("node_id").alias("target"), F.col("node_id").alias("x"))
+    for d in range(depth - 1, -1, -1):
+        layer = ball.where(F.col("depth") == d).select(*by, F.col("node_id").alias("nbr"))
+        reach = (reach.join(adj.withColumnRenamed("node_id", "x"), "x")
+                      .join(layer, [*by, "nbr"], "left_semi")
+                      .select(*by, "target", F.col("nbr").alias("x")).distinct())
+    starts_of = reach.select(*by, "target", F.col("x").alias("start"))
+    tested = (rest.join(starts_of.withColumnRenamed("target", "src"), [*by, "src"])
+                  .join(starts_of.withColumnRenamed("target", "dst"), [*by, "dst", "start"], "left_semi")
+                  .select(*cols).distinct())
+    return quick.unionByName(tested)
+
+
 def induced_edges(nodes: DataFrame, edges: DataFrame, cores: DataFrame, depth: int = 2,
                   terminators: Sequence[str] = DEFAULT_TERMINATORS, by=()) -> DataFrame:
     """Edges (not self-loops) with both ends in the core of one common start.
@@ -98,7 +167,10 @@ def induced_edges(nodes: DataFrame, edges: DataFrame, cores: DataFrame, depth: i
 
 def terminator_attach(nodes: DataFrame, edges: DataFrame, cores: DataFrame,
                       terminators: Sequence[str] = DEFAULT_TERMINATORS, by=()) -> DataFrame:
-    """Edges joining a core node to an existing terminator: ``(*by, edge_id, core_node_id, terminator_node_id)``."""
+    """Edges joining a core node to an existing terminator: ``(*by, edge_id, core_node_id, terminator_node_id)``.
+
+    ``cores`` may be per-start cores or the least-depth ball; only the node set is read.
+    """
     by = list(by)
     flags = node_flags(nodes, terminators)
     term_ids = flags.where(F.col("is_term")).select(F.col("node_id").alias("nbr"))
@@ -110,7 +182,10 @@ def terminator_attach(nodes: DataFrame, edges: DataFrame, cores: DataFrame,
 
 
 def subgraph_nodes(nodes: DataFrame, cores: DataFrame, attached: DataFrame, by=()) -> DataFrame:
-    """Union of cores and attached terminators, once each, with node_scan columns and least depth."""
+    """Union of cores and attached terminators, once each, with node_scan columns and least depth.
+
+    ``cores`` may be per-start cores or the least-depth ball; only node and depth are read.
+    """
     by = list(by)
     core_depth = cores.groupBy(*by, "node_id").agg(F.min("depth").alias("depth"))
     terms = attached.select(*by, F.col("terminator_node_id").alias("node_id")).distinct()
@@ -129,11 +204,14 @@ def subgraph_edges(edges: DataFrame, induced: DataFrame, attached: DataFrame, by
 
 
 class Subgraph:
-    """The extracted neighbourhood of a set of seeds, as lazy DataFrames."""
+    """The extracted neighbourhood of a set of seeds, as lazy DataFrames.
 
-    def __init__(self, starts, cores, induced, attached, nodes, edges):
+    ``ball`` holds every core node with its least depth over all starts.
+    """
+
+    def __init__(self, starts, ball, induced, attached, nodes, edges):
         self.starts = starts
-        self.cores = cores
+        self.ball = ball
         self.induced = induced
         self.attached = attached
         self.nodes = nodes
@@ -142,13 +220,19 @@ class Subgraph:
 
 def extract_subgraph(nodes: DataFrame, edges: DataFrame, seeds: DataFrame, depth: int = 2,
                      terminators: Sequence[str] = DEFAULT_TERMINATORS, by=()) -> Subgraph:
-    """Seeds ``(*by, label, value)`` to the subgraph of their cores and attached terminators."""
+    """Seeds ``(*by, label, value)`` to the subgraph of their cores and attached terminators.
+
+    Nothing here is keyed by (start, node): the node set comes from one
+    multi-start search, so the work does not grow with the number of starts
+    that share a hub.
+    """
     starts = seed_match(nodes, seeds, by)
-    cores = materialize(khop_expand(nodes, edges, starts.select(*by, "node_id"), depth, terminators, by), "cores")
-    induced = induced_edges(nodes, edges, cores, depth, terminators, by)
-    attached = materialize(terminator_attach(nodes, edges, cores, terminators, by), "attached")
-    return Subgraph(starts, cores, induced, attached,
-                    materialize(subgraph_nodes(nodes, cores, attached, by), "subgraph-nodes"),
+    ball = materialize(least_depth_ball(nodes, edges, starts.select(*by, "node_id"), depth, terminators, by),
+                       "ball")
+    induced = induced_edges_from_ball(nodes, edges, ball, depth, terminators, by)
+    attached = materialize(terminator_attach(nodes, edges, ball, terminators, by), "attached")
+    return Subgraph(starts, ball, induced, attached,
+                    materialize(subgraph_nodes(nodes, ball, attached, by), "subgraph-nodes"),
                     materialize(subgraph_edges(edges, induced, attached, by), "subgraph-edges"))
 
 

@@ -65,18 +65,23 @@ class Extraction:
     """The subgraph of one sync window's seeds (busiest merchant, PAN events)."""
 
     def __init__(self, spark, base_dir, event_types=("pan-profile", "pan-advanced"), depth: int = 2):
+        self.depth = depth
         self.nodes, self.edges = _graph(spark, base_dir)
         self.seeds = sync_seeds(spark, base_dir, event_types)
         self.latest = S.seed_latest(self.seeds)
         self.sub = T.extract_subgraph(self.nodes, self.edges, self.latest.select("label", "value"), depth)
 
+    def cores(self) -> DataFrame:
+        """Per-start cores, for results reported per start."""
+        return T.khop_expand(self.nodes, self.edges, self.sub.starts.select("node_id"), self.depth)
+
 
 def seed_match(spark, base_dir) -> DataFrame:
     return Extraction(spark, base_dir).sub.starts
 
 
 def khop_expand(spark, base_dir) -> DataFrame:
-    return Extraction(spark, base_dir).sub.cores
+    return Extraction(spark, base_dir).cores()
 
 
 def induced_edges(spark, base_dir) -> DataFrame:
@@ -140,7 +145,7 @@ def seed_fraud_distance(spark, base_dir, max_hops: int = 3) -> DataFrame:
 
 def seed_neighbourhood_profile(spark, base_dir) -> DataFrame:
     x = Extraction(spark, base_dir)
-    return T.seed_neighbourhood_profile(x.nodes, x.sub.cores, x.sub.attached)
+    return T.seed_neighbourhood_profile(x.nodes, x.cores(), x.sub.attached)
 
 
 def subgraph_export_json(spark, base_dir, out_dir: str | None = None) -> DataFrame:

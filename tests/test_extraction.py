@@ -78,7 +78,9 @@ def test_cores_edges_and_nodes(spark, case):
     x = graph_jobs.Extraction(spark, base)
     exp_cores = pd.DataFrame([(s, n, d) for s, c in cores.items() for n, d in c.items()],
                              columns=["seed_node_id", "node_id", "depth"])
-    assert_same_rows(x.sub.cores.toPandas(), exp_cores)
+    assert_same_rows(x.cores().toPandas(), exp_cores)
+    least = exp_cores.groupby("node_id").depth.min().reset_index()
+    assert_same_rows(x.sub.ball.toPandas(), least)
     assert sorted(x.sub.induced.toPandas().edge_id.tolist()) == sorted(induced)
     exp_att = pd.DataFrame(sorted(attached), columns=["edge_id", "core_node_id", "terminator_node_id"])
     assert_same_rows(x.sub.attached.toPandas(), exp_att)
@@ -120,3 +122,25 @@ def test_depth_zero_to_three_on_hand_built_graph(spark):
     assert attached == {(13, 2, 5), (15, 3, 6)}
     induced = {r.edge_id for r in T.induced_edges(nodes, edges, cores, 2).collect()}
     assert induced == {10, 11}
+
+
+def test_edges_between_nodes_at_the_depth_limit(spark):
+    # Made-up graph: starts 1 and 2; 1-3-5 and 1-4-6 put 5 and 6 at depth 2 of start 1, so 5-6 is induced;
+    # 2-7-8 puts 8 at depth 2 of start 2 only, so 6-8 joins two cores but is not induced.
+    # Node 9 is a hub at depth 1 of both starts; 10 and 11 hang off it at depth 2 (edge 10-11 induced).
+    ids = range(1, 12)
+    nodes = spark.createDataFrame([(i, ["mobile"], f"v{i}") for i in ids],
+                                  "node_id bigint, labels array<string>, value string")
+    pairs = [(1, 3), (3, 5), (1, 4), (4, 6), (5, 6), (2, 7), (7, 8), (6, 8), (1, 9), (2, 9), (9, 10), (9, 11),
+             (10, 11)]
+    edges = spark.createDataFrame([(100 + k, a, b, "relatedTo") for k, (a, b) in enumerate(pairs)],
+                                  "edge_id bigint, src bigint, dst bigint, rel_type string")
+    starts = spark.createDataFrame([(1,), (2,)], "node_id bigint")
+    cores = T.khop_expand(nodes, edges, starts, 2)
+    per_start = {r.edge_id for r in T.induced_edges(nodes, edges, cores, 2).collect()}
+    ball = T.least_depth_ball(nodes, edges, starts, 2)
+    from_ball = {r.edge_id for r in T.induced_edges_from_ball(nodes, edges, ball, 2).collect()}
+    expected = {100 + k for k, p in enumerate(pairs) if p != (6, 8)}
+    assert per_start == from_ball == expected
+    least = {r.node_id: r.depth for r in ball.collect()}
+    assert least == {1: 0, 2: 0, 3: 1, 4: 1, 7: 1, 9: 1, 5: 2, 6: 2, 8: 2, 10: 2, 11: 2}
