@@ -3,6 +3,8 @@ from ``base_dir`` and returns a DataFrame (nothing is collected)."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,8 +51,10 @@ def log_body_quarantine(spark, base_dir, out_dir: str | None = None) -> DataFram
     """Quarantined rows, after writing good and quarantined rows to separate folders."""
     logs = _logs(spark, base_dir)
     out_dir = out_dir or work_dir(spark, "quarantine")
-    L.write_quarantine(logs, out_dir)
-    return (spark.read.parquet(out_dir).where(F.col("status") != "ok")
+    rows_dir = os.path.join(out_dir, "rows")
+    counts = L.write_quarantine(logs, rows_dir)
+    counts.coalesce(1).write.json(os.path.join(out_dir, "_counts"))
+    return (spark.read.parquet(rows_dir).where(F.col("status") != "ok")
                  .select("request_id", "merchant_id", "event", "request_body", F.col("status").alias("reason")))
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -12,7 +15,7 @@ from ringwise.operators import store as R
 from ringwise.operators.merge import component_unify as unify_rings
 from ringwise.operators.merge import latest_per_key
 from ringwise.session import work_dir
-from ringwise.sources.tables import read_table
+from ringwise.sources.tables import SCHEMAS, read_table, table_path
 
 M = "merchant_id"
 KEY = [M, "label", "hashed_value"]
@@ -32,25 +35,50 @@ def retention_scrub(spark: SparkSession, base_dir: str, as_of="2024-05-15 00:00:
 
     The superseded table (``base_dir``'s merchant_nodes) still holds the plaintext.
     """
-    nodes, _ = _store(spark, base_dir)
     out_dir = out_dir or work_dir(spark, "retention-scrub")
-    R.retention_scrub(nodes, as_of, days).write.parquet(out_dir)
+    run_retention(spark, table_path(base_dir, "merchant_nodes"), table_path(base_dir, "merchants"), as_of,
+                  out_dir, fixed_days=days)
     return spark.read.parquet(out_dir).select(M, "label", "hashed_value", "value", "request_ts", "component_id",
                                               "ingested_at", "changed")
 
 
 def retention_job(spark, base_dir, as_of="2024-06-01 00:00:00", out_dir: str | None = None) -> DataFrame:
     """Daily retention over all merchants; writes a new snapshot and returns its node rows."""
-    nodes, _ = _store(spark, base_dir)
-    merchants = read_table(spark, base_dir, "merchants")
     out_dir = out_dir or work_dir(spark, "retention")
-    R.retention_job(nodes, merchants, as_of).write.parquet(out_dir)
+    run_retention(spark, table_path(base_dir, "merchant_nodes"), table_path(base_dir, "merchants"), as_of, out_dir)
     return spark.read.parquet(out_dir).drop("changed")
 
 
-def retention_counts(snapshot_dir: str, spark) -> DataFrame:
-    """Expired rows per merchant of a written retention snapshot."""
-    return spark.read.parquet(snapshot_dir).groupBy(M).agg(F.count_if("changed").alias("expired"))
+@dataclass
+class RetentionRun:
+    """Outcome of a retention run.
+
+    ``superseded`` is the node table that was read: it still holds the removed
+    plaintext (as do older snapshots, checkpoints and exports) until deleted.
+    """
+    snapshot: str
+    superseded: str
+    expired_per_merchant: dict
+
+
+def run_retention(spark: SparkSession, nodes_path: str, merchants_path: str, as_of, out_dir: str,
+                  fixed_days: int | None = None) -> RetentionRun:
+    """Read the node table at ``nodes_path``, write the scrubbed copy to ``out_dir``, report counts.
+
+    With ``fixed_days`` every merchant uses that period; otherwise each merchant's
+    own (14 days when unset).  ``out_dir`` must differ from ``nodes_path``.
+    """
+    if os.path.abspath(out_dir) == os.path.abspath(nodes_path):
+        raise ValueError("retention never writes into the table it reads")
+    nodes = spark.read.schema(SCHEMAS["merchant_nodes"]).parquet(nodes_path)
+    if fixed_days is None:
+        merchants = spark.read.schema(SCHEMAS["merchants"]).parquet(merchants_path)
+        scrubbed = R.retention_job(nodes, merchants, as_of)
+    else:
+        scrubbed = R.retention_scrub(nodes, as_of, fixed_days)
+    scrubbed.write.mode("errorifexists").parquet(out_dir)
+    counts = (spark.read.parquet(out_dir).groupBy(M).agg(F.count_if("changed").alias("expired")).collect())
+    return RetentionRun(out_dir, nodes_path, {r[M]: r["expired"] for r in counts})
 
 
 def retention_due_report(spark, base_dir, as_of="2024-05-25 00:00:00") -> DataFrame:

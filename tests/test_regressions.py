@@ -62,6 +62,15 @@ def test_merge_never_writes_into_the_snapshot_it_reads(spark, data_root, scratch
     before, _ = Y.read_snapshot(spark, first)
     cols = ["label", "hashed_value", "value", "first_seen", "last_seen", "fraud_count", "request_ts", "component_id"]
     assert sorted(map(tuple, before.select(cols).collect())) == sorted(map(tuple, again.select(cols).collect()))
+    sync_jobs.merchant_sync(spark, base, os.path.join(scratch_dir, "third"), mode="merge")
+
+
+def test_merge_into_a_broken_snapshot_needs_repair(spark, data_root, scratch_dir):
+    base = os.path.join(data_root, "odd")  # its stored graph repeats node keys and has dangling edges
+    with pytest.raises(ValueError):
+        sync_jobs.merchant_sync(spark, base, os.path.join(scratch_dir, "a"), mode="merge")
+    nodes, _ = sync_jobs.merchant_sync(spark, base, os.path.join(scratch_dir, "b"), mode="merge", repair=True)
+    assert nodes.count() > 0
 
 
 def test_null_values_hash_to_null_and_are_left_out(spark):
@@ -137,3 +146,17 @@ def test_components_match_union_find(spark, edge_list, hub):
     edges = spark.createDataFrame(edge_list, "src bigint, dst bigint")
     got = {r.id: r.component for r in connected_components(verts, edges).collect()}
     assert got == rings(range(41), edge_list)
+
+
+def test_retention_run_reports_and_refuses_in_place(spark, data_root, scratch_dir):
+    from ringwise.plans import store_jobs
+    base = os.path.join(data_root, "sf0.01")
+    nodes_path = os.path.join(base, "merchant_nodes.parquet")
+    with pytest.raises(ValueError):
+        store_jobs.run_retention(spark, nodes_path, os.path.join(base, "merchants.parquet"), "2024-06-01", nodes_path)
+    run = store_jobs.run_retention(spark, nodes_path, os.path.join(base, "merchants.parquet"),
+                                   "2024-06-01 00:00:00", os.path.join(scratch_dir, "r"))
+    assert run.superseded == nodes_path and sum(run.expired_per_merchant.values()) > 0
+    again = store_jobs.run_retention(spark, os.path.join(scratch_dir, "r"), os.path.join(base, "merchants.parquet"),
+                                     "2024-06-01 00:00:00", os.path.join(scratch_dir, "r2"))
+    assert sum(again.expired_per_merchant.values()) == 0
