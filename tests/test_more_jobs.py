@@ -191,7 +191,10 @@ def test_generic_prune(spark, tables, scratch_dir):
 def test_merchant_graph_validation(spark, tables):
     base, t = tables
     nodes, edges = t["merchant_nodes"], t["merchant_edges"]
-    good = lambda h: h is not None and len(h) == 64 and all(c in "0123456789abcdef" for c in h)
+
+    def good(h):
+        return h is not None and len(h) == 64 and all(c in "0123456789abcdef" for c in h)
+
     keys = defaultdict(int)
     for r in nodes.itertuples(index=False):
         keys[(r.merchant_id, r.label, r.hashed_value)] += 1

@@ -112,6 +112,7 @@ def test_dangling_edges_do_not_join_rings_and_ids_repeat(spark):
 
 
 def test_upsert_rules_and_tie_breaks(spark):
+    # Made-up keys and short stand-ins for hashes.
     schema = ("label string, hashed_value string, value string, first_seen timestamp_ntz, last_seen timestamp_ntz, "
               "fraud_count bigint, request_ts timestamp_ntz, component_id string, ingested_at timestamp_ntz")
     t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
