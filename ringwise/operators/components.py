@@ -85,3 +85,25 @@ def component_sizes(labels: DataFrame, by=(), vertex: str = "id") -> DataFrame:
     by = list(by)
     sizes = labels.groupBy(*by, "component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, [*by, "component"])
+
+
+def components_by_key(vertices: DataFrame, edges: DataFrame, by=(), vertex: str = "id",
+                      max_rounds: int = 64) -> DataFrame:
+    """Like ``connected_components`` for wide keys (such as ``label:hash`` text).
+
+    Each distinct vertex gets a compact 64-bit id once; the rounds shuffle those
+    ids instead of the keys, and each component is finally labelled with its
+    smallest key.  Ids are unique across ``by`` groups and edges never cross
+    groups, so the rounds need no grouping columns.
+    """
+    by = list(by)
+    ids = materialize(vertices.select(*by, vertex).distinct()
+                      .withColumn("vid", F.monotonically_increasing_id()), "component-ids")
+    src = ids.select(*by, F.col(vertex).alias("src"), F.col("vid").alias("s"))
+    dst = ids.select(*by, F.col(vertex).alias("dst"), F.col("vid").alias("d"))
+    links = edges.join(src, [*by, "src"]).join(dst, [*by, "dst"]).select(F.col("s").alias("src"),
+                                                                          F.col("d").alias("dst"))
+    comp = connected_components(ids.select(F.col("vid").alias("id")), links, max_rounds=max_rounds)
+    keyed = ids.join(comp.withColumnRenamed("id", "vid"), "vid")
+    smallest = keyed.groupBy("component").agg(F.min(vertex).alias("_key"))
+    return keyed.join(smallest, "component").select(*by, vertex, F.col("_key").alias("component"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ringwise.functions.identity import node_key
 from ringwise.functions.times import ntz
-from ringwise.operators.components import connected_components
+from ringwise.operators.components import components_by_key
 
 NODE_KEY = ["label", "hashed_value"]
 EDGE_KEY = ["src_label", "src_hash", "rel_type", "dst_label", "dst_hash"]
@@ -94,7 +94,7 @@ def unify_by_paths(nodes: DataFrame, edges: DataFrame, by=()) -> DataFrame:
     ids = keyed.select(*by, "id")
     links = (links.join(ids.withColumnRenamed("id", "src"), [*by, "src"], "left_semi")
                   .join(ids.withColumnRenamed("id", "dst"), [*by, "dst"], "left_semi"))
-    comp = connected_components(ids, links, by)
+    comp = components_by_key(ids, links, by)
     smallest = (comp.join(keyed, [*by, "id"]).groupBy(*by, "component")
                     .agg(F.min("component_id").alias("new_id")))
     mapping = comp.join(smallest, [*by, "component"]).select(*by, "id", "new_id")
@@ -121,7 +121,7 @@ def component_unify(nodes: DataFrame, edges: DataFrame, by=("merchant_id",)) ->
                   .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
                   .select(*by, F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
     rings = ring.where(F.col("component_id").isNotNull()).select(*by, F.col("component_id").alias("id")).distinct()
-    comp = connected_components(rings, pairs, by).withColumnRenamed("id", "old_component_id")
+    comp = components_by_key(rings, pairs, by).withColumnRenamed("id", "old_component_id")
     return (ring.withColumnRenamed("component_id", "old_component_id")
                 .join(comp, [*by, "old_component_id"], "left")
                 .select(*by, "label", "hashed_value", "old_component_id",
