@@ -28,3 +28,11 @@ def to_date(value) -> dt.date:
     if isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(str(value)[:10])
+
+
+def hour_floor(ts: Column) -> Column:
+    """Start of the wall-clock hour of a TIMESTAMP_NTZ, independent of the session zone.
+
+    (``date_trunc`` returns a zoned TIMESTAMP, which would move the hour with the zone.)
+    """
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringwise.functions.identity import EVENT_LABELS, body_verdict
+from ringwise.functions.times import hour_floor
 from ringwise.session import work_dir
 from ringwise.sources.tables import SCHEMAS
 from ringwise.streaming.tables import additive_upsert, latest_before, new_attempt, read_version
@@ -108,7 +109,7 @@ RATE_TABLE = ("merchant_id STRING, event STRING, window_start TIMESTAMP_NTZ, req
 def lookup_rate(logs: DataFrame, root: str, checkpoint: str) -> None:
     """Requests, bad bodies and distinct identities per merchant, event and hour of request time."""
     unique = _event_time(logs, "8 days").dropDuplicatesWithinWatermark(["request_id"])
-    rows = body_verdict(unique).withColumn("window_start", F.date_trunc("hour", F.col("request_ts")))
+    rows = body_verdict(unique).withColumn("window_start", hour_floor(F.col("request_ts")))
     keys = ["merchant_id", "event", "window_start"]
     per_request = rows.select(*keys, F.lit(1).alias("requests"), F.col("reason").isNotNull().cast("int").alias("bad"),
                               F.lit(0).alias("identities"))
@@ -130,17 +131,20 @@ def identity_velocity(logs: DataFrame, root: str, checkpoint: str, window_hours:
     """Lookups and distinct merchants per identity in sliding windows of request time.
 
     A request at time t falls in the windows ``[s, s + window)`` whose start s is
-    a multiple of the slide with ``t - window < s <= t``; each is one row.
+    a multiple of the slide (counted from midnight; the slide divides 24 hours)
+    with ``t - window < s <= t``; each is one row.
     """
+    if 24 % slide_hours or window_hours % slide_hours:
+        raise ValueError("the slide must divide both 24 hours and the window")
     unique = _event_time(logs, "8 days").dropDuplicatesWithinWatermark(["request_id"])
     steps = F.sequence(F.lit(0), F.lit(window_hours // slide_hours - 1))
-    first = F.timestamp_seconds(F.floor(F.unix_timestamp(F.col("event_time")) / (3600 * slide_hours))
-                                * (3600 * slide_hours))
+    # Latest window start at or before the request, on the wall clock (slides divide the day).
+    hour = hour_floor(F.col("request_ts"))
+    first = hour - F.make_dt_interval(F.lit(0), F.hour("request_ts") % slide_hours)
     seeds = (body_verdict(unique.where(F.col("event").isin(list(EVENT_LABELS))))
              .where(F.col("value").isNotNull())
              .withColumn("k", F.explode(steps))
-             .withColumn("window_start", (first - F.make_dt_interval(F.lit(0), F.col("k") * slide_hours))
-                         .cast("timestamp_ntz")))
+             .withColumn("window_start", first - F.make_dt_interval(F.lit(0), F.col("k") * slide_hours)))
     keys = ["label", "value", "window_start"]
     looks = seeds.select(*keys, F.lit(1).alias("lookups"), F.lit(0).alias("merchants"))
     merch = (seeds.dropDuplicatesWithinWatermark([*keys, "merchant_id"])

@@ -72,7 +72,7 @@ def test_seed_capture(spark, split, scratch_dir):
 
 def test_lookup_rate(spark, split, scratch_dir):
     folder, logs = split
-    table = _stream(spark, folder, J.lookup_rate, scratch_dir)
+    table = _in_zone(spark, "Asia/Kolkata", lambda: _stream(spark, folder, J.lookup_rate, scratch_dir))
     acc = defaultdict(lambda: [0, 0, set()])
     for r in _unique(logs).itertuples(index=False):
         if r.request_ts is None:
@@ -90,9 +90,19 @@ def test_lookup_rate(spark, split, scratch_dir):
     assert_same_rows(read_version(spark, table, J.RATE_TABLE).toPandas(), expected)
 
 
+def _in_zone(spark, zone, run):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        return run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_identity_velocity(spark, split, scratch_dir):
     folder, logs = split
-    table = _stream(spark, folder, J.identity_velocity, scratch_dir)
+    # Windows follow the wall clock, also in a zone with a half-hour offset.
+    table = _in_zone(spark, "Asia/Kolkata", lambda: _stream(spark, folder, J.identity_velocity, scratch_dir))
     acc = defaultdict(lambda: [0, set()])
     for r in _unique(logs).itertuples(index=False):
         if r.request_ts is None or r.event not in RM.EVENT_LABELS:
