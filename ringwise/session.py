@@ -48,7 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, set up from the session's settings.
 
     A cluster names it in ``spark.checkpoint.dir``; that value is always used.
-    Only when it is unset is a private temporary folder created and registered.
+    Only a local session without one gets a private temporary folder; on a
+    cluster a missing setting is an error, since executors could not share it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -61,6 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="ringwise-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
