@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,22 +64,33 @@ def source_graph_components(spark, base_dir) -> DataFrame:
 
 
 class Extraction:
-    """The subgraph of one sync window's seeds (busiest merchant, PAN events)."""
+    """The subgraph of one sync window's seeds (busiest merchant, PAN events).
+
+    Parts are built on first use, so a job that needs only the start nodes or
+    the per-start cores does not extract (and write) the whole subgraph.
+    """
 
     def __init__(self, spark, base_dir, event_types=("pan-profile", "pan-advanced"), depth: int = 2):
         self.depth = depth
         self.nodes, self.edges = _graph(spark, base_dir)
         self.seeds = sync_seeds(spark, base_dir, event_types)
         self.latest = S.seed_latest(self.seeds)
-        self.sub = T.extract_subgraph(self.nodes, self.edges, self.latest.select("label", "value"), depth)
+
+    @cached_property
+    def starts(self) -> DataFrame:
+        return T.seed_match(self.nodes, self.latest.select("label", "value"))
+
+    @cached_property
+    def sub(self) -> T.Subgraph:
+        return T.extract_subgraph(self.nodes, self.edges, self.latest.select("label", "value"), self.depth)
 
     def cores(self) -> DataFrame:
         """Per-start cores, for results reported per start."""
-        return T.khop_expand(self.nodes, self.edges, self.sub.starts.select("node_id"), self.depth)
+        return T.khop_expand(self.nodes, self.edges, self.starts.select("node_id"), self.depth)
 
 
 def seed_match(spark, base_dir) -> DataFrame:
-    return Extraction(spark, base_dir).sub.starts
+    return Extraction(spark, base_dir).starts
 
 
 def khop_expand(spark, base_dir) -> DataFrame:
@@ -140,7 +153,7 @@ def edge_rekey(spark, base_dir) -> DataFrame:
 
 def seed_fraud_distance(spark, base_dir, max_hops: int = 3) -> DataFrame:
     x = Extraction(spark, base_dir)
-    return T.seed_fraud_distance(x.nodes, x.edges, x.sub.starts, max_hops)
+    return T.seed_fraud_distance(x.nodes, x.edges, x.starts, max_hops)
 
 
 def seed_neighbourhood_profile(spark, base_dir) -> DataFrame:
