@@ -144,3 +144,27 @@ def test_edges_between_nodes_at_the_depth_limit(spark):
     assert per_start == from_ball == expected
     least = {r.node_id: r.depth for r in ball.collect()}
     assert least == {1: 0, 2: 0, 3: 1, 4: 1, 7: 1, 9: 1, 5: 2, 6: 2, 8: 2, 10: 2, 11: 2}
+
+
+def test_shared_hub_is_expanded_once(spark):
+    # Made-up star: 60 seeds all linked to one placeholder phone that links to 60 other numbers,
+    # so per-seed cores hold 60 x 121 rows while the subgraph has 121 nodes.
+    seeds = [(i, ["pan"], f"p{i}") for i in range(1, 61)]
+    hub = [(1000, ["mobile"], "9999999999")]
+    leaves = [(2000 + i, ["mobile"], f"m{i}") for i in range(60)]
+    nodes = spark.createDataFrame(seeds + hub + leaves, "node_id bigint, labels array<string>, value string")
+    nodes = nodes.withColumns({"first_seen": F.lit(None).cast("timestamp_ntz"),
+                               "last_seen": F.lit(None).cast("timestamp_ntz"),
+                               "fraud_count": F.lit(None).cast("bigint")})
+    pairs = [(i, 1000) for i in range(1, 61)] + [(1000, 2000 + i) for i in range(60)] + [(2000, 2001)]
+    edges = spark.createDataFrame([(k, a, b, "relatedTo", None, None, None) for k, (a, b) in enumerate(pairs)],
+                                  "edge_id bigint, src bigint, dst bigint, rel_type string, rel_count bigint, "
+                                  "first_seen timestamp_ntz, last_seen timestamp_ntz")
+    wanted = spark.createDataFrame([("pan", f"p{i}") for i in range(1, 61)], "label string, value string")
+    sub = T.extract_subgraph(nodes, edges, wanted)
+    assert sub.ball.count() == 121
+    assert sub.nodes.count() == 121 and sub.edges.count() == len(pairs)
+    cores = T.khop_expand(nodes, edges, sub.starts.select("node_id"), 2)
+    assert cores.count() == 60 * 121
+    per_start = {r.edge_id for r in T.induced_edges(nodes, edges, cores, 2).collect()}
+    assert per_start == {r.edge_id for r in sub.induced.collect()}
