@@ -308,3 +308,18 @@ def node_betweenness(spark, base_dir) -> DataFrame:
     """Exact betweenness of every vertex of every stored merchant graph."""
     _, _, verts, pairs = _graph(spark, base_dir)
     return X.betweenness(verts, pairs).join(verts, [M, "id"]).select(*KEY, "betweenness", "normalized")
+
+INGEST_WINDOW_SQL = """
+WITH w AS (SELECT DISTINCT merchant_id, label, hashed_value FROM merchant_nodes
+           WHERE ingested_at > TIMESTAMP '2024-05-31 02:30:00' AND ingested_at <= TIMESTAMP '2024-06-01 02:30:00'),
+e AS (SELECT DISTINCT merchant_id, src_label, src_hash, rel_type, dst_label, dst_hash FROM merchant_edges)
+SELECT 'node' AS kind, merchant_id, label AS src_label, hashed_value AS src_hash, CAST(NULL AS VARCHAR) AS rel_type,
+       CAST(NULL AS VARCHAR) AS dst_label, CAST(NULL AS VARCHAR) AS dst_hash
+FROM w
+UNION ALL
+SELECT 'edge', e.merchant_id, e.src_label, e.src_hash, e.rel_type, e.dst_label, e.dst_hash FROM e
+WHERE EXISTS (SELECT 1 FROM w WHERE w.merchant_id = e.merchant_id AND w.label = e.src_label
+                                AND w.hashed_value = e.src_hash)
+  AND EXISTS (SELECT 1 FROM w WHERE w.merchant_id = e.merchant_id AND w.label = e.dst_label
+                                AND w.hashed_value = e.dst_hash)
+"""

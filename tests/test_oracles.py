@@ -28,6 +28,7 @@ CASES = {
     "plaintext_exposure": (sj.plaintext_exposure, sj.PLAINTEXT_EXPOSURE_SQL),
     "node_degree_centrality": (sj.node_degree_centrality, sj.NODE_DEGREE_CENTRALITY_SQL),
     "component_stats": (sj.component_stats, sj.COMPONENT_STATS_SQL),
+    "ingest_window": (sj.ingest_window, sj.INGEST_WINDOW_SQL),
     "email_genericness": (gj.email_genericness, gj.EMAIL_GENERICNESS_SQL),
     "phone_genericness": (gj.phone_genericness, gj.PHONE_GENERICNESS_SQL),
 }
