@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ringwise.llm.samples import labelled_sample
 from ringwise.llm.tokens import blocks
+from ringwise.llm.words import WordScores
 
 #: Runs of letters; longer runs are scored in parts of 30, which keeps probabilities in the range of floats.
 WORD = re.compile(r"[^\W\d_]{1,30}")
@@ -144,23 +145,16 @@ def identify_language(docs: DataFrame, model: PieceModel, text_col: str = "text"
     docs = docs.drop("lang_pred", "score")
 
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known: dict[str, int] = {}
-        scores = np.zeros((0, len(model.languages)))
+        table = WordScores(model.word_scores, len(model.languages), cache_size)
         for column in texts:
             out = []
             for at in range(0, len(column), 256):
                 found = [words_of(t or "") if model.languages else [] for t in column.slice(at, 256).to_pylist()]
-                if len(known) > cache_size:
-                    known, scores = {}, scores[:0]
-                new = sorted(set().union(*found).difference(known), key=len)
-                blocks_of = [new[i:i + 10_000] for i in range(0, len(new), 10_000)]
-                known.update(zip(new, range(len(known), len(known) + len(new))))
-                scores = np.concatenate([scores, *map(model.word_scores, blocks_of)])
-                for words in found:
-                    if not words:
+                for rows in table(found):
+                    if not len(rows):
                         out.append((UNKNOWN, 0.0))
                         continue
-                    total = scores[np.fromiter(map(known.__getitem__, words), np.int64, len(words))].sum(axis=0)
+                    total = rows.sum(axis=0)
                     best = int(total.argmax())
                     out.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())))
             yield pa.StructArray.from_arrays([pa.array([x[0] for x in out], pa.string()),
