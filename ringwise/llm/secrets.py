@@ -134,6 +134,7 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The secrets of every document: the number of each basic kind, a digest of the basic spans, and all spans."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     found = find_secrets(docs, learn_ratios(docs)).drop("text")
-    numbers = [F.size(F.filter("secrets", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    numbers = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
     base = F.filter("secrets", lambda s: s["kind"] < len(KINDS))
     return found.select("doc_id", *numbers, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
