@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwise.llm.samples import labelled_sample
+from ringwise.llm.samples import labelled_texts, sample_labels
 from ringwise.llm.tokens import blocks
 from ringwise.llm.words import WordScores
 
@@ -171,6 +171,6 @@ def document_languages(spark: SparkSession, sf_dir: str, per_language: int = 250
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select(
         "doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out"))
-    sample = labelled_sample(docs.where("NOT held_out"), "lang", per_language)
+    sample = labelled_texts(sample_labels(docs.where("NOT held_out"), "lang", per_language), "lang")
     model = fit_piece_model(sample, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return identify_language(docs.select("doc_id", "held_out", "text"), model).drop("text")

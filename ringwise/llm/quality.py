@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwise.llm.samples import labelled_sample
+from ringwise.llm.samples import sample_with_labels
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -193,6 +193,6 @@ def quality_rules(docs: DataFrame, field: LineField, text_col: str = "text", lea
 def document_quality(spark: SparkSession, sf_dir: str, per_label: int = 700) -> DataFrame:
     """The quality measures of every document and whether it is kept."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality").where("quality IN (0, 1)")
-    field = learn_line_field(labelled_sample(docs.join(labels, "doc_id"), "quality", per_label))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality IN (0, 1)")
+    field = learn_line_field(sample_with_labels(docs, labels, "quality", per_label))
     return quality_rules(docs, field).drop("text")

@@ -5,21 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BUCKETS = 1_000_000
 
-def labelled_sample(rows: DataFrame, label_col: str, per_label: int, id_col: str = "doc_id", text_col: str = "text",
-                    max_chars: int = 50_000) -> list[tuple[str, object]]:
-    """About ``per_label`` (text, label) pairs for each label, the same ones in every run.
 
-    Rows are chosen by a hash of their id, so no label's rows are gathered or sorted.  Rows without text, without
-    label or with more than ``max_chars`` characters are not learned from; this bounds the sample in every way.
+def sample_labels(rows: DataFrame, label_col: str, per_label: int, id_col: str = "doc_id") -> DataFrame:
+    """About ``per_label`` rows of each label, the same ones in every run; rows without label are left out.
+
+    Rows are chosen by a hash of their id, so no label's rows are gathered or sorted.
     """
-    rows = rows.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label"))
-    rows = rows.where("label IS NOT NULL AND text IS NOT NULL").where(F.length("text") <= max_chars)
-    counts = rows.groupBy("label").count().collect()
+    rows = rows.where(F.col(label_col).isNotNull())
+    counts = rows.groupBy(label_col).count().collect()
     if not counts:
-        return []
-    buckets = 1_000_000
-    share = F.create_map(*[F.lit(x) for r in counts for x in (r["label"], min(buckets, -(-buckets * per_label // r["count"])))])
-    chosen = rows.where(F.pmod(F.xxhash64(F.col("id").cast("string"), F.lit("sample")), F.lit(buckets)) < share[F.col("label")])
-    found = [(r["text"], r["label"]) for r in chosen.select("text", "label").collect()]
-    return sorted(found, key=lambda pair: (str(pair[1]), pair[0]))
+        return rows
+    share = F.create_map(*[F.lit(x) for r in counts for x in (r[0], min(BUCKETS, -(-BUCKETS * per_label // r[1])))])
+    return rows.where(F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit("sample")), F.lit(BUCKETS)) < share[F.col(label_col)])
+
+
+def labelled_texts(rows: DataFrame, label_col: str, text_col: str = "text", max_chars: int = 50_000) -> list[tuple[str, object]]:
+    """(text, label) of sampled rows, in an order that does not depend on the run.
+
+    Null texts and those of more than ``max_chars`` characters are not learned from, which bounds the sample.
+    """
+    rows = rows.select(F.col(text_col), F.col(label_col)).where(F.length(text_col) <= max_chars)
+    return sorted(((r[0], r[1]) for r in rows.collect()), key=lambda pair: (str(pair[1]), pair[0]))
+
+
+def sample_with_labels(docs: DataFrame, labels: DataFrame, label_col: str, per_label: int) -> list[tuple[str, object]]:
+    """(text, label) pairs where the labels stand in a table of their own, joined on doc_id.
+
+    Only the sampled labels are sent to the texts, so no text is shuffled.
+    """
+    chosen = sample_labels(labels.select("doc_id", label_col), label_col, per_label)
+    return labelled_texts(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), label_col)

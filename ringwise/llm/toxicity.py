@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwise.llm.samples import labelled_sample
+from ringwise.llm.samples import sample_with_labels
 from ringwise.llm.tokens import blocks
 from ringwise.llm.words import WordScores
 
@@ -243,16 +243,14 @@ def score_toxicity(docs: DataFrame, machine: StringKernelMachine, text_col: str
     return docs.withColumn(score_col, F.arrow_udf(score, "double")(F.col(text_col).cast("string")))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 1_500) -> StringKernelMachine:
-    """Fits the machine to about ``per_label`` texts of each value of ``labels.toxic``, joined on doc_id."""
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where("toxic IN (0, 1)"), "doc_id")
-    return fit_toxicity(labelled_sample(labelled, "toxic", per_label))
+def document_toxicity(spark: SparkSession, sf_dir: str, per_label: int = 1_500) -> DataFrame:
+    """The toxicity of every document, learned from about ``per_label`` documents of each value of ``labels.toxic``.
 
-
-def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The toxicity of every document; a quarter, chosen by a checksum of the id, is held out of learning."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select(
-        "doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out"))
-    machine = learn_toxicity(docs.where("NOT held_out"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    A quarter of the documents, chosen by a checksum of the id, is held out of learning.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", held_out.alias("held_out"))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where("toxic IN (0, 1)").where(~held_out)
+    machine = fit_toxicity(sample_with_labels(docs, labels, "toxic", per_label))
     return score_toxicity(docs, machine).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
