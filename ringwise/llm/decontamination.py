@@ -19,6 +19,8 @@ from ringwise.session import materialize
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
+#: Up to so many different benchmark shingles (tens of megabytes) are sent to the texts; beyond it both sides are shuffled.
+MOST_SENT = 500_000
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -58,7 +60,9 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, text_col: str = "text")
     ``n_hit`` counts the words inside any occurrence of a window.
     """
     windows = materialize(item_windows(items), "benchmark-windows")
-    wanted = windows.select("shingle").distinct()
+    wanted = materialize(windows.select("shingle").distinct(), "benchmark-shingle-list")
+    if wanted.count() <= MOST_SENT:
+        wanted = F.broadcast(wanted)
     sizes = [r[0] for r in windows.select(F.least("length", F.lit(SHINGLE_WORDS))).distinct().collect()]
     found = F.flatten(F.transform(F.array(words_of(F.col(text_col))), lambda words: F.concat(
         *[shingles(words, size) for size in sizes or [SHINGLE_WORDS]])))
