@@ -33,6 +33,9 @@ DEFAULT_TERMINATORS = ("fullName", "completeAddress", "publicIP")
 # Labels whose plaintext is kept for every node, looked up or not.
 PLAINTEXT_LABELS = ("fullName",)
 
+# Closes the array in which a request body is parsed.
+_LAST = "end of body"
+
 # Variant type names of JSON values accepted as an identity: text or a number.
 _IDENTITY_TYPES = r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
@@ -65,7 +68,7 @@ def body_verdict(df: DataFrame, rules: dict[str, str] = EVENT_LABELS,
 
     The body is parsed once as JSON.  The identity is the top-level key equal to
     the label (case-sensitive; of repeated keys the last wins).  Text is used as
-    it is and a number as its text; the value is lower-cased but not trimmed.
+    it is and a number as it is written; the value is lower-cased but not trimmed.
     ``reason`` says why a row yields no identity: ``null_body``, ``bad_json``
     (not a JSON object, including empty text), ``missing_key`` or ``null_value``
     (JSON null, boolean, object or array).  Rows of unregistered events get a
@@ -73,17 +76,26 @@ def body_verdict(df: DataFrame, rules: dict[str, str] = EVENT_LABELS,
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     label = event_label(F.col(event), rules)
-    parsed = F.try_parse_json(F.col(body))
+    # The parser stops at the end of a value and ignores what follows.  As the first of two elements, with a known
+    # last one, only a body that is one whole JSON value parses to exactly these two.
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{_LAST}"]')))
     labels = sorted(set(rules.values()))
-    raw = F.coalesce(*[F.when(F.col("label") == lb, F.variant_get("_v", f"$['{lb}']", "string"))
+    raw = F.coalesce(*[F.when(F.col("label") == lb, F.variant_get("_v", f"$[0]['{lb}']", "string"))
                        for lb in labels])
     vtype = F.coalesce(*[F.when(F.col("label") == lb,
-                                F.schema_of_variant(F.variant_get("_v", f"$['{lb}']", "variant")))
+                                F.schema_of_variant(F.variant_get("_v", f"$[0]['{lb}']", "variant")))
                          for lb in labels])
-    is_object = F.schema_of_variant(F.col("_v")).startswith("OBJECT")
+    whole = F.coalesce((F.try_variant_get("_v", "$[1]", "string") == _LAST)
+                       & F.variant_get("_v", "$[2]", "variant").isNull(), F.lit(False))
+    is_object = whole & F.schema_of_variant(F.variant_get("_v", "$[0]", "variant")).startswith("OBJECT")
+    # A parsed number loses its written form (1.50, 1e5); it is the last one under its key with that value.
+    written = F.coalesce(*[F.when(F.col("label") == lb, F.regexp_extract_all(
+        F.col(body), F.lit(rf'"{lb}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))) for lb in labels])
+    number = F.try_element_at(F.filter(written, lambda x: x.try_cast("double") == F.col("_raw").try_cast("double")), F.lit(-1))
+    text = F.when(F.col("_t").rlike("^(DOUBLE|FLOAT|DECIMAL)"), F.coalesce(number, F.col("_raw"))).otherwise(F.col("_raw"))
     reason = (F.when(F.col("label").isNull(), F.lit(None).cast("string"))
               .when(F.col(body).isNull(), F.lit("null_body"))
-              .when(F.col("_v").isNull() | ~is_object, F.lit("bad_json"))
+              .when(~F.coalesce(is_object, F.lit(False)), F.lit("bad_json"))
               .when(F.col("_t").isNull(), F.lit("missing_key"))
               .when(~F.col("_t").rlike(_IDENTITY_TYPES), F.lit("null_value")))
     # The parse sits in a one-element explode (a Generate node): filters on the
@@ -91,10 +103,10 @@ def body_verdict(df: DataFrame, rules: dict[str, str] = EVENT_LABELS,
     # instead of once per reference after predicate pushdown inlines the alias.
     return (df.withColumn("label", label)
               .select("*", F.explode(F.array(parsed)).alias("_v"))
-              .withColumn("_t", vtype)
+              .withColumns({"_t": vtype, "_raw": raw})
               .withColumn("reason", reason)
-              .withColumn("value", F.when(F.col("label").isNotNull() & F.col("reason").isNull(), F.lower(raw)))
-              .drop("_v", "_t"))
+              .withColumn("value", F.when(F.col("label").isNotNull() & F.col("reason").isNull(), F.lower(text)))
+              .drop("_v", "_t", "_raw"))
 
 
 def hash_value(value: Column) -> Column:

@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ringwise.functions.identity import EVENT_LABELS, body_verdict
 from ringwise.functions.times import to_date
@@ -118,8 +119,13 @@ def write_quarantine(logs: DataFrame, out_dir: str, rules: dict[str, str] = EVEN
     (checked.withColumn("status", F.coalesce("reason", F.lit("ok")))
             .drop("label", "value")
             .write.mode("errorifexists").partitionBy("status").parquet(out_dir))
-    spark = logs.sparkSession
-    return spark.read.parquet(out_dir).groupBy("status").count()
+    return read_quarantine(logs, out_dir).groupBy("status").count()
+
+
+def read_quarantine(logs: DataFrame, out_dir: str) -> DataFrame:
+    """The rows written by ``write_quarantine`` with the columns of ``logs``, reason and status; there may be none."""
+    schema = T.StructType([*logs.schema.fields, T.StructField("reason", T.StringType()), T.StructField("status", T.StringType())])
+    return logs.sparkSession.read.schema(schema).parquet(out_dir)
 
 
 def late_log_rows(logs: DataFrame) -> DataFrame:

@@ -50,25 +50,29 @@ def read_json_export(spark, out_dir: str) -> DataFrame:
 
 
 def quote(c: Column) -> Column:
-    """Single-quoted text literal: backslashes escaped first, then both quote characters."""
+    """Single-quoted text literal on one line: backslashes escaped first, then quote characters and line breaks."""
     escaped = F.replace(F.replace(F.replace(c, F.lit("\\"), F.lit("\\\\")), F.lit("'"), F.lit("\\'")),
                         F.lit('"'), F.lit('\\"'))
+    for char, mark in (("\n", "\\n"), ("\r", "\\r")):
+        escaped = F.replace(escaped, F.lit(char), F.lit(mark))
     return F.concat(F.lit("'"), escaped, F.lit("'"))
 
 
+def scalar(c: Column, dtype: T.DataType) -> Column:
+    """Literal of one value: numbers and booleans bare, everything else quoted."""
+    if isinstance(dtype, T.BooleanType):
+        return F.lower(c.cast("string"))
+    return c.cast("string") if isinstance(dtype, T.NumericType) else quote(c.cast("string"))
+
+
 def literal(df: DataFrame, name: str) -> Column:
     """Statement literal of a column chosen from its type; NULL omits the property."""
     dtype = df.schema[name].dataType
     c = F.col(name)
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType,
-                          T.DecimalType)):
-        text = c.cast("string")
-    elif isinstance(dtype, T.BooleanType):
-        text = F.lower(c.cast("string"))
-    elif isinstance(dtype, T.ArrayType):
-        text = F.concat(F.lit("["), F.array_join(F.transform(c, lambda x: quote(x.cast("string"))), ", "), F.lit("]"))
+    if isinstance(dtype, T.ArrayType):
+        text = F.concat(F.lit("["), F.array_join(F.transform(c, lambda x: scalar(x, dtype.elementType)), ", "), F.lit("]"))
     else:
-        text = quote(c.cast("string"))
+        text = scalar(c, dtype)
     return F.when(c.isNotNull(), F.concat(F.lit(f"{name}: "), text))
 
 

@@ -34,8 +34,9 @@ def generic_prune(spark, base_dir, threshold: float = 0.9, out_dir: str | None =
     gone = dropped.select("node_id", "label")
     lost_edges = edges.join(spark.read.parquet(os.path.join(out_dir, "edges")).select("edge_id"), "edge_id",
                             "left_anti")
-    edge_label = (lost_edges.join(gone.withColumnRenamed("node_id", "src"), "src", "left")
-                            .select("edge_id", F.coalesce("label", F.lit("other")).alias("label")))
+    # An edge counts for the label of its dropped end, and once for each if both ends of different labels were dropped.
+    ends = lost_edges.select("edge_id", F.explode(F.array("src", "dst")).alias("node_id"))
+    edge_label = ends.join(gone, "node_id").select("edge_id", "label").distinct()
     report = (gone.groupBy("label").agg(F.count(F.lit(1)).alias("dropped_nodes"))
                   .join(edge_label.groupBy("label").agg(F.count(F.lit(1)).alias("dropped_edges")), "label",
                         "full_outer")

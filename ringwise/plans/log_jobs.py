@@ -54,7 +54,7 @@ def log_body_quarantine(spark, base_dir, out_dir: str | None = None) -> DataFram
     rows_dir = os.path.join(out_dir, "rows")
     counts = L.write_quarantine(logs, rows_dir)
     counts.coalesce(1).write.json(os.path.join(out_dir, "_counts"))
-    return (spark.read.parquet(rows_dir).where(F.col("status") != "ok")
+    return (L.read_quarantine(logs, rows_dir).where(F.col("status") != "ok")
                  .select("request_id", "merchant_id", "event", "request_body", F.col("status").alias("reason")))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -205,17 +206,20 @@ def daily_feature_summary(spark, base_dir, as_of=FEATURE_AS_OF, hours: int = 24,
                           history_dir: str | None = None, node_level_dir: str | None = None) -> DataFrame:
     """Append this run's per-merchant summary to the feature history; return this run's rows.
 
+    Every run has a folder of its own below ``history_dir``, so a repeated run adds to the history without changing
+    what an earlier one returned; reading the history as one table shows the run as a column.
     With ``node_level_dir`` the node-level rows are also written, as CSV.
     """
     nodes, edges = _store(spark, base_dir)
     window = X.ingest_window(nodes, as_of, hours)
     summary = X.feature_summary(X.vertices(window), edges, as_of)
     history_dir = history_dir or work_dir(spark, "feature-history")
-    summary.write.mode("append").parquet(history_dir)
+    run_dir = os.path.join(history_dir, f"run={uuid.uuid4().hex}")
+    summary.write.parquet(run_dir)
     if node_level_dir:
         node_level_features(spark, base_dir, as_of, hours).write.mode("errorifexists").option("header", True).csv(
             node_level_dir)
-    return spark.read.parquet(history_dir).where(F.col("as_of") == ntz(as_of))
+    return spark.read.schema(summary.schema).parquet(run_dir)
 
 
 def node_level_features(spark, base_dir, as_of=FEATURE_AS_OF, hours: int = 24) -> DataFrame:

@@ -6,13 +6,16 @@ import os
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from ringwise.functions.identity import validate_events
+from ringwise.functions.identity import body_verdict, validate_events
 from ringwise.operators import logs as L
 from ringwise.operators.components import connected_components
+from ringwise.operators.logs import busiest_merchant
 from ringwise.operators.merge import edge_upsert, node_upsert
 from ringwise.plans import sync as Y
 from ringwise.plans import sync_jobs
+from ringwise.sources.tables import read_table
 from tests.reference_model import rings
 
 LOG_SCHEMA = ("request_id string, merchant_id string, event string, request_body string, response string, "
@@ -44,35 +47,69 @@ def test_unregistered_event_rejected_before_reading():
 
 def test_bad_bodies_are_dropped_and_counted_or_fail(spark, data_root, scratch_dir):
     base = os.path.join(data_root, "odd")
-    nodes, _ = sync_jobs.merchant_sync(spark, base, os.path.join(scratch_dir, "ok"))
+    nodes, _ = sync_jobs.merchant_sync(spark, base, params=sync_jobs.REPLACE_PARAMS, out_dir=os.path.join(scratch_dir, "ok"))
     manifest = spark.read.json(os.path.join(scratch_dir, "ok", "_manifest")).first()
     assert manifest.dropped_bodies > 0 and nodes.count() > 0
     with pytest.raises(ValueError):
-        sync_jobs.merchant_sync(spark, base, os.path.join(scratch_dir, "strict"), on_error="fail")
+        sync_jobs.merchant_sync(spark, base, params=sync_jobs.REPLACE_PARAMS, out_dir=os.path.join(scratch_dir, "strict"), on_error="fail")
 
 
 def test_merge_never_writes_into_the_snapshot_it_reads(spark, data_root, scratch_dir):
     base = os.path.join(data_root, "sf0.001")
     first = os.path.join(scratch_dir, "first")
-    sync_jobs.merchant_sync(spark, base, first, mode="replace")
+    sync_jobs.merchant_sync(spark, base, params=sync_jobs.REPLACE_PARAMS, out_dir=first, mode="replace")
     with pytest.raises(ValueError):
-        sync_jobs.merchant_sync(spark, base, first, mode="merge", stored_snapshot=first)
-    again, _ = sync_jobs.merchant_sync(spark, base, os.path.join(scratch_dir, "second"), mode="merge",
+        sync_jobs.merchant_sync(spark, base, params=sync_jobs.REPLACE_PARAMS, out_dir=first, mode="merge", stored_snapshot=first)
+    again, _ = sync_jobs.merchant_sync(spark, base, params=sync_jobs.REPLACE_PARAMS, out_dir=os.path.join(scratch_dir, "second"), mode="merge",
                                        stored_snapshot=first)
     before, _ = Y.read_snapshot(spark, first)
     cols = ["label", "hashed_value", "value", "first_seen", "last_seen", "fraud_count", "request_ts", "component_id"]
     assert sorted(map(tuple, before.select(cols).collect())) == sorted(map(tuple, again.select(cols).collect()))
-    sync_jobs.merchant_sync(spark, base, os.path.join(scratch_dir, "third"), mode="merge")
+    sync_jobs.merchant_sync(spark, base, params=sync_jobs.REPLACE_PARAMS, out_dir=os.path.join(scratch_dir, "third"), mode="merge")
 
 
 def test_merge_into_a_broken_snapshot_needs_repair(spark, data_root, scratch_dir):
     base = os.path.join(data_root, "odd")  # its stored graph repeats node keys and has dangling edges
     with pytest.raises(ValueError):
-        sync_jobs.merchant_sync(spark, base, os.path.join(scratch_dir, "a"), mode="merge")
-    nodes, _ = sync_jobs.merchant_sync(spark, base, os.path.join(scratch_dir, "b"), mode="merge", repair=True)
+        sync_jobs.merchant_sync(spark, base, params=sync_jobs.REPLACE_PARAMS, out_dir=os.path.join(scratch_dir, "a"), mode="merge")
+    nodes, _ = sync_jobs.merchant_sync(spark, base, params=sync_jobs.REPLACE_PARAMS, out_dir=os.path.join(scratch_dir, "b"), mode="merge", repair=True)
     assert nodes.count() > 0
 
 
+def test_repair_drops_dangling_edges_so_the_next_merge_needs_none(spark, data_root, scratch_dir):
+    base, first = os.path.join(data_root, "odd"), os.path.join(scratch_dir, "first")
+    nodes, edges = sync_jobs.merchant_sync(spark, base, first, mode="merge", repair=True, params=sync_jobs.REPLACE_PARAMS)
+    assert spark.read.json(os.path.join(first, "_manifest")).first().nodes == nodes.count()
+    sync_jobs.merchant_sync(spark, base, os.path.join(scratch_dir, "next"), mode="merge", stored_snapshot=first,
+                            params=sync_jobs.REPLACE_PARAMS)
+
+
+def test_merge_into_what_the_nightly_run_wrote(spark, data_root, scratch_dir):
+    base, night = os.path.join(data_root, "sf0.001"), os.path.join(scratch_dir, "night")
+    every = sync_jobs.all_merchants_sync(spark, base, night)
+    merchant = busiest_merchant(read_table(spark, base, "api_logs"))
+    stored = os.path.join(night, f"merchant_id={merchant}")
+    own = {(r.label, r.hashed_value) for r in every.where(F.col("merchant_id") == merchant).collect()}
+    merged, _ = sync_jobs.merchant_sync(spark, base, os.path.join(scratch_dir, "day"), mode="merge", stored_snapshot=stored)
+    # The log holds nothing of yesterday or today, so the merge leaves the graph as it is.
+    assert {(r.label, r.hashed_value) for r in merged.collect()} == own
+
+
+def test_a_window_without_an_end_is_refused(spark, data_root):
+    logs = read_table(spark, os.path.join(data_root, "sf0.001"), "api_logs")
+    with pytest.raises(ValueError):
+        Y.sync_logs(logs, Y.SyncParams(start_date="2024-04-01"))
+
+
+def test_bodies_are_read_strictly_and_numbers_as_written(spark):
+    # Made-up request bodies.
+    bodies = {'{"pan": "X1"}': "x1", '{"pan": "x"} trailing': None, '{"pan":"x"}] z': None, '{"pan":"x"}, {"pan":"y"}': None,
+              '{"pan": 1.50}': "1.50", '{"a": 2, "pan" : 1e5}': "1e5", '{"pan": 12}': "12", "[1]": None, "": None,
+              ' {"pan": "a", "pan": "B"} ': "b", '{"pan": {"pan": 3.0}}': None}
+    df = spark.createDataFrame([("pan-profile", b) for b in bodies], "event string, request_body string")
+    assert {r.request_body: r.value for r in body_verdict(df).collect()} == bodies
+
+
 def test_null_values_hash_to_null_and_are_left_out(spark):
     # Made-up graph: a seed linked to a node without a value and, through it, to nothing else.
     nodes = spark.createDataFrame(
