@@ -26,6 +26,8 @@ from ringwise.session import materialize
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 GROUP_SIZE = 3
+#: Up to so many ids of candidates (some tens of megabytes) are sent to the texts; beyond it the texts are shuffled.
+MOST_SENT = 1_000_000
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -106,12 +108,22 @@ def sketches(docs: DataFrame, words: int, groups: int, id_col: str = "doc_id", t
         sketch, "doc_id long, n_shingles long, set_key string, groups array<long>")
 
 
+def sharing_classes(classes: DataFrame, groups: int) -> DataFrame:
+    """Classes that share a group of minhashes with others in both collections; the rest cannot share a table key."""
+    values = classes.select("id", F.posexplode("groups").alias("place", "value"))
+    shared = values.groupBy("place", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    sides = values.join(materialize(shared, "shared-groups"), ["place", "value"]).groupBy("id").agg(
+        F.min("place").alias("low"), F.max("place").alias("high")).where((F.col("low") < groups) & (F.col("high") >= groups))
+    return materialize(classes.join(sides.select("id"), "id", "left_semi"), "sharing-classes")
+
+
 def candidate_pairs(classes: DataFrame, groups: int, centres: int = 8) -> DataFrame:
     """Pairs (a, b) of class ids that share a table key, each class with the centres of its keys.
 
     The classes of a key are dealt into ``centres`` lots, anew for each key; the most connected class of each lot is a
     centre.  Classes that share many keys thus meet many different centres.
     """
+    classes = sharing_classes(classes, groups)
     side = F.sequence(F.lit(0), F.lit(groups - 1))
     tables = F.flatten(F.transform(side, lambda i: F.transform(
         side, lambda j: F.xxhash64(i, j, F.get("groups", i), F.get("groups", j + groups)))))
@@ -161,6 +173,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(classes, "id").select("id", "first_id", "set_key")
     holders = materialize(wanted.select("id", F.col("first_id").alias("doc_id")), "candidate-documents")
+    if holders.count() <= MOST_SENT:
+        holders = F.broadcast(holders)
     sets = materialize(shingle_sets(docs.join(holders, "doc_id"), words, "text"), "shingle-sets")
     common = F.size(F.array_intersect("x", "y"))
     links = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
@@ -168,12 +182,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
              .where((100 + percent) * common >= percent * (F.size("x") + F.size("y"))).select(F.col("a").alias("src"), F.col("b").alias("dst")))
     links = materialize(links, "links")
 
-    linked = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    labels = connected_components(linked, links)
+    labels = materialize(connected_components(classes.select("id"), links), "labels")
     labelled = materialize(classes.select("id", "set_key", "first_id").join(labels, "id"), "labelled-classes")
-    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    merged = materialize(labelled.join(smallest, "component").select("set_key", "component_id").union(
-        classes.join(linked, "id", "left_anti").select("set_key", "first_id")), "components-of-classes")
+    smallest = materialize(labelled.groupBy("component").agg(F.min("first_id").alias("component_id")), "smallest-ids")
+    merged = materialize(labelled.join(smallest, "component").select("set_key", "component_id"), "components-of-classes")
     found = rows.drop("groups").join(merged, "set_key", "left")
     component = F.coalesce("component_id", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
