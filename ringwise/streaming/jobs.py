@@ -1,14 +1,10 @@
 """Streaming jobs: seed capture, lookup monitoring, velocity alerts, incremental sync.
 
-All read the request log with ``readStream`` and a declared schema.
-Redelivered requests are removed by the state store (``dropDuplicatesWithinWatermark``
-on ``request_id``), so a copy arriving in a later micro-batch is still counted
-once.  Counts that must be distinct (identities per window, merchants per
-identity) come from a second de-duplication branch, so every emitted row adds
-exactly one to one counter, and the ``foreachBatch`` sink folds the batch's sums
-into a versioned result table (``ringwise.streaming.tables``).  Event-time
-watermarks bound the state: it is kept for a window at least seven days after
-the window ends, which covers rows arriving up to six days late.
+All read the request log with ``readStream`` and a declared schema.  Each
+micro-batch parses its bodies once and appends narrow rows; the days it touches
+are then summarised again (``ringwise.streaming.tables``).  No watermark is
+used, so no row is ever too late: files may arrive in any order, and a backfill
+of old dates counts like everything else.
 
 Runs use ``trigger(availableNow=True)``: they process everything present and
 stop, which suits a scheduled job; a restart resumes from the checkpoint.
@@ -24,8 +20,10 @@ from pyspark.sql import functions as F
 from ringwise.functions.identity import EVENT_LABELS, body_verdict
 from ringwise.functions.times import hour_floor
 from ringwise.session import work_dir
+from ringwise.sources.files import file_system
 from ringwise.sources.tables import SCHEMAS
-from ringwise.streaming.tables import additive_upsert, latest_before, new_attempt, read_version
+from ringwise.streaming.tables import (append_rows, appended_rows, complete_versions, day_summaries, fold_days,
+                                       latest_before, new_attempt)
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,136 +33,130 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     file is streamed from its folder with a file-name filter, since the file
     source watches folders.
     """
-    from ringwise.streaming.tables import _fs
     reader = spark.readStream.schema(SCHEMAS["api_logs"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    fs, jvm = _fs(spark, path)
+    fs, jvm = file_system(spark, path)
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return reader.option("pathGlobFilter", hpath.getName()).parquet(str(hpath.getParent()))
     return reader.parquet(path)
 
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep de-duplication state in RocksDB (on local disk, checkpointed) unless the
-    session already names a non-default provider; the default keeps all state in
-    executor memory."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB)
-
-
 def _run(df: DataFrame, handler, checkpoint: str) -> None:
-    use_rocksdb_state(df.sparkSession)
     q = (df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
            .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def _event_time(df: DataFrame, delay: str) -> DataFrame:
-    """Rows with a request time, watermarked on it (TIMESTAMP in the UTC session zone)."""
-    return (df.where(F.col("request_ts").isNotNull())
-              .withColumn("event_time", F.col("request_ts").cast("timestamp"))
-              .withWatermark("event_time", delay))
+def _narrow(logs: DataFrame) -> DataFrame:
+    """What the summaries need of a log row, with the verdict on its body and its arrival date."""
+    columns = ["request_id", "merchant_id", "event", "label", "value", "reason", "request_ts"]
+    return body_verdict(logs).select(*columns, F.make_date("year", "month", "day").alias("day"))
 
 
-def _arrival_time(df: DataFrame, delay: str) -> DataFrame:
-    """Rows watermarked on their arrival date (never NULL; copies share it)."""
-    return (df.withColumn("arrival", F.make_timestamp_ntz("year", "month", "day", F.lit(0), F.lit(0), F.lit(0))
-                          .cast("timestamp"))
-              .withWatermark("arrival", delay))
-
-
-SEED_TABLE = "merchant_id STRING, label STRING, value STRING, request_ts TIMESTAMP_NTZ, requests BIGINT"
+SEED_DAYS = "day DATE, merchant_id STRING, label STRING, value STRING, request_ts TIMESTAMP_NTZ, requests BIGINT"
 
 
 def seed_capture(logs: DataFrame, root: str, checkpoint: str, bad_counts: str | None = None) -> None:
-    """Keep ``root`` up to date with one row per (merchant, label, value): latest time, requests."""
-    unique = _arrival_time(logs, "2 days").dropDuplicatesWithinWatermark(["request_id"])
-    checked = body_verdict(unique.where(F.col("event").isin(list(EVENT_LABELS))))
+    """Keep the looked-up identities below ``root`` up to date; ``captured_seeds`` reads them."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        seeds = batch.where(F.col("value").isNotNull())
-        agg = seeds.groupBy("merchant_id", "label", "value").agg(
+    def summarise(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("value").isNotNull()).groupBy("day", "merchant_id", "label", "value").agg(
             F.max("request_ts").alias("request_ts"), F.count(F.lit(1)).alias("requests"))
-        additive_upsert(agg, root, batch_id, SEED_TABLE, ["merchant_id", "label", "value"],
-                        sums=["requests"], maxes=["request_ts"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fold_days(_narrow(batch.where(F.col("event").isin(list(EVENT_LABELS)))), root, batch_id, summarise)
         if bad_counts:
-            (batch.where(F.col("reason").isNotNull()).groupBy("reason").count()
-                  .withColumn("batch_id", F.lit(batch_id))
-                  .write.mode("errorifexists").parquet(new_attempt(bad_counts, batch_id)))
+            own = batch.sparkSession.read.parquet(complete_versions(batch.sparkSession, os.path.join(root, "rows"))[batch_id])
+            append_rows(own.where(F.col("reason").isNotNull()).groupBy("reason").count()
+                           .withColumn("batch_id", F.lit(batch_id)), bad_counts, batch_id)
+
+    _run(logs, handle, checkpoint)
 
-    _run(checked.select("request_id", "merchant_id", "label", "value", "reason", "request_ts"), handle, checkpoint)
 
+def captured_seeds(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (merchant, label, value): latest request time and number of requests."""
+    return day_summaries(spark, root, SEED_DAYS).groupBy("merchant_id", "label", "value").agg(
+        F.max("request_ts").alias("request_ts"), F.sum("requests").alias("requests"))
 
-RATE_TABLE = ("merchant_id STRING, event STRING, window_start TIMESTAMP_NTZ, requests BIGINT, bad BIGINT, "
-              "identities BIGINT")
+
+RATE_DAYS = ("day DATE, merchant_id STRING, event STRING, window_start TIMESTAMP_NTZ, value STRING, requests BIGINT, "
+             "bad BIGINT")
 
 
 def lookup_rate(logs: DataFrame, root: str, checkpoint: str) -> None:
-    """Requests, bad bodies and distinct identities per merchant, event and hour of request time."""
-    unique = _event_time(logs, "8 days").dropDuplicatesWithinWatermark(["request_id"])
-    rows = body_verdict(unique).withColumn("window_start", hour_floor(F.col("request_ts")))
-    keys = ["merchant_id", "event", "window_start"]
-    per_request = rows.select(*keys, F.lit(1).alias("requests"), F.col("reason").isNotNull().cast("int").alias("bad"),
-                              F.lit(0).alias("identities"))
-    idents = (rows.where(F.col("value").isNotNull()).dropDuplicatesWithinWatermark([*keys, "value"])
-                  .select(*keys, F.lit(0).alias("requests"), F.lit(0).alias("bad"), F.lit(1).alias("identities")))
+    """Keep hourly request counts below ``root`` up to date; ``lookup_rates`` reads them."""
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        hours = rows.withColumn("window_start", hour_floor(F.col("request_ts")))
+        return hours.groupBy("day", "merchant_id", "event", "window_start", "value").agg(
+            F.count(F.lit(1)).alias("requests"), F.count("reason").alias("bad"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        agg = batch.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("requests", "bad", "identities")])
-        additive_upsert(agg, root, batch_id, RATE_TABLE, keys, sums=["requests", "bad", "identities"])
+        fold_days(_narrow(batch.where(F.col("request_ts").isNotNull())), root, batch_id, summarise)
 
-    _run(per_request.unionByName(idents), handle, checkpoint)
+    _run(logs, handle, checkpoint)
 
 
-VELOCITY_TABLE = "label STRING, value STRING, window_start TIMESTAMP_NTZ, lookups BIGINT, merchants BIGINT"
+def lookup_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, bad bodies and distinct identities per merchant, event and hour of request time."""
+    return day_summaries(spark, root, RATE_DAYS).groupBy("merchant_id", "event", "window_start").agg(
+        F.sum("requests").alias("requests"), F.sum("bad").alias("bad"), F.count_distinct("value").alias("identities"))
+
+
+VELOCITY_DAYS = ("day DATE, label STRING, value STRING, merchant_id STRING, hour TIMESTAMP_NTZ, lookups BIGINT")
+
+
+def identity_velocity(logs: DataFrame, root: str, checkpoint: str) -> None:
+    """Keep hourly lookups of each identity below ``root`` up to date; ``identity_windows`` reads them."""
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("hour", hour_floor(F.col("request_ts"))).groupBy(
+            "day", "label", "value", "merchant_id", "hour").agg(F.count(F.lit(1)).alias("lookups"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        registered = batch.where(F.col("event").isin(list(EVENT_LABELS)) & F.col("request_ts").isNotNull())
+        fold_days(_narrow(registered).where(F.col("value").isNotNull()), root, batch_id, summarise)
+
+    _run(logs, handle, checkpoint)
 
 
-def identity_velocity(logs: DataFrame, root: str, checkpoint: str, window_hours: int = 24,
-                      slide_hours: int = 1) -> None:
+def identity_windows(spark: SparkSession, root: str, window_hours: int = 24, slide_hours: int = 1) -> DataFrame:
     """Lookups and distinct merchants per identity in sliding windows of request time.
 
     A request at time t falls in the windows ``[s, s + window)`` whose start s is
     a multiple of the slide (counted from midnight; the slide divides 24 hours)
-    with ``t - window < s <= t``; each is one row.
+    with ``t - window < s <= t``.  Hours are added up before they are dealt to
+    their windows.
     """
     if 24 % slide_hours or window_hours % slide_hours:
         raise ValueError("the slide must divide both 24 hours and the window")
-    unique = _event_time(logs, "8 days").dropDuplicatesWithinWatermark(["request_id"])
-    steps = F.sequence(F.lit(0), F.lit(window_hours // slide_hours - 1))
+    hours = day_summaries(spark, root, VELOCITY_DAYS).groupBy("label", "value", "merchant_id", "hour").agg(
+        F.sum("lookups").alias("lookups"))
     # Latest window start at or before the request, on the wall clock (slides divide the day).
-    hour = hour_floor(F.col("request_ts"))
-    first = hour - F.make_dt_interval(F.lit(0), F.hour("request_ts") % slide_hours)
-    seeds = (body_verdict(unique.where(F.col("event").isin(list(EVENT_LABELS))))
-             .where(F.col("value").isNotNull())
-             .withColumn("k", F.explode(steps))
-             .withColumn("window_start", first - F.make_dt_interval(F.lit(0), F.col("k") * slide_hours)))
-    keys = ["label", "value", "window_start"]
-    looks = seeds.select(*keys, F.lit(1).alias("lookups"), F.lit(0).alias("merchants"))
-    merch = (seeds.dropDuplicatesWithinWatermark([*keys, "merchant_id"])
-                  .select(*keys, F.lit(0).alias("lookups"), F.lit(1).alias("merchants")))
+    first = F.col("hour") - F.make_dt_interval(F.lit(0), F.hour("hour") % slide_hours)
+    steps = F.explode(F.sequence(F.lit(0), F.lit(window_hours // slide_hours - 1)))
+    windows = hours.select("*", steps.alias("k")).withColumn(
+        "window_start", first - F.make_dt_interval(F.lit(0), F.col("k") * slide_hours))
+    per_merchant = windows.groupBy("label", "value", "window_start", "merchant_id").agg(F.sum("lookups").alias("n"))
+    return per_merchant.groupBy("label", "value", "window_start").agg(
+        F.sum("n").alias("lookups"), F.count("merchant_id").alias("merchants"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        agg = batch.groupBy(*keys).agg(F.sum("lookups").alias("lookups"), F.sum("merchants").alias("merchants"))
-        additive_upsert(agg, root, batch_id, VELOCITY_TABLE, keys, sums=["lookups", "merchants"])
 
-    _run(looks.unionByName(merch), handle, checkpoint)
+SEEN_SEEDS = "merchant_id STRING, event STRING, label STRING, value STRING, request_ts TIMESTAMP_NTZ"
 
 
 def incremental_sync(logs: DataFrame, nodes: DataFrame, edges: DataFrame, stored_nodes: DataFrame,
                      stored_edges: DataFrame, merchant_id: str, root: str, checkpoint: str,
                      event_types=("pan-profile", "pan-advanced")) -> None:
-    """Merge every micro-batch of log rows into the merchant's graph, one snapshot per batch.
+    """Bring the merchant's graph up to date with every micro-batch of log rows, one snapshot per batch.
 
-    The first batch starts from the stored snapshot; each later batch starts from
-    the newest complete snapshot before it.  Snapshots are named by batch id, so
-    a replayed batch rewrites the same snapshot from the same predecessor.
+    Bodies are read once: each batch adds its seeds to those of earlier ones, and
+    the graph around all of them is merged into the stored snapshot.  Ring ids
+    and shown values depend on the seeds taken together, so merging batch after
+    batch would make the result depend on the order of the files; this way it
+    equals a single merge of all rows.  A replayed batch counts once.
     """
     from ringwise.plans import sync as Y
 
@@ -173,16 +165,12 @@ def incremental_sync(logs: DataFrame, nodes: DataFrame, edges: DataFrame, stored
     wanted = logs.where((F.col("merchant_id") == merchant_id) & F.col("event").isin(list(event_types)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prior = latest_before(spark, root, batch_id, SNAPSHOT_MARKER)
-        if prior:
-            old_nodes, old_edges = Y.read_snapshot(spark, prior)
-        else:
-            old_nodes, old_edges = stored_nodes, stored_edges
         checked = Y.checked_seed_rows(Y.sync_logs(batch, params))
         seeds = checked.where(F.col("value").isNotNull()).select("merchant_id", "event", "label", "value",
                                                                  "request_ts")
-        fresh = Y.build_graph(nodes, edges, seeds, params)
-        merged = Y.sync_merge(fresh, old_nodes, old_edges, now_utc())
+        append_rows(seeds, os.path.join(root, "seeds"), batch_id)
+        every = appended_rows(spark, os.path.join(root, "seeds"), SEEN_SEEDS)
+        merged = Y.sync_merge(Y.build_graph(nodes, edges, every, params), stored_nodes, stored_edges, now_utc())
         Y.write_snapshot(merged.nodes, merged.edges, new_attempt(root, batch_id))
 
     _run(wanted, handle, checkpoint)
@@ -194,10 +182,6 @@ def now_utc() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
 
 
-def latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    return read_version(spark, root, schema)
-
-
 def stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
     base = work_dir(spark, name)
     return os.path.join(base, "table"), os.path.join(base, "checkpoint")

@@ -1,7 +1,7 @@
 """Versioned result tables for ``foreachBatch`` sinks.
 
-Each micro-batch writes a complete new version of its table, built from the
-latest complete earlier version, into ``<root>/v=<batch id>/attempt=<uuid>``.
+Each micro-batch writes what it adds, or a new snapshot, into
+``<root>/v=<batch id>/attempt=<uuid>``.
 A version is complete once its marker file exists (``_SUCCESS`` of a Parquet
 write, or a snapshot's manifest).  A replayed batch (after a restart) writes a
 fresh attempt from the same predecessor, so it yields the same rows; nothing
@@ -17,16 +17,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _fs(spark: SparkSession, root: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+from ringwise.sources.files import file_system
 
 
 def complete_versions(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> dict[int, str]:
     """``{batch id: path of its first complete attempt}`` below ``root``."""
-    fs, jvm = _fs(spark, root)
+    fs, jvm = file_system(spark, root)
     hpath = jvm.org.apache.hadoop.fs.Path
     base = hpath(root)
     if not fs.exists(base):
@@ -55,26 +51,39 @@ def latest_before(spark: SparkSession, root: str, before: int | None = None, mar
     return versions[max(ids)] if ids else None
 
 
-def read_version(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
-    """The latest complete version (optionally below batch id ``before``), or an empty table."""
-    path = latest_before(spark, root, before)
-    if path is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+def append_rows(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Keep a batch's rows; a replayed batch counts once, since readers take one attempt per batch id."""
+    rows.write.mode("errorifexists").parquet(new_attempt(root, batch_id))
+
 
+def appended_rows(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    paths = list(complete_versions(spark, root).values())
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
-def write_version(df: DataFrame, root: str, batch_id: int) -> str:
-    path = new_attempt(root, batch_id)
-    df.write.mode("errorifexists").parquet(path)
-    return path
 
+def fold_days(batch: DataFrame, root: str, batch_id: int, summarise) -> None:
+    """Append a batch of narrow log rows (with ``request_id`` and the arrival date ``day``) and renew its days.
 
-def additive_upsert(batch: DataFrame, root: str, batch_id: int, schema: str, key, sums=(), maxes=()) -> None:
-    """Fold a batch of partial aggregates into the table: sums add, maxima take the greater."""
+    ``summarise`` turns the rows of some days, without redelivered requests, into one summary per day.  A request and
+    its copies arrive on one day, so summaries of different days never count a request twice, and only the days that
+    the batch touches are computed again, whatever the order in which files arrive.
+    """
     spark = batch.sparkSession
-    old = read_version(spark, root, schema, before=batch_id)
-    cols = [*key, *sums, *maxes]
-    both = old.select(*cols).unionByName(batch.select(*cols))
-    merged = both.groupBy(*key).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums],
-                                    *[F.max(c).alias(c) for c in maxes])
-    write_version(merged.select(*cols), root, batch_id)
+    append_rows(batch, os.path.join(root, "rows"), batch_id)
+    schema = batch.schema
+    own = complete_versions(spark, os.path.join(root, "rows"))[batch_id]
+    days = [r.day for r in spark.read.schema(schema).parquet(own).select("day").distinct().collect()]
+    if days:
+        rows = appended_rows(spark, os.path.join(root, "rows"), schema).where(F.col("day").isin(days))
+        append_rows(summarise(rows.dropDuplicates(["day", "request_id"])), os.path.join(root, "days"), batch_id)
+
+
+def day_summaries(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The newest summary of each day."""
+    rows = appended_rows(spark, os.path.join(root, "days"), schema)
+    if not complete_versions(spark, os.path.join(root, "days")):
+        return rows
+    version = F.regexp_extract(F.col("_metadata.file_path"), "/v=([0-9]+)/", 1)
+    rows = rows.select("*", version.alias("_v"))
+    newest = rows.groupBy("day").agg(F.max("_v").alias("_v"))
+    return rows.join(F.broadcast(newest), ["day", "_v"], "left_semi").drop("_v")

@@ -17,28 +17,30 @@ from ringwise.operators.logs import busiest_merchant
 from ringwise.plans import sync as Y
 from ringwise.sources.tables import read_table
 from ringwise.streaming import jobs as J
-from ringwise.streaming.tables import read_version
+from ringwise.streaming import tables as T
+from ringwise.streaming.tables import append_rows
 from tests import reference_model as RM
 from tests.helpers import assert_same_rows
 
 
-def _split_logs(source_dir, out_dir, parts=4):
-    """Copy the log into ``parts`` files ordered by arrival date."""
+def _split_logs(source_dir, out_dir, newest_first, parts=4):
+    """Copy the log into ``parts`` files by arrival date; files are read in the order in which they are written."""
     con = duckdb.connect()
     logs = con.execute(f"SELECT * FROM read_parquet('{source_dir}/api_logs.parquet') "
                        "ORDER BY year, month, day, request_id").df()
     os.makedirs(out_dir)
     chunk = (len(logs) + parts - 1) // parts
-    for i in range(parts):
-        logs.iloc[i * chunk:(i + 1) * chunk].to_parquet(os.path.join(out_dir, f"part-{i}.parquet"),
-                                                         coerce_timestamps="us")
+    for n, i in enumerate(reversed(range(parts)) if newest_first else range(parts)):
+        path = os.path.join(out_dir, f"part-{n}.parquet")
+        logs.iloc[i * chunk:(i + 1) * chunk].to_parquet(path, coerce_timestamps="us")
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
     return logs.astype(object).where(pd.notna(logs), None)
 
 
-@pytest.fixture(scope="module")
-def split(data_root, tmp_path_factory):
+@pytest.fixture(scope="module", params=[False, True], ids=["oldest first", "newest first"])
+def split(request, data_root, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("stream") / "api_logs")
-    logs = _split_logs(os.path.join(data_root, "odd"), folder)
+    logs = _split_logs(os.path.join(data_root, "odd"), folder, request.param)
     return folder, logs
 
 
@@ -67,7 +69,27 @@ def test_seed_capture(spark, split, scratch_dir):
                 a[1].add(r.request_id)
     expected = pd.DataFrame([(*k, ts, len(ids)) for k, (ts, ids) in acc.items()],
                             columns=["merchant_id", "label", "value", "request_ts", "requests"])
-    assert_same_rows(read_version(spark, table, J.SEED_TABLE).toPandas(), expected)
+    assert_same_rows(J.captured_seeds(spark, table).toPandas(), expected)
+
+
+def test_a_stop_in_the_middle_of_a_batch_loses_nothing(spark, split, scratch_dir, monkeypatch):
+    folder, _ = split
+    whole = J.captured_seeds(spark, _stream(spark, folder, J.seed_capture, os.path.join(scratch_dir, "whole"))).toPandas()
+    table, ckpt = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ckpt")
+    calls = []
+
+    def failing(rows, root, batch_id):
+        calls.append(root)
+        if len(calls) == 4:  # the rows of the second batch are stored, its days are not
+            raise RuntimeError("stopped")
+        append_rows(rows, root, batch_id)
+
+    monkeypatch.setattr(T, "append_rows", failing)
+    with pytest.raises(Exception, match="stopped"):
+        J.seed_capture(J.read_log_stream(spark, folder, 1), table, ckpt)
+    monkeypatch.undo()
+    J.seed_capture(J.read_log_stream(spark, folder, 1), table, ckpt)
+    assert_same_rows(J.captured_seeds(spark, table).toPandas(), whole)
 
 
 def test_lookup_rate(spark, split, scratch_dir):
@@ -87,7 +109,7 @@ def test_lookup_rate(spark, split, scratch_dir):
                 a[2].add(value)
     expected = pd.DataFrame([(*k, a[0], a[1], len(a[2])) for k, a in acc.items()],
                             columns=["merchant_id", "event", "window_start", "requests", "bad", "identities"])
-    assert_same_rows(read_version(spark, table, J.RATE_TABLE).toPandas(), expected)
+    assert_same_rows(J.lookup_rates(spark, table).toPandas(), expected)
 
 
 def _in_zone(spark, zone, run):
@@ -117,7 +139,7 @@ def test_identity_velocity(spark, split, scratch_dir):
             a[1].add(r.merchant_id)
     expected = pd.DataFrame([(*k, a[0], len(a[1])) for k, a in acc.items() if a[0] >= 3],
                             columns=["label", "value", "window_start", "lookups", "merchants"])
-    actual = read_version(spark, table, J.VELOCITY_TABLE).where(F.col("lookups") >= 3).toPandas()
+    actual = J.identity_windows(spark, table).where(F.col("lookups") >= 3).toPandas()
     assert_same_rows(actual, expected)
 
 
