@@ -63,11 +63,13 @@ def seed_value_set(seeds: DataFrame) -> DataFrame:
 def identity_reuse(logs: DataFrame, min_merchants: int = 3) -> DataFrame:
     """Identities looked up by at least ``min_merchants`` merchants over the whole log.
 
-    Redelivered requests are removed first.  The distinct-merchant count is exact;
+    Bodies are parsed before redelivered requests are removed, so only narrow rows
+    are shuffled.  The distinct-merchant count is exact;
     the aggregation shuffles on (label, value), and the per-merchant partial
     aggregate keeps hot identities from being sent row by row.
     """
-    seeds = registered_seeds(logs.dropDuplicates(["request_id"]))
+    checked = body_verdict(logs.where(F.col("event").isin(list(EVENT_LABELS)))).where(F.col("value").isNotNull())
+    seeds = checked.select("request_id", "merchant_id", "label", "value", "request_ts").dropDuplicates(["request_id"])
     per_merchant = (seeds.groupBy("label", "value", "merchant_id")
                          .agg(F.count(F.lit(1)).alias("n"), F.min("request_ts").alias("lo"),
                               F.max("request_ts").alias("hi")))
