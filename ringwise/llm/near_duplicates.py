@@ -6,9 +6,12 @@ minhashes.
 
 Documents with equal shingle sets form one class and are compared once.  Within a table, classes of one key are
 not compared with each other but with up to eight centres: those that share most keys with others, which in a group of
-edited copies are the ones nearest to the original.  The pairs grow with the members of a key, not with their square,
-and keys of a few classes still have all of them compared.
+edited copies are the ones nearest to the original.  The pairs grow with the members of a key, not with their square.
 Links are confirmed on the full sets, and linked classes are joined into components.
+
+Keys of more than two classes may hold further links, for example between two of the many texts made from one form.  They
+are found by a prefix-filtered join: two sets that are similar enough share one of their rarest shingles.  Only classes of
+different components are paired, as others are linked already.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 GROUP_SIZE = 3
 #: Up to so many ids of candidates (some tens of megabytes) are sent to the texts; beyond it the texts are shuffled.
 MOST_SENT = 1_000_000
+#: Shingles are counted in so many buckets to tell rare from common ones.
+BUCKET_BITS = 18
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -117,8 +122,10 @@ def sharing_classes(classes: DataFrame, groups: int) -> DataFrame:
     return materialize(classes.join(sides.select("id"), "id", "left_semi"), "sharing-classes")
 
 
-def candidate_pairs(classes: DataFrame, groups: int, centres: int = 8) -> DataFrame:
-    """Pairs (a, b) of class ids that share a table key, each class with the centres of its keys.
+def candidate_pairs(classes: DataFrame, groups: int, centres: int = 8) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of class ids that share a table key, each class with the centres of its keys, and the crowded classes.
+
+    Crowded classes share a key with two others or more, so that some of their pairs may be missing.
 
     The classes of a key are dealt into ``centres`` lots, anew for each key; the most connected class of each lot is a
     centre.  Classes that share many keys thus meet many different centres.
@@ -131,14 +138,15 @@ def candidate_pairs(classes: DataFrame, groups: int, centres: int = 8) -> DataFr
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(keys.join(shared, "key"), "table-members")
     # The weight of a class, with a hash of its id in the lowest digits to settle ties.
-    weights = members.groupBy("id").agg(F.sum("n").alias("n"))
-    weights = materialize(weights.select("id", (F.col("n") * 1_000_000 + F.pmod(F.xxhash64("id"), F.lit(1_000_000))).alias("weight")), "weights")
+    weights = members.groupBy("id").agg(F.sum("n").alias("n"), (F.max("n") > 2).alias("crowded"))
+    weights = materialize(weights.select("id", "crowded", (F.col("n") * 1_000_000 + F.pmod(F.xxhash64("id"), F.lit(1_000_000))).alias("weight")), "weights")
     lot = F.pmod(F.xxhash64("id", "key"), F.lit(centres))
     best = members.join(weights, "id").groupBy("key").agg(
         *[F.max_by("id", F.when(lot == i, F.col("weight"))).alias(f"c{i}") for i in range(centres)])
     best = materialize(best.select("key", F.explode(F.array(*[f"c{i}" for i in range(centres)])).alias("centre")).where("centre IS NOT NULL"), "centres")
     pairs = members.join(best, "key").where("id <> centre")
-    return pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+    pairs = pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+    return pairs, weights.where("crowded").select("id")
 
 
 def shingle_sets(docs: DataFrame, words: int, text_col: str) -> DataFrame:
@@ -155,6 +163,86 @@ def shingle_sets(docs: DataFrame, words: int, text_col: str) -> DataFrame:
     return docs.select("id", text_col).mapInArrow(hashed, "id long, shingles array<long>")
 
 
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets have a Jaccard similarity of ``percent`` or more."""
+    common = F.size(F.array_intersect("x", "y"))
+    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+            .where((100 + percent) * common >= percent * (F.size("x") + F.size("y"))).drop("x", "y"))
+
+
+def bucket_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all sets fall in each bucket."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
+        for batch in batches:
+            total += np.bincount(buckets_of(batch.column(0).flatten().to_numpy()), minlength=len(total))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["bucket", "n"])
+
+    counts = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
+    found = sets.select("shingles").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def buckets_of(shingles: np.ndarray) -> np.ndarray:
+    return (shingles.view(np.uint64) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(shingle, id, component, size, place) for the rarest shingles of each set, numbered from the rarest on.
+
+    A set of at least ``percent`` similarity to this one holds one of them.
+    """
+    counts = bucket_counts(sets)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                chosen, sizes = [], []
+                for row in part.column(2):
+                    values = row.values.to_numpy()
+                    sizes.append(len(values))
+                    chosen.append(values[np.lexsort((values, counts[buckets_of(values)]))][:len(values) * (100 - percent) // 100 + 1])
+                times = [len(c) for c in chosen]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(chosen)), *(pa.array(np.repeat(part.column(i).to_numpy(), times)) for i in (0, 1)),
+                     pa.array(np.repeat(np.array(sizes, dtype=np.int64), times)), pa.array(np.concatenate([np.arange(n) for n in times]))],
+                    names=["shingle", "id", "component", "size", "place"])
+
+    return sets.select("id", "component", "shingles").mapInArrow(first, "shingle long, id long, component long, size long, place long")
+
+
+def pairs_between(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in different components, with all that have a similarity of ``percent`` or more.
+
+    ``sets`` has id, component and shingles.  The first shingle that two sets have in common, from the rarest on, bounds
+    the number of common ones by what follows it in either set; pairs that cannot reach the similarity are left out.
+    """
+    rare = materialize(rarest_shingles(sets, percent), "rare-shingles")
+    # Most holders of a common shingle are often in one component: they are paired with the others only.
+    parts = rare.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    parts = parts.groupBy("shingle").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts"), F.sum("n").alias("n"))
+    # Holders of very common shingles are dealt into lots, so that no task has all their pairs.
+    parts = materialize(parts.where("parts > 1").select("shingle", "main", F.ceil(F.sqrt(F.col("n") / 1_000)).cast("int").alias("lots")), "shared-shingles")
+    shared = materialize(rare.join(parts, "shingle").withColumn("outside", F.col("component") != F.col("main")).drop("main"), "shared-places")
+    # Of two sets, the shorter one has the common shingle among even fewer of its rarest ones.
+    short = shared.where((100 + percent) * (F.col("size") - F.col("place")) >= 2 * percent * F.col("size")).select(
+        "shingle", F.pmod(F.xxhash64("id"), "lots").cast("int").alias("lot"), F.col("id").alias("a"), F.col("component").alias("p"),
+        F.col("size").alias("m"), F.col("place").alias("i"),
+        F.explode(F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))).alias("outside"))
+    long = shared.select("shingle", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)).alias("lot"), F.col("id").alias("b"),
+                         F.col("component").alias("q"), F.col("size").alias("n"), F.col("place").alias("j"), "outside")
+    needed = percent * (F.col("m") + F.col("n"))
+    pairs = short.join(long, ["shingle", "lot", "outside"]).where(
+        (F.col("p") != F.col("q")) & ((F.col("m") < F.col("n")) | ((F.col("m") == F.col("n")) & (F.col("a") < F.col("b"))))
+        & ((100 + percent) * (F.col("m") - F.col("i")) >= needed) & ((100 + percent) * (F.col("n") - F.col("j")) >= needed))
+    return pairs.select("a", "b").distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -169,20 +257,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     classes = rows.where("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.any_value("groups").alias("groups"))
     classes = materialize(classes.withColumn("id", F.monotonically_increasing_id()), "shingle-classes")
-    pairs = materialize(candidate_pairs(classes, groups), "candidates")
+    pairs, crowded = candidate_pairs(classes, groups)
+    pairs = materialize(pairs, "candidates")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(classes, "id").select("id", "first_id", "set_key")
     holders = materialize(wanted.select("id", F.col("first_id").alias("doc_id")), "candidate-documents")
     if holders.count() <= MOST_SENT:
         holders = F.broadcast(holders)
     sets = materialize(shingle_sets(docs.join(holders, "doc_id"), words, "text"), "shingle-sets")
-    common = F.size(F.array_intersect("x", "y"))
-    links = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-             .where((100 + percent) * common >= percent * (F.size("x") + F.size("y"))).select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    links = materialize(links, "links")
-
+    links = materialize(similar_pairs(pairs, sets, percent).select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
     labels = materialize(connected_components(classes.select("id"), links), "labels")
+
+    open_sets = sets.join(crowded, "id", "left_semi").join(labels, "id")
+    further = materialize(pairs_between(open_sets, percent), "further-candidates")
+    ends = materialize(further.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "further-ends")
+    if n_ends := ends.count():
+        sets = sets.join(F.broadcast(ends) if n_ends <= MOST_SENT else ends, "id", "left_semi")
+        further = similar_pairs(further, sets, percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        labels = materialize(connected_components(classes.select("id"), links.unionByName(further)), "labels")
     labelled = materialize(classes.select("id", "set_key", "first_id").join(labels, "id"), "labelled-classes")
     smallest = materialize(labelled.groupBy("component").agg(F.min("first_id").alias("component_id")), "smallest-ids")
     merged = materialize(labelled.join(smallest, "component").select("set_key", "component_id"), "components-of-classes")
