@@ -81,9 +81,11 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, text_col: str = "text")
     covering = windows.where((F.col("place") % SHINGLE_WORDS == 0) | (F.col("place") == F.col("length") - SHINGLE_WORDS))
     covering = covering.groupBy("item_id", "window").agg(F.collect_list(F.struct("place", "shingle")).alias("cover"))
     parts = candidates.join(covering, ["item_id", "window"]).select(
-        "key", "item_id", "start", "length", F.size("cover").alias("needed"), F.inline("cover"))
+        "key", "item_id", "window", "start", "length", F.size("cover").alias("needed"), F.inline("cover"))
     parts = parts.withColumn("place", F.col("start") + F.col("place"))
-    occurrences = parts.join(hits, ["key", "place", "shingle"]).groupBy("key", "item_id", "start", "length", "needed").count().where("count = needed")
+    # Several windows of an item may be candidates at one start, and each has to be covered by itself.
+    occurrences = parts.join(hits, ["key", "place", "shingle"]).groupBy(
+        "key", "item_id", "window", "start", "length", "needed").count().where("count = needed")
 
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
     texts = occurrences.groupBy("key").agg(F.array_sort(F.collect_set(span)).alias("spans"), F.array_sort(F.collect_set("item_id")).alias("items"))

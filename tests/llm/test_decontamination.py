@@ -59,6 +59,16 @@ def test_results_equal_a_full_search(spark, tables):
     assert sorted(str(r.original) for r in kept.collect()) == sorted(str(r.original) for r in rows if not r.contaminated)
 
 
+def test_windows_with_runs_of_one_word(spark):
+    items = [(1, "0 " * 13 + "7"), (2, "5 " + "0 " * 20 + "5 5 0 0")]
+    texts = ["0 " * 12 + "7", "0 " * 13, "1 " + "0 " * 30 + "7 7", "0 " * 11 + "7", "5 " + "0 " * 12, "0 " * 11 + "5 5 0 0"]
+    rows = mark_contaminated(spark.createDataFrame([(t, t) for t in texts], "text string, original string"),
+                             spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert (r.n_words, r.n_hit, r["items"]) == plain(r.original, items)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
