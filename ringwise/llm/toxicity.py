@@ -35,33 +35,53 @@ DECAY = 0.6
 #: Codes of characters: the two ends of a word, a to z, and eleven shared by all other letters.
 CODES = 40
 TABLE = CODES**4
+#: Longer words are scored in overlapping parts of these lengths, so that an insult fills a good share of one of them.
 LONGEST = 30
+PARTS = (LONGEST, 12)
 #: A text is judged by so many of its words.
 WORST = 3
 #: Digits often put in place of letters.
 LOOKALIKES = str.maketrans("013457", "oieast")
+RUNS = re.compile(r"[^\W_]+")
+LETTER_RUNS = re.compile(r"[^\W\d_]+")
 SPACED_LETTERS = re.compile(r"(?<!\S)(?:[^\W\d_] ){2,}[^\W\d_](?!\S)")
 
 
 def words_of(text: str) -> list[str]:
-    """Lower-case words as written, and runs of single letters joined."""
+    """Lower-case words as written, their runs of letters and digits, and runs of single letters joined.
+
+    Words of more than ``LONGEST`` letters are replaced by overlapping parts.
+    """
     found = []
     for block in blocks(text.lower(), 500_000):
-        found += block.split()
-        found += [run.replace(" ", "") for run in SPACED_LETTERS.findall(block)]
+        words = block.split()
+        marked = " ".join(w for w in words if not w.isalpha())
+        words += RUNS.findall(marked) + LETTER_RUNS.findall(marked)
+        words += [run.replace(" ", "") for run in SPACED_LETTERS.findall(block)]
+        for word in words:
+            if len(word) > LONGEST:
+                found += parts_of(letters(word))
+            else:
+                found.append(word)
     return found
 
 
+def parts_of(word: str) -> list[str]:
+    """The word, or overlapping parts of it if it is long; each part starts in the middle of the one before."""
+    if len(word) <= LONGEST:
+        return [word]
+    return [word[at:at + size] for size in PARTS for at in range(0, len(word) - size // 2, size // 2)]
+
+
 def letters(word: str) -> str:
     """The word without digits and marks; digits between letters stand for the letters they resemble."""
-    word = word[:4 * LONGEST]
     if not word.isalpha():
         kept = [c for c in word if c.isalnum()]
         alphabetic = sum(c.isalpha() for c in kept)
         word = "".join(kept)
         word = word.translate(LOOKALIKES) if alphabetic > len(kept) // 2 else ""
         word = "".join(c for c in word if c.isalpha())
-    return word[:LONGEST]
+    return word
 
 
 def subsequences(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:

@@ -73,6 +73,13 @@ def test_held_out_sentences_and_spoiled_insults(spark, machine):
     assert all((r.score >= 0.3) == bool(r.toxic) for r in found[300:])
 
 
+def test_insults_in_long_runs_and_between_marks(spark, machine):
+    clean = "tarimolensorkipandufewick" * 3
+    texts = [f"{clean}snorkwit{clean}grumblefink{clean}", f"{clean}/snorkwit,grumblefink_{clean}", "tari,molen/sorki.pandu_fewick,tari,snorkwit,blatherpot"]
+    found = score_toxicity(spark.createDataFrame([(t, i) for i, t in enumerate([*texts, clean * 2])], "text string, i int"), machine)
+    assert [r.score >= 0.3 for r in found.orderBy("i").collect()] == [True, True, True, False]
+
+
 def test_without_both_labels_nothing_is_toxic(spark):
     machine = fit_toxicity([("some text", 0)])
     assert score_toxicity(spark.createDataFrame([("snorkwit",)], "text string"), machine).first().score < 0.01
