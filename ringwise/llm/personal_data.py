@@ -115,14 +115,21 @@ def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[Mention]:
 
 
 def skip_links(found: list[Mention]) -> list[tuple[int, int]]:
-    """Each mention with the last earlier one of the same key, so that links grow with mentions, not with pairs."""
-    last: dict[str, int] = {}
-    links = set()
+    """Each mention with the first known one of its keys, or with the first of each key if none is known.
+
+    Links grow with mentions, not with pairs, and a known label reaches every repetition in one step.
+    """
+    first: dict[str, int] = {}
+    known: dict[str, int] = {}
     for i, mention in enumerate(found):
         for key in mention.keys:
-            if key in last:
-                links.add((last[key], i))
-            last[key] = i
+            first.setdefault(key, i)
+            if mention.label:
+                known.setdefault(key, i)
+    links = set()
+    for i, mention in enumerate(found):
+        others = {known[k] for k in mention.keys if k in known} or {first[k] for k in mention.keys}
+        links.update((min(i, j), max(i, j)) for j in others if i != j)
     return sorted(links)
 
 
@@ -141,7 +148,8 @@ class SkipChainField:
         for found in texts:
             for mention in found:
                 score = self.traits[mention.traits].sum(axis=0)
-                unary.append(np.where(np.arange(labels) == mention.label, 0.0, -50.0) if mention.label else score - score.max())
+                # No number of repetitions can outvote a known label.
+                unary.append(np.where(np.arange(labels) == mention.label, 0.0, -1e9) if mention.label else score - score.max())
             near = [(i, i + 1) for i in range(len(found) - 1)]
             links = skip_links(found)
             ends += [(at + a, at + b) for a, b in near + links]
@@ -149,9 +157,8 @@ class SkipChainField:
             at += len(found)
         if not unary:
             return [np.zeros((0, labels)) for _ in texts]
-        local = np.exp(np.array(unary))
-        local /= local.sum(axis=1, keepdims=True)
-        total = np.log(local)
+        local = np.array(unary)
+        total = local.copy()
         if ends:
             ends = np.array(ends)
             source, target = np.concatenate([ends[:, 0], ends[:, 1]]), np.concatenate([ends[:, 1], ends[:, 0]])
@@ -159,7 +166,7 @@ class SkipChainField:
             back = np.roll(np.arange(len(source)), len(ends))
             messages = np.full((len(source), labels), 1 / labels)
             for _ in range(rounds):
-                total = np.log(local)
+                total = local.copy()
                 np.add.at(total, target, np.log(messages))
                 inward = total[source] - np.log(messages[back])
                 inward = np.exp(inward - inward.max(axis=1, keepdims=True))
@@ -168,7 +175,7 @@ class SkipChainField:
                 if np.abs(sent - messages).max() < 1e-6:
                     break
                 messages = (messages + sent) / 2 if len(ends) >= len(local) else sent
-            total = np.log(local)
+            total = local.copy()
             np.add.at(total, target, np.log(messages))
         belief = np.exp(total - total.max(axis=1, keepdims=True))
         belief /= belief.sum(axis=1, keepdims=True)

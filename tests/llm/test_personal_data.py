@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ringwise.llm.personal_data import (KINDS, TRAITS, Mention, SkipChainField, find_personal_data, fit_field,
-                                        passes_luhn, pattern_spans, skip_links)
+                                        mentions, passes_luhn, pattern_spans, skip_links)
 
 # All addresses and numbers in this file are made up for the tests.
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+",
@@ -71,6 +71,16 @@ def test_a_known_number_is_found_in_its_other_forms(spark, field):
     assert found["10.0.0.1"] == [("ip", "10.0.0.1", True)] and found[rows[4][1]] == found[rows[5][1]] == []
 
 
+def test_a_known_number_is_found_however_often_it_is_repeated(field):
+    # Traits of the loose form lean to no personal data.
+    leaning = SkipChainField(np.zeros_like(field.traits), np.zeros_like(field.neighbours), field.alike)
+    leaning.traits[0, 0] = 1.0
+    for times in (1, 5, 10, 60):
+        text = "Call +1 (176) 555-0570 now." + " Again: 176 555 0570, or so." * times
+        belief = leaning.beliefs([mentions(text, pattern_spans(text))])[0]
+        assert len(belief) == times + 1 and (belief[:, 1 + KINDS.index("phone")] > 0.8).all()
+
+
 def test_untrained_field_and_empty_table(spark):
     df = spark.createDataFrame([(1, "5550123456 and x@example.com")], "doc_id long, text string")
     assert [s.fixed for s in find_personal_data(df, fit_field([])).first().spans] == [True]
