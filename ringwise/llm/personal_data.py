@@ -250,11 +250,12 @@ SPANS = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end",
 
 
 def learn_field(docs: DataFrame, sample_docs: int = 20_000, text_col: str = "text", max_chars: int = 50_000) -> SkipChainField:
-    """Fits the field to those of about ``sample_docs`` texts, chosen by a hash, that may hold a mention."""
+    """Fits the field to at most ``sample_docs`` different texts, chosen by a hash, that may hold a mention."""
     text = F.col(text_col)
     share = int(min(1.0, sample_docs / max(1, docs.count())) * 1_000_000)
     sample = docs.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < share).where(F.length(text) <= max_chars)
-    return fit_field(sorted(r[0] for r in sample.where(text.rlike("@|[0-9][0-9 .()/-]{5,}[0-9]")).select(text).collect()))
+    sample = sample.where(text.rlike("@|[0-9][0-9 .()/-]{5,}[0-9]")).select(text.alias("text")).distinct()
+    return fit_field(sorted(r[0] for r in sample.orderBy(F.xxhash64("text"), "text").limit(sample_docs).collect()))
 
 
 def listed(spans: Column) -> Column:

@@ -5,6 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from ringwise.llm import personal_data
 from ringwise.llm.personal_data import (KINDS, TRAITS, Mention, SkipChainField, find_personal_data, fit_field,
                                         mentions, passes_luhn, pattern_spans, skip_links)
 
@@ -81,6 +82,14 @@ def test_a_known_number_is_found_however_often_it_is_repeated(field):
         assert len(belief) == times + 1 and (belief[:, 1 + KINDS.index("phone")] > 0.8).all()
 
 
+def test_copies_of_a_text_are_learned_once(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "fit_field", list)
+    df = spark.createDataFrame([(f"call 555 0100 {i % 40:03}",) for i in range(2_000)], "text string")
+    learned = personal_data.learn_field(df, sample_docs=1_000)
+    assert learned and len(learned) == len(set(learned))
+    assert len(personal_data.learn_field(df.distinct(), sample_docs=40)) == 40
+
+
 def test_untrained_field_and_empty_table(spark):
     df = spark.createDataFrame([(1, "5550123456 and x@example.com")], "doc_id long, text string")
     assert [s.fixed for s in find_personal_data(df, fit_field([])).first().spans] == [True]
