@@ -28,7 +28,8 @@ from ringwise.llm.words import WordScores
 
 #: Runs of letters; longer runs are scored in parts of 30, which keeps probabilities in the range of floats.
 WORD = re.compile(r"[^\W\d_]{1,30}")
-LONGEST_PIECE = 8
+#: No word has a longer piece: the mark of its start and 30 letters.
+LONGEST_PIECE = 31
 WORD_START = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNKNOWN = "und"
@@ -50,7 +51,8 @@ class PieceModel:
 
     def __init__(self, pieces: list[str], languages: list[str]):
         self.languages = languages
-        self.powers = np.cumprod(np.array([1] + [int(BASE)] * LONGEST_PIECE, dtype=np.uint64))
+        self.longest_piece = max(map(len, pieces), default=1)
+        self.powers = np.cumprod(np.array([1] + [int(BASE)] * self.longest_piece, dtype=np.uint64))
         keys = np.array([self._hash(p) for p in pieces], dtype=np.uint64)
         self.keys = np.unique(keys)
         self.present = np.zeros(1 << 20, dtype=bool)
@@ -77,7 +79,7 @@ class PieceModel:
         for end in range(1, longest + 1):
             alive = np.flatnonzero(codes[:, end - 1])
             starts, pieces, owners = [], [], []
-            for size in range(1, min(end, LONGEST_PIECE) + 1):
+            for size in range(1, min(end, self.longest_piece) + 1):
                 keys = prefix[alive, end] - prefix[alive, end - size] * self.powers[size]
                 hit = np.flatnonzero(self.present[keys >> np.uint64(44)])
                 place = np.minimum(np.searchsorted(self.keys, keys[hit]), len(self.keys) - 1)

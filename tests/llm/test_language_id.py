@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from ringwise.llm.language_id import (LONGEST_PIECE, WORD_START, PieceModel, fit_piece_model, identify_language,
-                                      words_of)
+                                      vocabulary_pieces, words_of)
 
 # Short sentences written for this test.
 SENTENCES = {
@@ -52,6 +52,16 @@ def test_word_scores_sum_over_all_segmentations():
     assert np.allclose(model.word_scores(words), expected)
 
 
+def test_long_pieces_of_the_vocabulary_are_used(vocabulary):
+    pieces = vocabulary_pieces(vocabulary)
+    long = max(pieces, key=len)
+    assert len(long) > 9
+    model = PieceModel(pieces, ["x"])
+    before = model.word_scores([long.removeprefix(WORD_START)])
+    model.probabilities[np.searchsorted(model.keys, np.uint64(model._hash(long)))] = 0.5
+    assert model.word_scores([long.removeprefix(WORD_START)]) > before + 1
+
+
 def test_learning_raises_the_likelihood_of_the_counts():
     model = PieceModel(["a", "b", "ab", WORD_START, WORD_START + "a"], ["x"])
     counts = {"x": {"ab": 5, "aab": 2, "b": 1}}
