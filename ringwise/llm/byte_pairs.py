@@ -17,12 +17,12 @@ import base64
 import hashlib
 import os
 import zlib
-from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringwise.llm.bindings import let
 from ringwise.session import materialize
 
 #: Letters and digits that Unicode added after version 13, which older Java versions do not know as such.
@@ -91,11 +91,6 @@ def find(table: Column, key: Column) -> Column:
     return F.substring_index(after, OPEN, 1)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def merge_short(word: Column, ranks: Column) -> Column:
     """The ids of a word, as text, by merging the first of the neighbours of lowest rank until none has a rank.
 
@@ -117,7 +112,7 @@ def merge_short(word: Column, ranks: Column) -> Column:
                                  F.slice(pieces, place + 2, F.size(pieces))))
 
     def step(pieces: Column, _: Column) -> Column:
-        return _let(F.array_min(pieces), lambda least: F.when(least < UNRANKED, _let(
+        return let(F.array_min(pieces), lambda least: F.when(least < UNRANKED, let(
             F.array_position(pieces, least).cast("int"), lambda place: merged(pieces, place))).otherwise(pieces))
 
     size = F.length(word)
@@ -141,12 +136,12 @@ def merge_long(word: Column, ranks: Column) -> Column:
                 F.get(pieces, i + 1).alias("right")))
             return F.array_min(F.filter(pairs, lambda pair: pair["rank"] != ""))
 
-        return _let(_let(_pieces(marked), lowest), lambda best: F.when(best.isNotNull(), F.replace(
+        return let(let(_pieces(marked), lowest), lambda best: F.when(best.isNotNull(), F.replace(
             marked, F.concat(F.lit(OPEN), best["left"], F.lit(CLOSE + OPEN), best["right"], F.lit(CLOSE)),
             F.concat(F.lit(OPEN), best["left"], best["right"], F.lit(CLOSE)))))
 
     def step(state: Column, _: Column) -> Column:
-        further = _let(merged(state["marked"]), lambda text: F.struct(
+        further = let(merged(state["marked"]), lambda text: F.struct(
             F.coalesce(text, state["marked"]).alias("marked"), text.isNotNull().alias("open")))
         return F.when(state["open"], further).otherwise(state)
 
@@ -164,7 +159,7 @@ def word_ids(word: Column, ranks: Column) -> Column:
 
     ``word`` and ``ranks`` have one character for each byte.
     """
-    return _let(ranks, lambda table: _let(find(table, word), lambda own: F.when(own != "", own).when(
+    return let(ranks, lambda table: let(find(table, word), lambda own: F.when(own != "", own).when(
         F.length(word) <= SHORT, merge_short(word, table)).otherwise(merge_long(word, table))))
 
 
@@ -186,7 +181,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_c
     """
     ranks = literal_map(read_ranks(ranks_path))
     known = literal_map(frequent_words(docs, ranks, most_sent, text_col))
-    ids = F.array_join(F.transform(split_words(F.col(text_col)), lambda word: _let(_bytes(word), lambda data: _let(
+    ids = F.array_join(F.transform(split_words(F.col(text_col)), lambda word: let(_bytes(word), lambda data: let(
         find(known, data), lambda ready: F.when(ready != "", ready).otherwise(word_ids(data, ranks))))), " ")
     return docs.withColumn(ids_col, F.when(F.col(text_col) != "", F.split(ids, " ").cast("array<int>")).otherwise(
         F.array().cast("array<int>")))

@@ -14,6 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringwise.llm.bindings import let
 from ringwise.session import materialize
 
 #: More parts mean more signatures for each word, and fewer words that share one by chance.
@@ -34,13 +35,15 @@ def word_counts(docs: DataFrame, least_length: int, least_count: int, text_col:
 
 def signatures(word: Column) -> Column:
     """One number for every two parts left out; near words share one of them."""
-    letters = F.array_sort(F.split(word, ""))
-    elements = F.transform(letters, lambda letter, i: F.concat(letter, (i + 1 - F.array_position(letters, letter)).cast("string")))
-    parts = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.array_join(
-        F.filter(elements, lambda e: F.pmod(F.xxhash64(e), F.lit(PARTS)) == part), ""))
     pairs = F.array(*[F.array(F.lit(a), F.lit(b)) for a, b in combinations(range(PARTS), 2)])
-    return F.transform(pairs, lambda left_out: F.xxhash64(left_out, F.transform(
-        parts, lambda part, i: F.when(F.array_contains(left_out, i), "").otherwise(part))))
+    elements = let(F.array_sort(F.split(word, "")), lambda letters: F.transform(letters, lambda letter, i: F.concat(
+        letter, (i + 1 - F.array_position(letters, letter)).cast("string"))))
+    parts = let(elements, lambda elements: let(
+        F.transform(elements, lambda e: F.pmod(F.xxhash64(e), F.lit(PARTS))),
+        lambda places: F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.xxhash64(
+            F.filter(elements, lambda _, i: F.get(places, i) == part)))))
+    return let(parts, lambda parts: F.transform(pairs, lambda left_out: F.xxhash64(left_out, F.transform(
+        parts, lambda part, i: F.when(~F.array_contains(left_out, i), part)))))
 
 
 def near_words(words: DataFrame) -> DataFrame:
