@@ -105,24 +105,7 @@ def unify_by_paths(nodes: DataFrame, edges: DataFrame, by=()) -> DataFrame:
 
 
 def component_unify(nodes: DataFrame, edges: DataFrame, by=("merchant_id",)) -> DataFrame:
-    """Link ring ids joined by an edge (transitively); each node takes the smallest linked id.
-
-    Works on ring ids rather than nodes: the graph has one vertex per ring, so
-    it stays small even when rings are large.  Returns
-    ``(*by, label, hashed_value, old_component_id, component_id)``.
-    """
+    """What ``unify_by_paths`` changes: ``(*by, label, hashed_value, old_component_id, component_id)``."""
     by = list(by)
-    ring = nodes.select(*by, "label", "hashed_value", "component_id")
-    src = ring.select(*by, F.col("label").alias("src_label"), F.col("hashed_value").alias("src_hash"),
-                      F.col("component_id").alias("a"))
-    dst = ring.select(*by, F.col("label").alias("dst_label"), F.col("hashed_value").alias("dst_hash"),
-                      F.col("component_id").alias("b"))
-    pairs = (edges.join(src, [*by, "src_label", "src_hash"]).join(dst, [*by, "dst_label", "dst_hash"])
-                  .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-                  .select(*by, F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
-    rings = ring.where(F.col("component_id").isNotNull()).select(*by, F.col("component_id").alias("id")).distinct()
-    comp = components_by_key(rings, pairs, by).withColumnRenamed("id", "old_component_id")
-    return (ring.withColumnRenamed("component_id", "old_component_id")
-                .join(comp, [*by, "old_component_id"], "left")
-                .select(*by, "label", "hashed_value", "old_component_id",
-                        F.col("component").alias("component_id")))
+    rings = nodes.select(*by, "label", "hashed_value", "component_id", F.col("component_id").alias("old_component_id"))
+    return unify_by_paths(rings, edges, by).select(*by, "label", "hashed_value", "old_component_id", "component_id")

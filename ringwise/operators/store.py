@@ -81,7 +81,7 @@ VALIDATION_CHECKS = ("repeated_keys", "bad_hash", "dangling_edges", "null_ring",
 
 
 def _bad_hash(c: F.Column) -> F.Column:
-    return F.coalesce(~c.rlike("^[0-9a-f]{64}$"), F.lit(True)).cast("int")
+    return F.coalesce(~c.rlike(r"\A[0-9a-f]{64}\z"), F.lit(True)).cast("int")
 
 
 def merchant_graph_validation(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -31,16 +31,7 @@ def generic_prune(spark, base_dir, threshold: float = 0.9, out_dir: str | None =
     out_dir = out_dir or work_dir(spark, "generic-prune")
     kept.write.parquet(os.path.join(out_dir, "nodes"))
     kept_edges.write.parquet(os.path.join(out_dir, "edges"))
-    gone = dropped.select("node_id", "label")
-    lost_edges = edges.join(spark.read.parquet(os.path.join(out_dir, "edges")).select("edge_id"), "edge_id",
-                            "left_anti")
-    # An edge counts for the label of its dropped end, and once for each if both ends of different labels were dropped.
-    ends = lost_edges.select("edge_id", F.explode(F.array("src", "dst")).alias("node_id"))
-    edge_label = ends.join(gone, "node_id").select("edge_id", "label").distinct()
-    report = (gone.groupBy("label").agg(F.count(F.lit(1)).alias("dropped_nodes"))
-                  .join(edge_label.groupBy("label").agg(F.count(F.lit(1)).alias("dropped_edges")), "label",
-                        "full_outer")
-                  .fillna(0))
+    report = Gn.prune_report(edges, spark.read.parquet(os.path.join(out_dir, "edges")), dropped)
     report.coalesce(1).write.json(os.path.join(out_dir, "_report"))
     return spark.read.parquet(os.path.join(out_dir, "nodes"))
 

@@ -8,9 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwise.functions.identity import EVENT_LABELS, PAN_EVENTS
+from ringwise.functions.identity import EVENT_LABELS, PAN_EVENTS, body_verdict
 from ringwise.operators import logs as L
 from ringwise.operators import seeds as S
+from ringwise.operators.lookups import lookup_features
 from ringwise.session import work_dir
 from ringwise.sources.tables import read_table
 
@@ -77,6 +78,13 @@ def seed_extract_typed(spark, base_dir) -> DataFrame:
     return S.seed_extract_typed(_logs(spark, base_dir))
 
 
+def lookup_training_features(spark, base_dir) -> DataFrame:
+    """Per lookup of a registered identity, what was known about it at that moment, for training fraud models."""
+    logs = _logs(spark, base_dir).where(F.col("event").isin(list(EVENT_LABELS)))
+    return lookup_features(body_verdict(logs).where(F.col("value").isNotNull()), read_table(spark, base_dir, "graph_nodes"),
+                           read_table(spark, base_dir, "graph_edges"))
+
+
 def sync_seeds(spark, base_dir, event_types=PAN_EVENTS, merchant_id=None, start=SYNC_START,
                end=SYNC_END) -> DataFrame:
     """Seed rows of one sync window (busiest merchant by default)."""

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ringwise.functions.times import ntz
+from ringwise.functions.identity import node_key
 from ringwise.operators import features as X
 from ringwise.operators import store as R
+from ringwise.operators.components import components_by_key
 from ringwise.operators.merge import component_unify as unify_rings
 from ringwise.operators.merge import latest_per_key
-from ringwise.session import work_dir
+from ringwise.session import materialize, work_dir
 from ringwise.sources.tables import SCHEMAS, read_table, table_path
 
 M = "merchant_id"
@@ -97,7 +98,7 @@ def merchant_graph_validation(spark, base_dir) -> DataFrame:
 
 def component_unify(spark, base_dir) -> DataFrame:
     nodes, edges = _store(spark, base_dir)
-    return unify_rings(latest_nodes(nodes), edges)
+    return unify_rings(latest_nodes(nodes, ("ingested_at", "request_ts", "component_id")), edges)
 
 
 def _graph(spark, base_dir):
@@ -140,6 +141,26 @@ def largest_rings_topk(spark, base_dir, k: int = 10, hub_degree: int = 50) -> Da
                     .select(M, "position", "ring_id", "ring_size", "hubs"))
 
 
+def cross_merchant_rings(spark, base_dir, least_merchants: int = 2) -> DataFrame:
+    """Rings of all merchants' graphs taken as one, where several merchants store some of the identities.
+
+    Identities are the same where label and hash are; a merchant's edge counts if that merchant stores both its ends.
+    """
+    nodes, edges, verts, pairs = _graph(spark, base_dir)
+    seen = nodes.groupBy("label", "hashed_value").agg(
+        F.count_distinct(M).alias("merchants"), F.max(F.coalesce(F.col("fraud_count") > 0, F.lit(False))).alias("fraud"),
+        F.max(F.col("request_ts").isNotNull()).alias("looked_up"))
+    links = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct()
+    rings = materialize(components_by_key(verts.select("id").distinct(), links), "cross-merchant-rings")
+    totals = (seen.withColumn("id", node_key(F.col("label"), F.col("hashed_value"))).join(rings, "id").groupBy("component")
+              .agg(F.count("*").alias("nodes"), F.count_if(F.col("merchants") > 1).alias("shared_nodes"),
+                   F.count_if("fraud").alias("fraud_nodes"), F.count_if("looked_up").alias("looked_up")))
+    active = (verts.join(rings, "id").select("component", M).distinct().groupBy("component")
+              .agg(F.count("*").alias("merchants")).where(F.col("merchants") >= least_merchants))
+    return totals.join(active, "component").select(
+        F.col("component").alias("ring_id"), "nodes", "merchants", "shared_nodes", "fraud_nodes", "looked_up")
+
+
 def ring_fraud_exposure(spark, base_dir) -> DataFrame:
     rings, _ = _rings_with_attrs(spark, base_dir)
     agg = (rings.groupBy(M, "ring_id")
@@ -151,6 +172,14 @@ def ring_fraud_exposure(spark, base_dir) -> DataFrame:
                .withColumn("seed_share", F.col("seeds") / F.col("ring_size")))
 
 
+def identities_near_fraud(spark, base_dir) -> DataFrame:
+    """Stored identities whose ring has reported fraud, with that of the ring and their own."""
+    rings, _ = _rings_with_attrs(spark, base_dir, ("ingested_at", "request_ts", "fraud_count"))
+    own = F.coalesce("fraud_count", F.lit(0)).cast("bigint")
+    totals = rings.groupBy(M, "ring_id").agg(F.sum(own).alias("ring_fraud")).where(F.col("ring_fraud") > 0)
+    return rings.join(totals, [M, "ring_id"]).select(*KEY, "ring_id", "ring_fraud", own.alias("own_fraud"))
+
+
 def seed_ring_risk(spark, base_dir) -> DataFrame:
     rings, pairs = _rings_with_attrs(spark, base_dir, ("ingested_at", "request_ts"))
     ring_fraud = rings.groupBy(M, "ring_id").agg(F.sum(F.coalesce("fraud_count", F.lit(0))).cast("bigint")

@@ -12,6 +12,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import SparkSession
 
@@ -75,7 +78,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "ringwise", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-_MADE: list[str] = []
+#: Folders of the intermediate tables that the current job has written.
+_MADE: ContextVar[list[str]] = ContextVar("made", default=[])
 
 
 def materialize(df, name: str = "stage"):
@@ -89,25 +93,59 @@ def materialize(df, name: str = "stage"):
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
+    _MADE.get().append(path)
     df.write.parquet(path)
-    _MADE.append(path)
     return spark.read.parquet(path)
 
 
-def release_intermediates(spark: SparkSession) -> int:
-    """Delete the intermediate tables this process wrote with ``materialize``.
-
-    Call it once the results built on them have been written or collected; it
-    removes only folders created by this process, nothing passed in by a caller.
-    Returns the number of folders removed.
-    """
+def _delete(spark: SparkSession, made: list[str]) -> int:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     removed = 0
-    while _MADE:
-        path = jvm.org.apache.hadoop.fs.Path(_MADE.pop())
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            fs.delete(path, True)
-            removed += 1
+    while made:
+        path = jvm.org.apache.hadoop.fs.Path(made.pop())
+        removed += path.getFileSystem(conf).delete(path, True)
     return removed
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession):
+    """Delete the tables that ``materialize`` writes inside the block at its end, also after an error.
+
+    Yields ``keep(df, name)``, which writes a result that outlives the block.  Jobs that run at the same time in other
+    threads own their tables and are not disturbed.
+    """
+    outer, made = _MADE.get(), []
+    token = _MADE.set(made)
+
+    def keep(df, name: str = "result"):
+        inner = _MADE.set(outer)
+        try:
+            return materialize(df, name)
+        finally:
+            _MADE.reset(inner)
+
+    try:
+        yield keep
+    finally:
+        _MADE.reset(token)
+        _delete(spark, made)
+
+
+def owns_scratch(job):
+    """For jobs ``(spark, ...)`` whose result is read from what they wrote: no intermediate table is left behind."""
+
+    @wraps(job)
+    def run(spark, *args, **kwargs):
+        with scratch_tables(spark):
+            return job(spark, *args, **kwargs)
+
+    return run
+
+
+def release_intermediates(spark: SparkSession) -> int:
+    """Delete the intermediate tables written outside of ``scratch_tables``, once the results built on them are stored.
+
+    Returns the number of folders removed.
+    """
+    return _delete(spark, _MADE.get())

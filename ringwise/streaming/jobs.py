@@ -17,9 +17,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwise.functions.identity import EVENT_LABELS, body_verdict
+from ringwise.functions.identity import EVENT_LABELS, body_verdict, hash_value
 from ringwise.functions.times import hour_floor
-from ringwise.session import work_dir
+from ringwise.session import scratch_tables, work_dir
 from ringwise.sources.files import file_system
 from ringwise.sources.tables import SCHEMAS
 from ringwise.streaming.tables import (append_rows, appended_rows, complete_versions, day_summaries, fold_days,
@@ -165,13 +165,38 @@ def incremental_sync(logs: DataFrame, nodes: DataFrame, edges: DataFrame, stored
     wanted = logs.where((F.col("merchant_id") == merchant_id) & F.col("event").isin(list(event_types)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = Y.checked_seed_rows(Y.sync_logs(batch, params))
-        seeds = checked.where(F.col("value").isNotNull()).select("merchant_id", "event", "label", "value",
-                                                                 "request_ts")
-        append_rows(seeds, os.path.join(root, "seeds"), batch_id)
-        every = appended_rows(spark, os.path.join(root, "seeds"), SEEN_SEEDS)
-        merged = Y.sync_merge(Y.build_graph(nodes, edges, every, params), stored_nodes, stored_edges, now_utc())
-        Y.write_snapshot(merged.nodes, merged.edges, new_attempt(root, batch_id))
+        with scratch_tables(spark):
+            checked = Y.checked_seed_rows(Y.sync_logs(batch, params))
+            seeds = checked.where(F.col("value").isNotNull()).select("merchant_id", "event", "label", "value",
+                                                                     "request_ts")
+            append_rows(seeds, os.path.join(root, "seeds"), batch_id)
+            every = appended_rows(spark, os.path.join(root, "seeds"), SEEN_SEEDS)
+            merged = Y.sync_merge(Y.build_graph(nodes, edges, every, params), stored_nodes, stored_edges, now_utc())
+            Y.write_snapshot(merged.nodes, merged.edges, new_attempt(root, batch_id))
+
+    _run(wanted, handle, checkpoint)
+
+
+ALERTS = ("request_id STRING, merchant_id STRING, event STRING, request_ts TIMESTAMP_NTZ, label STRING, "
+          "hashed_value STRING, ring_id STRING, ring_fraud BIGINT, own_fraud BIGINT")
+
+
+def fraud_alerts(logs: DataFrame, ring_fraud: DataFrame, root: str, checkpoint: str) -> None:
+    """Append an alert below ``root`` for each request whose identity sits in a ring with reported fraud.
+
+    ``ring_fraud`` has (merchant_id, label, hashed_value, ring_id, ring_fraud, own_fraud) of the identities in such
+    rings; an identity is looked up among those of the calling merchant.  Rows hold its hash, never its value.  A
+    request that an earlier batch alerted on is left out, so each folder of a batch holds new alerts only.
+    """
+    spark = logs.sparkSession
+    wanted = logs.where(F.col("event").isin(list(EVENT_LABELS)))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        found = body_verdict(batch).where(F.col("value").isNotNull()).select(
+            "request_id", "merchant_id", "event", "request_ts", "label", hash_value(F.col("value")).alias("hashed_value"))
+        alerts = found.join(ring_fraud, ["merchant_id", "label", "hashed_value"]).dropDuplicates(["request_id"])
+        earlier = appended_rows(spark, root, ALERTS, before=batch_id)
+        append_rows(alerts.join(earlier, "request_id", "left_anti"), root, batch_id)
 
     _run(wanted, handle, checkpoint)
 

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from ringwise.operators.logs import busiest_merchant
 from ringwise.operators.merge import NODE_COLUMNS
+from ringwise.plans.store_jobs import identities_near_fraud
 from ringwise.plans.sync import read_snapshot
+from ringwise.session import materialize, scratch_tables
 from ringwise.sources.tables import read_table, table_path
 from ringwise.streaming import jobs as J
+from ringwise.streaming.tables import appended_rows
 
 
 def _folders(spark, name: str, table: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -60,3 +63,13 @@ def incremental_sync_stream(spark, base_dir, merchant_id: str | None = None, max
                        stored_nodes.drop("merchant_id"), stored_edges.drop("merchant_id"), merchant_id, table, ckpt)
     nodes, _ = read_snapshot(spark, J.latest_snapshot(spark, table))
     return nodes.select(*[c for c in NODE_COLUMNS if c != "ingested_at"])
+
+
+def fraud_alert_stream(spark, base_dir, max_files_per_trigger: int | None = None, table: str | None = None,
+                       checkpoint: str | None = None) -> DataFrame:
+    """One alert for each request whose identity sits in a ring with reported fraud in the caller's stored graph."""
+    table, checkpoint = _folders(spark, "fraud-alerts", table, checkpoint)
+    with scratch_tables(spark):
+        ring_fraud = materialize(identities_near_fraud(spark, base_dir), "ring-fraud")
+        J.fraud_alerts(_log_stream(spark, base_dir, max_files_per_trigger), ring_fraud, table, checkpoint)
+    return appended_rows(spark, table, J.ALERTS)

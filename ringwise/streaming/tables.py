@@ -56,8 +56,9 @@ def append_rows(rows: DataFrame, root: str, batch_id: int) -> None:
     rows.write.mode("errorifexists").parquet(new_attempt(root, batch_id))
 
 
-def appended_rows(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    paths = list(complete_versions(spark, root).values())
+def appended_rows(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of all batches, or of those before one, so that a replayed batch does not meet its own rows."""
+    paths = [path for version, path in complete_versions(spark, root).items() if before is None or version < before]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 

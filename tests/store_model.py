@@ -65,27 +65,37 @@ def latest(rows, key_cols, order_cols):
     return {k: v[1] for k, v in best.items()}
 
 
-def unify_by_ring_ids(node_rows, edges):
-    """Ring ids linked by an edge (transitively); each node takes the smallest linked id."""
-    ring_of = {}
-    for r in node_rows:
-        ring_of[(r.merchant_id, key(r.label, r.hashed_value))] = r.component_id
-    per_m = defaultdict(set)
-    links = defaultdict(list)
-    for (m, _), c in ring_of.items():
-        if c is not None:
-            per_m[m].add(c)
-    for e in edges.itertuples(index=False):
-        a = ring_of.get((e.merchant_id, key(e.src_label, e.src_hash)))
-        b = ring_of.get((e.merchant_id, key(e.dst_label, e.dst_hash)))
-        if a is not None and b is not None and a != b:
-            links[e.merchant_id].append((a, b))
-    mapping = {}
-    for m, ids in per_m.items():
-        lab = rings(ids, links[m])
-        for c in ids:
-            mapping[(m, c)] = lab[c]
-    return {k: (c, None if c is None else mapping[(k[0], c)]) for k, c in ring_of.items()}
+def merge(old, old_edges, new_nodes, new_edges, as_of):
+    """Node rows by (label, hash) and edge rows by key of one merchant after a merge, as lists and tuples of the other columns."""
+    nodes = {}
+    for k in set(old) | set(new_nodes):
+        o, n = old.get(k), new_nodes.get(k)
+        if n is None:
+            nodes[k] = [o.value, o.first_seen, o.last_seen, o.fraud_count, o.request_ts, o.component_id, o.ingested_at]
+            continue
+        _, _, value, fraud, ts, comp, first, last = n
+        if o is not None:
+            value = value if value is not None else o.value
+            ts = ts if ts is not None else o.request_ts
+            comp = o.component_id if o.component_id is not None else comp
+        nodes[k] = [value, first, last, fraud, ts, comp, as_of]
+    edges = {(r.src_label, r.src_hash, r.rel_type, r.dst_label, r.dst_hash): (r.rel_count, r.first_seen, r.last_seen)
+             for r in old_edges.itertuples(index=False)}
+    edges.update(new_edges)
+    new_ids = unify({key(*k): v[5] for k, v in nodes.items()}, [(key(k[0], k[1]), key(k[3], k[4])) for k in edges])
+    for k, v in nodes.items():
+        v[5] = new_ids[key(*k)]
+    return nodes, edges
+
+
+def unify(ring_of, links):
+    """The smallest ring id that each node reaches over nodes with ids; nodes without one keep none."""
+    ids = {v: c for v, c in ring_of.items() if c is not None}
+    comp = rings(set(ids), [(a, b) for a, b in links if a in ids and b in ids])
+    smallest = {}
+    for v, c in comp.items():
+        smallest[c] = min(smallest.get(c, ids[v]), ids[v])
+    return {v: smallest[comp[v]] if v in ids else None for v in ring_of}
 
 
 def betweenness(nodes, edges):

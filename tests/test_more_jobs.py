@@ -257,6 +257,37 @@ def test_all_merchants_isolated(spark, data_root, scratch_dir):
     assert set(every.merchant_id) <= set(merchants.merchant_id)
 
 
+def test_clean_graph_sync(spark, data_root, scratch_dir):
+    base = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch_dir, "clean")
+    every = sync_jobs.clean_graph_sync(spark, base, out_dir=out).toPandas()
+    con = duck(base)
+    scores = pd.concat([con.execute(gj.EMAIL_GENERICNESS_SQL).df(), con.execute(gj.PHONE_GENERICNESS_SQL).df()])
+    score = scores.groupby("node_id").score.max().to_dict()
+    nodes, edges, logs = (_pdf(base, t) for t in ("graph_nodes", "graph_edges", "api_logs"))
+    gone = {n for n, x in score.items() if x >= 0.9}
+    graph = RM.Graph(nodes[~nodes.node_id.isin(gone)], edges[~edges.src.isin(gone) & ~edges.dst.isin(gone)])
+    # Of the nodes with one key, the latest gives the row its properties.
+    best = {}
+    for n in graph.nodes.values():
+        if n.value is not None:
+            k = min(n.labels), RM.sha(n.value)
+            best.setdefault(k, []).append((n.last_seen is not None, n.last_seen or 0, n.node_id))
+    compared = 0
+    for m in _pdf(base, "merchants").itertuples(index=False):
+        latest = RM.latest(RM.seeds(logs[logs.merchant_id == m.merchant_id], set(m.event_types) & set(RM.EVENT_LABELS)))
+        expected = {r[:6] for r in RM.masked_ring_extract(graph, latest)}
+        actual = every[every.merchant_id == m.merchant_id]
+        assert {(r.label, r.hashed_value) for r in actual.itertuples()} == {r[:2] for r in expected}
+        for r in actual.itertuples():
+            candidates = best[r.label, r.hashed_value]
+            if len(candidates) == 1:
+                assert r.confidence == pytest.approx(1 - score.get(candidates[0][2], 0.0))
+                compared += 1
+    assert compared > 0 and gone
+    assert spark.read.json(os.path.join(out, "_report")).agg({"dropped_nodes": "sum"}).first()[0] == len(gone)
+
+
 def test_exports_round_trip(spark, data_root, scratch_dir):
     base = os.path.join(data_root, "odd")
     x = g.Extraction(spark, base)

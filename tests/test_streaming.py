@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from ringwise.operators.logs import busiest_merchant
 from ringwise.plans import sync as Y
+from ringwise.plans.store_jobs import identities_near_fraud
 from ringwise.sources.tables import read_table
 from ringwise.streaming import jobs as J
 from ringwise.streaming import tables as T
 from ringwise.streaming.tables import append_rows
 from tests import reference_model as RM
+from tests import store_model as SM
 from tests.helpers import assert_same_rows
 
 
@@ -161,3 +163,44 @@ def test_incremental_sync_equals_one_merge(spark, split, data_root, scratch_dir)
     with_seed_time = once[once.request_ts.notna()][["label", "hashed_value"]]
     got_keys = got[got.request_ts.notna()][["label", "hashed_value"]]
     assert_same_rows(got_keys, with_seed_time)
+
+
+def test_fraud_alerts(spark, split, data_root, scratch_dir, monkeypatch):
+    folder, logs = split
+    base = os.path.join(data_root, "odd")
+    stored, links = (duckdb.connect().execute(f"SELECT * FROM read_parquet('{base}/{t}.parquet')").df()
+                     for t in ("merchant_nodes", "merchant_edges"))
+    stored = stored.astype(object).where(pd.notna(stored), None)
+    ring_of = SM.ring_labels(stored, links)
+    own = {(m, SM.key(label, value)): r.fraud_count or 0 for (m, label, value), r in SM.latest(
+        stored, ["merchant_id", "label", "hashed_value"], ["ingested_at", "request_ts", "fraud_count"]).items()}
+    total = defaultdict(int)
+    for k, n in own.items():
+        total[k[0], ring_of[k][0]] += n
+    expected = []
+    for r in _unique(logs).itertuples(index=False):
+        label = RM.EVENT_LABELS.get(r.event)
+        value = RM.verdict(r.request_body, label)[0] if label else None
+        k = (r.merchant_id, SM.key(label, RM.sha(value))) if value is not None else None
+        if k in ring_of and total[k[0], ring_of[k][0]] > 0:
+            expected.append((r.request_id, r.merchant_id, r.event, r.request_ts, label, RM.sha(value), ring_of[k][0],
+                             total[k[0], ring_of[k][0]], own[k]))
+    assert expected
+
+    rings = identities_near_fraud(spark, base)
+    append, calls = J.append_rows, []
+
+    def stop_once(rows, root, batch_id):
+        calls.append(batch_id)
+        append(rows, root, batch_id)
+        if len(calls) == 2:
+            raise RuntimeError("stopped after the rows were written")
+
+    monkeypatch.setattr(J, "append_rows", stop_once)
+    table, checkpoint = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "checkpoint")
+    with pytest.raises(Exception, match="stopped after"):
+        J.fraud_alerts(J.read_log_stream(spark, folder, 1), rings, table, checkpoint)
+    for _ in range(2):
+        J.fraud_alerts(J.read_log_stream(spark, folder, 1), rings, table, checkpoint)
+    found = T.appended_rows(spark, table, J.ALERTS)
+    assert_same_rows(found.toPandas(), pd.DataFrame(expected, columns=found.columns))
