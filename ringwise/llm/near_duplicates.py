@@ -7,7 +7,8 @@ minhashes.
 Documents with equal shingle sets form one class and are compared once.  Within a table, classes of one key are
 not compared with each other but with up to eight centres: those that share most keys with others, which in a group of
 edited copies are the ones nearest to the original.  The pairs grow with the members of a key, not with their square.
-Links are confirmed on the full sets, and linked classes are joined into components.
+Links are confirmed on the full sets, and linked classes are joined into components: first each class with its heaviest centre,
+then the pairs whose ends are still apart.
 
 Keys of more than two classes may hold further links, for example between two of the many texts made from one form.  They
 are found by a prefix-filtered join: two sets that are similar enough share one of their rarest shingles.  Only classes of
@@ -123,7 +124,7 @@ def sharing_classes(classes: DataFrame, groups: int) -> DataFrame:
 
 
 def candidate_pairs(classes: DataFrame, groups: int, centres: int = 8) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of class ids that share a table key, each class with the centres of its keys, and the crowded classes.
+    """(id, centre, weight) of classes that share a table key, each class with the centres of its keys, and the crowded classes.
 
     Crowded classes share a key with two others or more, so that some of their pairs may be missing.
 
@@ -142,11 +143,15 @@ def candidate_pairs(classes: DataFrame, groups: int, centres: int = 8) -> tuple[
     weights = materialize(weights.select("id", "crowded", (F.col("n") * 1_000_000 + F.pmod(F.xxhash64("id"), F.lit(1_000_000))).alias("weight")), "weights")
     lot = F.pmod(F.xxhash64("id", "key"), F.lit(centres))
     best = members.join(weights, "id").groupBy("key").agg(
-        *[F.max_by("id", F.when(lot == i, F.col("weight"))).alias(f"c{i}") for i in range(centres)])
-    best = materialize(best.select("key", F.explode(F.array(*[f"c{i}" for i in range(centres)])).alias("centre")).where("centre IS NOT NULL"), "centres")
-    pairs = members.join(best, "key").where("id <> centre")
-    pairs = pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-    return pairs, weights.where("crowded").select("id")
+        *[F.max(F.when(lot == i, F.struct("weight", F.col("id").alias("centre")))).alias(f"c{i}") for i in range(centres)])
+    best = best.select("key", F.explode(F.array(*[f"c{i}" for i in range(centres)])).alias("best")).where("best IS NOT NULL")
+    pairs = members.join(materialize(best.select("key", "best.*"), "centres"), "key").where("id <> centre")
+    return pairs.select("id", "centre", "weight").distinct(), weights.where("crowded").select("id")
+
+
+def unordered(pairs: DataFrame) -> DataFrame:
+    """Each pair once, as (a, b) with the smaller id first."""
+    return pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
 
 
 def shingle_sets(docs: DataFrame, words: int, text_col: str) -> DataFrame:
@@ -171,6 +176,10 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where((100 + percent) * common >= percent * (F.size("x") + F.size("y"))).drop("x", "y"))
 
 
+def links_among(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    return similar_pairs(pairs, sets, percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+
+
 def bucket_counts(sets: DataFrame) -> np.ndarray:
     """How many shingles of all sets fall in each bucket."""
 
@@ -260,21 +269,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     pairs, crowded = candidate_pairs(classes, groups)
     pairs = materialize(pairs, "candidates")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(classes, "id").select("id", "first_id", "set_key")
+    wanted = pairs.select(F.explode(F.array("id", "centre")).alias("id")).distinct().join(classes, "id").select("id", "first_id", "set_key")
     holders = materialize(wanted.select("id", F.col("first_id").alias("doc_id")), "candidate-documents")
     if holders.count() <= MOST_SENT:
         holders = F.broadcast(holders)
     sets = materialize(shingle_sets(docs.join(holders, "doc_id"), words, "text"), "shingle-sets")
-    links = materialize(similar_pairs(pairs, sets, percent).select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
+    heaviest = pairs.groupBy("id").agg(F.max_by("centre", "weight").alias("centre"))
+    links = materialize(links_among(unordered(heaviest), sets, percent), "links")
     labels = materialize(connected_components(classes.select("id"), links), "labels")
+    apart = pairs.join(labels, "id").join(labels.select(F.col("id").alias("centre"), F.col("component").alias("other")), "centre")
+    more = materialize(links_among(unordered(apart.where("component <> other")), sets, percent), "more-links")
+    if more.limit(1).count():
+        links = links.unionByName(more)
+        labels = materialize(connected_components(classes.select("id"), links), "labels")
 
     open_sets = sets.join(crowded, "id", "left_semi").join(labels, "id")
     further = materialize(pairs_between(open_sets, percent), "further-candidates")
     ends = materialize(further.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "further-ends")
     if n_ends := ends.count():
         sets = sets.join(F.broadcast(ends) if n_ends <= MOST_SENT else ends, "id", "left_semi")
-        further = similar_pairs(further, sets, percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        labels = materialize(connected_components(classes.select("id"), links.unionByName(further)), "labels")
+        links = links.unionByName(links_among(further, sets, percent))
+        labels = materialize(connected_components(classes.select("id"), links), "labels")
     labelled = materialize(classes.select("id", "set_key", "first_id").join(labels, "id"), "labelled-classes")
     smallest = materialize(labelled.groupBy("component").agg(F.min("first_id").alias("component_id")), "smallest-ids")
     merged = materialize(labelled.join(smallest, "component").select("set_key", "component_id"), "components-of-classes")
