@@ -36,7 +36,9 @@ UNKNOWN = "und"
 
 
 def words_of(text: str) -> list[str]:
-    return [word for block in blocks(text.lower(), 500_000) for word in WORD.findall(block)]
+    """Runs of letters; digits in other forms, such as fractions, count only beside a letter."""
+    return [word for block in blocks(text.lower(), 500_000) for word in WORD.findall(block)
+            if word.isalpha() or any(map(str.isalpha, word))]
 
 
 def vocabulary_pieces(path: str) -> list[str]:

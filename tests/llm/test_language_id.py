@@ -76,7 +76,7 @@ def test_learning_raises_the_likelihood_of_the_counts():
 def test_languages_of_new_texts_and_odd_rows(spark, vocabulary):
     model = fit_piece_model([(t, k) for k, texts in SENTENCES.items() for t in texts[:3]], vocabulary)
     rows = [(i, texts[3], k) for i, (k, texts) in enumerate(SENTENCES.items())]
-    rows += [(10, None, "und"), (11, "", "und"), (12, "123 ... 45", "und"), (None, "there is the house", "en"),
+    rows += [(10, None, "und"), (11, "", "und"), (12, "123 ... 45", "und"), (14, "½ ² ①", "und"), (None, "there is the house", "en"),
              (13, "the " * 300_000, "en"), (13, "x" * 100_000 + " this is the town", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, expected string").selectExpr("*", "'old' AS score")
     found = identify_language(df, model).collect()
