@@ -16,7 +16,8 @@ to many starts is expanded once; per-start cores (``khop_expand``) are built onl
 where a result is reported per start.  Induced edges are found without pairing
 edges with starts: an edge whose one end lies below the depth limit and whose
 other end is not a terminator is always induced; only edges with both ends at
-the limit need the shared-start test, done by walking down the depth layers.
+the limit need the shared-start test, done by walking down the depth layers
+with pairs of nodes: the starts behind a shared hub are never listed.
 """
 
 from __future__ import annotations
@@ -98,6 +99,38 @@ def least_depth_ball(nodes: DataFrame, edges: DataFrame, starts: DataFrame, dept
     return visited.select(*key, F.col("depth").cast("int").alias("depth"))
 
 
+def pairs_with_common_start(pairs: DataFrame, steps: DataFrame, depth: int, by=()) -> DataFrame:
+    """The pairs ``(*by, a, b)`` of nodes at ``depth`` that some start reaches both.
+
+    ``steps`` has ``(*by, node_id, nbr, depth)`` for neighbours one layer closer to the starts, at ``depth``.  Two nodes
+    have a common start if they share a neighbour in the layer below, or if two of their neighbours there have one.  A shared
+    neighbour is looked up from the end that has fewer of them.
+    """
+    by = list(by)
+    left = pairs.select(*by, "a", "b", F.col("a").alias("x"), F.col("b").alias("y"))
+    found = []
+    for d in range(depth - 1, -1, -1):
+        down = steps.where(F.col("depth") == d).select(*by, "node_id", "nbr")
+        degree = down.groupBy(*by, "node_id").agg(F.count("*").alias("n"))
+        fronts = left.select(*by, "x", "y").distinct()
+        for end in ("x", "y"):
+            fronts = fronts.join(degree.select(*by, F.col("node_id").alias(end), F.col("n").alias(f"n_{end}")), [*by, end])
+        fronts = fronts.withColumn("node_id", F.when(F.col("n_x") <= F.col("n_y"), F.col("x")).otherwise(F.col("y")))
+        shared = (fronts.join(down, [*by, "node_id"])
+                        .withColumn("node_id", F.when(F.col("n_x") <= F.col("n_y"), F.col("y")).otherwise(F.col("x")))
+                        .join(down, [*by, "node_id", "nbr"], "left_semi").select(*by, "x", "y").distinct())
+        found.append(materialize(left.join(shared, [*by, "x", "y"]).select(*by, "a", "b").distinct(), "common-start"))
+        if d:
+            ends = [down.select(*by, F.col("node_id").alias(end), F.col("nbr").alias(f"next_{end}")) for end in ("x", "y")]
+            left = (left.join(found[-1], [*by, "a", "b"], "left_anti").join(ends[0], [*by, "x"]).join(ends[1], [*by, "y"])
+                        .select(*by, "a", "b", F.least("next_x", "next_y").alias("x"), F.greatest("next_x", "next_y").alias("y")))
+            left = materialize(left.distinct(), "pairs-below")
+    out = pairs.select(*by, "a", "b").limit(0)
+    for part in found:
+        out = out.unionByName(part)
+    return out
+
+
 def induced_edges_from_ball(nodes: DataFrame, edges: DataFrame, ball: DataFrame, depth: int = 2,
                             terminators: Sequence[str] = DEFAULT_TERMINATORS, by=()) -> DataFrame:
     """Induced edges found from least depths, without per-start cores.
@@ -106,8 +139,8 @@ def induced_edges_from_ball(nodes: DataFrame, edges: DataFrame, ball: DataFrame,
     a terminator is induced.  Otherwise both ends sit exactly at the limit (an
     edge between two terminator starts is never induced), and the edge is
     induced when some start reaches both ends.  A start reaches a node at least
-    depth D exactly by a path through nodes of least depth 0, 1, ..., D, so the
-    starts of those few end nodes are found by walking down the depth layers.
+    depth D exactly by a path through nodes of least depth 0, 1, ..., D, so
+    common starts are found by walking down the depth layers.
     Returns ``(*by, edge_id, src, dst, rel_type)``.
     """
     by = list(by)
@@ -123,20 +156,13 @@ def induced_edges_from_ball(nodes: DataFrame, edges: DataFrame, ball: DataFrame,
     cols = [*by, "edge_id", "src", "dst", "rel_type"]
     quick = both.where(sure).select(*cols)
     rest = materialize(both.where(~sure & ~(F.col("ts") & F.col("td"))).select(*cols), "induced-rest")
-    ends = (rest.select(*by, F.col("src").alias("node_id"))
-                .unionByName(rest.select(*by, F.col("dst").alias("node_id"))).distinct())
-    adj = adjacency(nodes, edges).select("node_id", "nbr").distinct()
-    reach = ends.select(*by, F.col("node_id").alias("target"), F.col("node_id").alias("x"))
-    for d in range(depth - 1, -1, -1):
-        layer = ball.where(F.col("depth") == d).select(*by, F.col("node_id").alias("nbr"))
-        reach = (reach.join(adj.withColumnRenamed("node_id", "x"), "x")
-                      .join(layer, [*by, "nbr"], "left_semi")
-                      .select(*by, "target", F.col("nbr").alias("x")).distinct())
-    starts_of = reach.select(*by, "target", F.col("x").alias("start"))
-    tested = (rest.join(starts_of.withColumnRenamed("target", "src"), [*by, "src"])
-                  .join(starts_of.withColumnRenamed("target", "dst"), [*by, "dst", "start"], "left_semi")
-                  .select(*cols).distinct())
-    return quick.unionByName(tested)
+    near = (adjacency(nodes, edges).select("node_id", "nbr").distinct()
+            .join(ball.withColumnRenamed("depth", "from"), "node_id")
+            .join(ball.withColumnRenamed("node_id", "nbr"), [*by, "nbr"]).where(F.col("from") == F.col("depth") + 1))
+    steps = materialize(near.select(*by, "node_id", "nbr", "depth"), "layer-steps")
+    pairs = rest.select(*by, F.col("src").alias("a"), F.col("dst").alias("b")).distinct()
+    common = pairs_with_common_start(pairs, steps, depth, by).select(*by, F.col("a").alias("src"), F.col("b").alias("dst"))
+    return quick.unionByName(rest.join(common, [*by, "src", "dst"], "left_semi").select(*cols))
 
 
 def induced_edges(nodes: DataFrame, edges: DataFrame, cores: DataFrame, depth: int = 2,

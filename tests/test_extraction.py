@@ -1,6 +1,7 @@
 """Extraction and masking jobs against the plain-Python model on small tables."""
 
 import os
+import random
 
 import duckdb
 import pandas as pd
@@ -168,3 +169,23 @@ def test_shared_hub_is_expanded_once(spark):
     assert cores.count() == 60 * 121
     per_start = {r.edge_id for r in T.induced_edges(nodes, edges, cores, 2).collect()}
     assert per_start == {r.edge_id for r in sub.induced.collect()}
+
+
+@pytest.mark.parametrize("depth", [1, 2, 3])
+def test_induced_edges_around_hubs(spark, depth):
+    """Random graphs with two hubs, where many pairs at the depth limit share starts or do not."""
+    rng = random.Random(depth)
+    hubs, size = (0, 1), 70
+    links = {tuple(rng.sample(range(size), 2)) for _ in range(75)} | {(h, n) for h in hubs for n in range(2, size) if n % 5 == h}
+    nodes = [(i, ["fullName"] if i % 9 == 8 else ["pan"], f"v{i}", None, None, 0) for i in range(size)]
+    edges = [(i, a, b, "relatedTo", 1, None, None) for i, (a, b) in enumerate(sorted(links))]
+    graph = RM.Graph(pd.DataFrame(nodes, columns=["node_id", "labels", "value", "first_seen", "last_seen", "fraud_count"]),
+                     pd.DataFrame(edges, columns=["edge_id", "src", "dst", "rel_type", "rel_count", "first_seen", "last_seen"]))
+    node_df = spark.createDataFrame([n[:3] for n in nodes], "node_id long, labels array<string>, value string")
+    edge_df = spark.createDataFrame([e[:4] for e in edges], "edge_id long, src long, dst long, rel_type string")
+    groups = {"m1": rng.sample(range(size), 5), "m2": [5, 10, 15, 6, 11]}
+    starts = spark.createDataFrame([(m, s) for m, group in groups.items() for s in group], "merchant_id string, node_id long")
+    ball = T.least_depth_ball(node_df, edge_df, starts, depth, by=["merchant_id"])
+    found = T.induced_edges_from_ball(node_df, edge_df, ball, depth, by=["merchant_id"]).collect()
+    expected = {(m, e) for m, group in groups.items() for e in RM.extract(graph, set(group), depth)[1]}
+    assert len(found) == len(expected) and {(r.merchant_id, r.edge_id) for r in found} == expected
