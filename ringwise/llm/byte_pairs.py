@@ -38,8 +38,6 @@ NEW_DIGITS = """10D40-10D49 116D0-116E3 11BF0-11BF9 11F50-11F59 16130-16139 16AC
 #: White space by Unicode's definition.
 SPACE = r"\t-\r \x85\xA0  -     　"
 
-#: Literal maps are dealt into so many short texts by a checksum of the key.
-BUCKETS = 1 << 14
 #: Marks around keys of literal maps and around pieces of a word that is being merged; no byte is written as one of them.
 OPEN, CLOSE, END = "Ā", "ā", "Ă"
 #: Ranks are written in so many digits; pieces that cannot be merged have a mark that sorts behind them.
@@ -76,17 +74,18 @@ def read_ranks(path: str) -> dict[str, str]:
 def literal_map(entries: dict[str, str]) -> Column:
     """A map in the plan; its keys have one character for each byte.
 
-    It is an array of short texts, as an array of maps takes seconds to be sent to a task.
+    It is an array of texts with about one entry each, chosen by a checksum of the key; an array of maps would take
+    seconds to be sent to a task.
     """
-    buckets = [""] * BUCKETS
+    buckets = [""] * (len(entries) + 1)
     for key, value in entries.items():
-        buckets[zlib.crc32(key.encode()) % BUCKETS] += f"{OPEN}{key}{CLOSE}{value}"
+        buckets[zlib.crc32(key.encode()) % len(buckets)] += f"{OPEN}{key}{CLOSE}{value}"
     return F.split(F.lit(END.join(buckets)), END)
 
 
 def find(table: Column, key: Column) -> Column:
     """The value of a key in a literal map, as text; empty if there is none."""
-    bucket = F.get(table, (F.crc32(key) % BUCKETS).cast("int"))
+    bucket = F.get(table, (F.crc32(key) % F.size(table)).cast("int"))
     after = F.call_function("substring_index", bucket, F.concat(F.lit(OPEN), key, F.lit(CLOSE)), F.lit(-1))
     return F.substring_index(after, OPEN, 1)
 
