@@ -5,8 +5,8 @@ Rastogi and Vassilvitskii, "Connected Components in MapReduce and Beyond",
 SoCC 2014) turn every component into a star around its smallest vertex in a
 logarithmic number of rounds, where one-hop minimum propagation would need as
 many rounds as the longest chain.  Each round is a few aggregations and joins
-keyed by vertex; a hub's adjacency is combined map-side and its join is split by
-adaptive skew handling.  The edge set is written to the shared checkpoint
+keyed by vertex; a hub's minimum is combined map-side, but its join runs in one
+task, as the aggregation before it keeps Spark from splitting it.  The edge set is written to the shared checkpoint
 folder every round, which cuts the lineage and lets a lost executor's work be
 read back rather than recomputed from the start.
 
