@@ -9,7 +9,7 @@ def test_materialize_and_release(spark, scratch_dir):
     keep = os.path.join(scratch_dir, "caller-owned")
     os.makedirs(keep)
     df = session.materialize(spark.range(10), "probe")
-    made = list(session._MADE)
+    made = list(session._MADE.get())
     assert df.count() == 10 and all(os.path.isdir(p.replace("file:", "")) for p in made)
     assert session.release_intermediates(spark) == len(made)
     assert not any(os.path.exists(p.replace("file:", "")) for p in made)
