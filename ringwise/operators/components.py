@@ -5,10 +5,13 @@ Rastogi and Vassilvitskii, "Connected Components in MapReduce and Beyond",
 SoCC 2014) turn every component into a star around its smallest vertex in a
 logarithmic number of rounds, where one-hop minimum propagation would need as
 many rounds as the longest chain.  Each round is a few aggregations and joins
-keyed by vertex; a hub's minimum is combined map-side, but its join runs in one
-task, as the aggregation before it keeps Spark from splitting it.  The edge set is written to the shared checkpoint
-folder every round, which cuts the lineage and lets a lost executor's work be
-read back rather than recomputed from the start.
+keyed by vertex, and minima are combined map-side.  The edge set is written to the
+shared checkpoint folder every round, which cuts the lineage and lets a lost
+executor's work be read back rather than recomputed from the start.
+
+Spark splits a hub's join over several tasks only if both sides come straight from
+a shuffle.  So where a vertex has more neighbours than one task should join, the
+minima are written as well before they are joined.
 
 Vertex ids may be of any ordered type (numbers, or ``label:hash`` text compared
 in byte order).  ``by`` columns run independent graphs, for example one per
@@ -23,40 +26,47 @@ from pyspark.sql import functions as F
 from ringwise.session import materialize
 
 
-def _large_star(e: DataFrame, by: list[str]) -> DataFrame:
+#: A vertex with more links than this has its join split over several tasks.
+HUB_LINKS = 1_000_000
+
+
+def _large_star(e: DataFrame, by: list[str], hubs: bool = False) -> DataFrame:
     adj = (e.select(*by, F.col("lo").alias("u"), F.col("hi").alias("v"))
             .unionByName(e.select(*by, F.col("hi").alias("u"), F.col("lo").alias("v"))))
     m = adj.groupBy(*by, "u").agg(F.min("v").alias("mv")).select(*by, "u", F.least("u", "mv").alias("m"))
+    m = materialize(m, "component-minima") if hubs else m
     # Duplicates are left in: the small-star step's aggregation ignores them and
     # its final distinct removes them, which saves one shuffle per round.
     return (adj.where(F.col("v") > F.col("u")).join(m, [*by, "u"])
                .select(*by, F.col("m").alias("lo"), F.col("v").alias("hi")))
 
 
-def _small_star(e: DataFrame, by: list[str]) -> DataFrame:
+def _small_star(e: DataFrame, by: list[str], hubs: bool = False) -> DataFrame:
+    e = materialize(e, "component-large-stars") if hubs else e
     m = e.groupBy(*by, "hi").agg(F.min("lo").alias("m"))
+    m = materialize(m, "component-minima") if hubs else m
     leaves = (e.join(m, [*by, "hi"]).where(F.col("lo") != F.col("m"))
                .select(*by, F.col("m").alias("lo"), F.col("lo").alias("hi")))
     own = m.select(*by, F.col("m").alias("lo"), "hi")
     return leaves.unionByName(own).distinct()
 
 
-def _is_star_forest(e: DataFrame, by: list[str]) -> bool:
-    """Every vertex is either a centre or a leaf with exactly one (smaller) centre.
+def _progress(e: DataFrame, by: list[str]) -> tuple[bool, int]:
+    """Whether every vertex is either a centre or a leaf with exactly one (smaller) centre, and the most links of a vertex.
 
     One job: a vertex offends if it has two centres or is both centre and leaf.
     """
     roles = (e.select(*by, F.col("hi").alias("x"), F.col("lo").alias("c"), F.lit(1).alias("leaf"))
               .unionByName(e.select(*by, F.col("lo").alias("x"), F.lit(None).alias("c"), F.lit(0).alias("leaf"))))
-    bad = (roles.groupBy(*by, "x")
-                .agg(F.count_distinct("c").alias("centres"), F.min("leaf").alias("lo_leaf"),
-                     F.max("leaf").alias("hi_leaf"))
-                .where((F.col("centres") > 1) | ((F.col("lo_leaf") == 0) & (F.col("hi_leaf") == 1))))
-    return bad.limit(1).count() == 0
+    per_vertex = roles.groupBy(*by, "x").agg(
+        F.count("*").alias("links"), (~F.min("c").eqNullSafe(F.max("c"))).alias("torn"),
+        (F.min("leaf") != F.max("leaf")).alias("mixed"))
+    found = per_vertex.agg(F.coalesce(F.max(F.col("torn") | F.col("mixed")), F.lit(False)), F.coalesce(F.max("links"), F.lit(0))).first()
+    return not found[0], found[1]
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, by=(), vertex: str = "id",
-                         max_rounds: int = 64) -> DataFrame:
+                         max_rounds: int = 64, hub_links: int = HUB_LINKS) -> DataFrame:
     """Label each vertex with the smallest vertex id of its component.
 
     ``vertices``: ``(*by, <vertex>)``; ``edges``: ``(*by, src, dst)`` whose ends
@@ -69,11 +79,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame, by=(), vertex: s
               .where(F.col("lo") != F.col("hi")).distinct())
     e = materialize(e, "components")
     rounds = 0
-    while not _is_star_forest(e, by):
+    while True:
+        done, most_links = _progress(e, by)
+        if done:
+            break
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-        e = materialize(_small_star(_large_star(e, by), by), "components")
+        hubs = most_links > hub_links
+        e = materialize(_small_star(_large_star(e, by, hubs), by, hubs), "components")
     centre = e.select(*by, F.col("hi").alias(vertex), F.col("lo").alias("component"))
     return (vertices.select(*by, vertex).distinct()
                     .join(centre, [*by, vertex], "left")
