@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringwise.llm.samples import in_share
+
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -90,7 +92,7 @@ def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[Mention]:
         found.append(Mention(m.start(), m.end(), traits, [f"n{digits}"[:64], f"t{digits[-9:]}"]))
     for m in AT.finditer(text):
         start = m.start()
-        while start > max(0, m.start() - 64) and text[start - 1] in LOCAL_CHARACTERS:
+        while start > 0 and text[start - 1] in LOCAL_CHARACTERS:
             start -= 1
         if start < m.start() and (host := HOST.match(text, m.end())):
             name = text[start:m.start()].lower()
@@ -252,8 +254,7 @@ SPANS = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end",
 def learn_field(docs: DataFrame, sample_docs: int = 20_000, text_col: str = "text", max_chars: int = 50_000) -> SkipChainField:
     """Fits the field to at most ``sample_docs`` different texts, chosen by a hash, that may hold a mention."""
     text = F.col(text_col)
-    share = int(min(1.0, sample_docs / max(1, docs.count())) * 1_000_000)
-    sample = docs.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < share).where(F.length(text) <= max_chars)
+    sample = docs.where(in_share(text, sample_docs / max(1, docs.count()))).where(F.length(text) <= max_chars)
     sample = sample.where(text.rlike("@|[0-9][0-9 .()/-]{5,}[0-9]")).select(text.alias("text")).distinct()
     return fit_field(sorted(r[0] for r in sample.orderBy(F.xxhash64("text"), "text").limit(sample_docs).collect()))
 

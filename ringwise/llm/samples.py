@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1_000_000
 
 
+def in_share(value: Column, share: float) -> Column:
+    """Whether the 64-bit hash of a value lies in the given share of all hashes, however small it is."""
+    return F.xxhash64(value) <= F.lit(max(1, min(2**64, round(share * 2**64))) - 1 - 2**63)
+
+
 def sample_labels(rows: DataFrame, label_col: str, per_label: int, id_col: str = "doc_id") -> DataFrame:
     """About ``per_label`` rows of each label, the same ones in every run; rows without label are left out.
 

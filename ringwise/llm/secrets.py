@@ -14,6 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringwise.llm.samples import in_share
+
 #: Regular expression of each basic kind, in order; a match counts if the given group has so many characters.
 KINDS = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -33,18 +35,63 @@ def matches(text: Column, pattern: str) -> Column:
     return F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
 
 
+def gather(items: Column, start: Column, step, block: int = 500) -> Column:
+    """Goes through an array of items and joins what ``step`` finds into one array of spans.
+
+    ``step(carry, item)`` gives the next carry and an array of spans.  SQL's fold copies its state at each item, so spans are
+    gathered in blocks and joined once at the end.
+    """
+    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+
+    def add(state: Column, item: Column) -> Column:
+        carry, more = step(state["carry"], item)
+        return F.struct(carry.alias("carry"), F.when(F.size(more) > 0, F.concat(state["found"], more)).otherwise(state["found"]).alias("found"))
+
+    def add_block(states: Column, part: Column) -> Column:
+        first = F.struct(F.element_at(states, -1)["carry"].alias("carry"), none.alias("found"))
+        return F.concat(states, F.array(F.aggregate(part, first, add)))
+
+    def fold(whole: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), (F.size(whole) / block).cast("int")), lambda i: F.slice(whole, i * block + 1, block))
+        states = F.array(F.struct(start.alias("carry"), none.alias("found")))
+        return F.aggregate(parts, states, add_block, lambda found: F.flatten(F.transform(found, lambda state: state["found"])))
+
+    # As the only element of an array, the items are computed once for all blocks.
+    return F.get(F.transform(F.array(items), fold), F.lit(0))
+
+
 def spans(text: Column, kind: int, pattern: str, counts) -> Column:
     """Array of (start, kind, end) in characters, for the matches for which ``counts`` holds."""
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int>>").alias("found"))
 
-    def add(state: Column, item: Column) -> Column:
-        start = state["at"] + F.char_length(item["before"])
+    def step(at: Column, item: Column) -> tuple[Column, Column]:
+        start = at + F.char_length(item["before"])
         end = start + F.coalesce(F.char_length(item["match"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        found = F.when(F.coalesce(counts(item["match"]), F.lit(False)), F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+        return end, F.when(F.coalesce(counts(item["match"]), F.lit(False)), F.array(span)).otherwise(F.array())
+
+    return gather(matches(text, pattern), F.lit(0), step)
+
+
+def untouched(base: Column, random: Column) -> Column:
+    """The random strings that overlap no basic span.
+
+    In order of their starts, a string waits for the next span, the first that could begin inside it.
+    """
+    kind = len(KINDS)
+    nothing = F.struct(F.lit(0).alias("start"), F.lit(-1).alias("kind"), F.lit(0).alias("end"))
+
+    def step(carry: Column, span: Column) -> tuple[Column, Column]:
+        is_random, waiting = span["kind"] == kind, carry["waiting"]
+        covered = F.when(is_random, carry["covered"]).otherwise(F.greatest(carry["covered"], span["end"]))
+        free = is_random & (span["start"] >= carry["covered"])
+        out = (waiting["kind"] == kind) & (span["start"] >= waiting["end"])
+        return (F.struct(covered.alias("covered"), F.when(free, span).otherwise(nothing).alias("waiting")),
+                F.when(out, F.array(waiting)).otherwise(F.array()))
 
-    return F.aggregate(matches(text, pattern), empty, add, lambda state: state["found"])
+    last = F.struct(F.lit(2**31 - 1).alias("start"), F.lit(-1).alias("kind"), F.lit(2**31 - 1).alias("end"))
+    ordered = F.concat(F.array_sort(F.concat(base, random)), F.array(last))
+    found = gather(ordered, F.struct(F.lit(0).alias("covered"), nothing.alias("waiting")), step)
+    return F.when((F.size(base) > 0) & (F.size(random) > 0), found).otherwise(random)
 
 
 def token_ratio(token: Column, table: Column) -> Column:
@@ -64,8 +111,7 @@ def learn_ratios(docs: DataFrame, text_col: str = "text", sample_docs: int = 20_
     at most 2 x 128 x 128 rows, come to the driver.
     """
     text = F.col(text_col)
-    share = min(1.0, sample_docs / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000)).select(text.alias("text"))
+    sample = docs.where(in_share(text, sample_docs / max(1, docs.count()))).select(text.alias("text"))
     base = F.concat(*[F.regexp_extract_all("text", F.lit(p), F.lit(g)) for p, g, _ in KINDS.values()])
     secrets = sample.select(F.explode(base).alias("token"), F.lit(1).alias("secret")).where(F.char_length("token") >= 16)
     ordinary = sample.select(F.explode(F.regexp_extract_all("text", F.lit(f"{TOKEN}{{6,}}"), F.lit(0))).alias("token"),
@@ -105,7 +151,7 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray, text_col: str = "text", le
     random = spans(text, len(KINDS), f"{TOKEN}{{{least_length},}}",
                    lambda m: m.rlike("[A-Za-z]") & (token_ratio(m, table) >= least_ratio))
     found = docs.withColumn("_base", F.concat(*base)).withColumn("_random", random)
-    apart = F.filter("_random", lambda r: ~F.exists("_base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
+    apart = untouched(F.col("_base"), F.col("_random"))
     return found.withColumn("secrets", F.array_sort(F.concat("_base", apart))).drop("_base", "_random")
 
 
