@@ -102,7 +102,9 @@ def scored(anchors: DataFrame, blocks: DataFrame, choose: Callable, schema: str)
     anchors = anchors.groupBy(F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part")).agg(
         F.collect_list(F.struct("id", "label", "components", "positives")).alias("anchors"))
     anchors = anchors.select("anchors", F.explode(F.sequence(F.lit(0), F.lit(LOTS - 1))).alias("lot"))
-    pairs = blocks.withColumn("lot", F.pmod(F.xxhash64(F.get("ids", 0)), F.lit(LOTS)).cast("int")).join(anchors, "lot")
+    # The anchors are copied for each lot.  They are shuffled, as a broadcast would gather all copies in the driver.
+    lots = blocks.withColumn("lot", F.pmod(F.xxhash64(F.get("ids", 0)), F.lit(LOTS)).cast("int"))
+    pairs = lots.join(anchors.hint("merge"), "lot")
     names = [part.split()[0] for part in schema.split(",")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -52,3 +52,9 @@ def test_repeated_rows(spark):
     rows = [(0, [1.0], 1, None)] * 2 + [(1, [1.0], 1, None), (2, [0.5], 2, None), (2, [0.5], 2, None)]
     found = hard_negatives(spark.createDataFrame(rows, SCHEMA), "vec_id = 0").collect()
     assert [(r.positive_id, r.rank, r.negative_id) for r in found] == [(1, 1, 2), (1, 2, 2)]
+
+
+def test_anchors_are_not_gathered_in_the_driver(spark):
+    rows = [(i, [float(i % 7), 1.0], i % 2, None) for i in range(50)]
+    found = hard_negatives(spark.createDataFrame(rows, SCHEMA), "vec_id % 10 = 0")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
