@@ -12,10 +12,13 @@ from __future__ import annotations
 
 import json
 import re
-from bisect import bisect_left
 from collections import defaultdict
+from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import product
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,8 +37,6 @@ OTHER_NAME = re.compile(rf"(?:(?:site|page|main|top|primary|global|cookie|share|
 COMMENT_NAME = re.compile(rf"(?:{COMMENTS}|hidden)(?:[-_]\w+)?")
 CONTAINERS = frozenset("html body main article section div table tbody tr td center".split())
 SAMPLE_PAGES = 6
-#: Rows of children with more pairs than this are aligned in linear time.
-MOST_PAIRS = 6_400
 
 
 def is_other(node: Node) -> bool:
@@ -58,52 +59,134 @@ def content_root(root: Node) -> Node:
     return root
 
 
-def pairs_in_order(left: list[Node], right: list[Node]) -> list[tuple[Node, Node]]:
-    """Pairs each child with the next one of the same tag and label, in linear time."""
-    places = defaultdict(list)
-    for j, node in enumerate(right):
-        places[node.tag, node.label].append(j)
-    found, after = [], 0
-    for node in left:
-        equals = places.get((node.tag, node.label), [])
-        at = bisect_left(equals, after)
-        if at < len(equals):
-            found.append((node, right[equals[at]]))
-            after = equals[at] + 1
-    return found
+class Kind(NamedTuple):
+    """What subtrees of one kind have in common; ``shape`` is the kind without texts, ``texts`` are those of all its nodes."""
+
+    name: tuple[str, str]
+    text: tuple[str, ...]
+    children: tuple[int, ...]
+    texts: frozenset[tuple[str, ...]]
+    shape: int
+
+
+class TreeMatcher:
+    """Sizes of the largest matchings between the subtrees of two pages.
+
+    Texts that stand on one page only cannot be equal, so subtrees that differ in nothing else are of one kind.  Each pair of
+    kinds is compared once, and pairs without a common text by their shapes.  Long rows of similar children thus need few
+    comparisons.  Sizes are counted in millionths of a node.
+    """
+
+    def __init__(self, a: Node, b: Node):
+        pages = [[a], [b]]
+        for page in pages:
+            for node in page:
+                page.extend(node.elements)
+        texts = [{own_texts(node) for node in page} for page in pages]
+        self.common = (texts[0] & texts[1]) - {()}
+        self.numbers: dict[tuple, int] = {}
+        self.kinds: list[Kind] = []
+        self.sizes: dict[tuple[int, int], int] = {}
+        self.kind_of: dict[int, int] = {}
+        for page in pages:
+            for node in reversed(page):
+                text = own_texts(node)
+                self.kind_of[id(node)] = self.number((node.tag, node.label), text if text in self.common else (), self.row(node))
+
+    def row(self, node: Node) -> tuple[int, ...]:
+        """The kinds of a node's children."""
+        return tuple(self.kind_of[id(child)] for child in node.elements)
+
+    def number(self, name: tuple[str, str], text: tuple[str, ...], children: tuple[int, ...]) -> int:
+        key = name, text, children
+        if key not in self.numbers:
+            texts = frozenset([text] if text else []).union(*(self.kinds[c].texts for c in children))
+            shape = self.number(name, (), tuple(self.kinds[c].shape for c in children)) if texts else len(self.kinds)
+            self.numbers[key] = len(self.kinds)
+            self.kinds.append(Kind(name, text, children, texts, shape))
+        return self.numbers[key]
+
+    def size(self, x: int, y: int) -> int:
+        a, b = self.kinds[x], self.kinds[y]
+        if a.texts.isdisjoint(b.texts):
+            x, y = a.shape, b.shape
+            a, b = self.kinds[x], self.kinds[y]
+        if (x, y) not in self.sizes:
+            total = 0
+            if a.name == b.name:
+                for pair in self.compared(a.children, b.children):
+                    self.size(*pair)
+                total = 1_000_000 + (a.text == b.text != ()) + self.align(a.children, b.children)[0]
+            self.sizes[x, y] = total
+        return self.sizes[x, y]
+
+    def holders(self, row: tuple[int, ...]) -> dict[tuple[str, ...], list[int]]:
+        """The different kinds of a row that have each text."""
+        found = defaultdict(list)
+        for kind in dict.fromkeys(row):
+            for text in self.kinds[kind].texts:
+                found[text].append(kind)
+        return found
+
+    def compared(self, left: tuple[int, ...], right: tuple[int, ...]) -> Iterator[tuple[int, int]]:
+        """The pairs of kinds from which all sizes between two rows follow."""
+        yield from product(*({self.kinds[kind].shape for kind in row} for row in (left, right)))
+        holders = self.holders(right)
+        for x in set(left):
+            yield from ((x, y) for text in self.kinds[x].texts for y in holders.get(text, ()))
+
+    def align(self, left: tuple[int, ...], right: tuple[int, ...]) -> tuple[int, list[tuple[np.ndarray, np.ndarray]]]:
+        """The largest sum of sizes over pairs in order, and for each place whether it is paired or the left child skipped."""
+        best, steps = np.zeros(len(right) + 1, dtype=np.int64), []
+        if not left or not right:
+            return 0, steps
+        number = {kind: i for i, kind in enumerate(dict.fromkeys(right))}
+        places, holders, by_shape = np.array([number[kind] for kind in right]), self.holders(right), {}
+        for x in left:
+            shape = self.kinds[x].shape
+            if shape not in by_shape:
+                by_shape[shape] = np.array([self.size(shape, self.kinds[y].shape) for y in number], dtype=np.int64)
+            sizes = by_shape[shape]
+            if alike := {y for text in self.kinds[x].texts for y in holders.get(text, ())}:
+                sizes = sizes.copy()
+                for y in alike:
+                    sizes[number[y]] = self.size(x, y)
+            sizes = sizes[places]
+            paired = np.where(sizes > 0, best[:-1] + sizes, -1)
+            after = np.zeros_like(best)
+            np.maximum.accumulate(np.maximum(paired, best[1:]), out=after[1:])
+            steps.append((np.packbits(paired == after[1:]), np.packbits(best[1:] == after[1:])))
+            best = after
+        return int(best[-1]), steps
+
+    def pairs(self, a: Node, b: Node) -> list[tuple[Node, Node]]:
+        """The pairs of nodes of the largest matching of two trees whose roots match."""
+        found = [(a, b)]
+        for x, y in found:
+            left, right = x.elements, y.elements
+            steps = self.align(self.row(x), self.row(y))[1]
+            i, j = len(left), len(right)
+            while i and j:
+                paired, skipped = (bits[(j - 1) // 8] >> (7 - (j - 1) % 8) & 1 for bits in steps[i - 1])
+                if paired:
+                    found.append((left[i - 1], right[j - 1]))
+                i, j = i - bool(paired or skipped), j - bool(paired or not skipped)
+        return found
+
+
+def own_texts(node: Node) -> tuple[str, ...]:
+    return tuple(c for c in node.children if isinstance(c, str) and not c.isspace())
 
 
 def tree_matching(a: Node, b: Node) -> tuple[float, list[tuple[Node, Node]]]:
     """The size of the largest matching of two trees and its pairs of nodes.
 
     Among matchings of equal size, the one with more equal texts wins; each such text adds a millionth to the size.
-    Long rows of children are paired in order instead, as trying all their pairs would take too long.
     """
     if a.tag != b.tag or a.label != b.label:
         return 0, []
-    left, right = a.elements, b.elements
-    texts = [[c for c in n.children if isinstance(c, str) and not c.isspace()] for n in (a, b)]
-    own = 1 + (1e-6 if texts[0] and texts[0] == texts[1] else 0)
-    if len(left) * len(right) > MOST_PAIRS:
-        below = [tree_matching(x, y) for x, y in pairs_in_order(left, right)]
-        return own + sum(size for size, _ in below), [(a, b), *(pair for _, pairs in below for pair in pairs)]
-    best = [[(0, None)] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, x in enumerate(left, 1):
-        for j, y in enumerate(right, 1):
-            size, pairs = tree_matching(x, y)
-            options = [(best[i - 1][j - 1][0] + size, pairs), (best[i - 1][j][0], "up"), (best[i][j - 1][0], "left")]
-            best[i][j] = max(options if size else options[1:], key=lambda option: option[0])
-    i, j, matched = len(left), len(right), [(a, b)]
-    while i and j:
-        step = best[i][j][1]
-        if step == "up":
-            i -= 1
-        elif step == "left":
-            j -= 1
-        else:
-            matched += step
-            i, j = i - 1, j - 1
-    return best[-1][-1][0] + own, matched
+    matcher = TreeMatcher(a, b)
+    return matcher.size(matcher.kind_of[id(a)], matcher.kind_of[id(b)]) / 1_000_000, matcher.pairs(a, b)
 
 
 def own_text(node: Node) -> str:

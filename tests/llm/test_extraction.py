@@ -40,6 +40,22 @@ def test_tree_matching_is_the_largest_ordered_mapping():
         assert all(x.tag == y.tag for x, y in pairs) and len({id(x) for x, _ in pairs}) == len(pairs)
 
 
+@pytest.mark.parametrize("n", [5, 90, 3_000])
+def test_long_rows_have_the_largest_matching_too(n):
+    """The first child stands last in the other tree, where pairing it would leave out all others."""
+    rows = [[f"<li><b>{i} {k}</b> reply</li>" for k in range(n)] for i in (0, 1)]
+    rows[0].insert(0, "<li class=x>moved</li>")
+    rows[1].append("<li class=x>moved</li>")
+    trees = [parse(f"<ul>{''.join(row)}</ul>") for row in rows]
+    size, pairs = tree_matching(*trees)
+    assert len(pairs) == 2 + 2 * n and round(size) == 2 + 2 * n
+
+
+def test_deeply_nested_pages_are_matched():
+    page = "<div>" * 390 + "text" + "</div>" * 390
+    assert len(tree_matching(parse(page), parse(page))[1]) == 391
+
+
 def test_blocks_of_careless_markup():
     html = ("<p>one<br>two &amp; three<p><b>four</b> <i>fi<!-- x -->ve</i> a < b<script>var t = '</p>';</script>"
             "<ul><li>six<li>sev&nbsp;en</ul></div>eight<td title='>'>nine")
