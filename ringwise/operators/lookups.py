@@ -17,7 +17,6 @@ from ringwise.functions.identity import hash_value
 from ringwise.functions.times import hour_floor
 from ringwise.session import materialize
 
-IDENTITY = ["label", "hashed_value"]
 
 
 def with_next(rows: DataFrame, keys: list[str], at: str = "at") -> DataFrame:
@@ -49,18 +48,19 @@ def running_totals(rows: DataFrame, keys: list[str], before: dict[str, Column],
 def identity_links(identities: DataFrame, nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """When each identity was first linked to each other node, and whether any of its own nodes has reported fraud.
 
-    Returns (label, hashed_value, at), one row for each linked node, and (label, hashed_value, fraud_reported).
+    ``identities`` has (identity, label, value).  Returns (identity, at), one row for each linked node, and
+    (identity, fraud_reported).
     """
-    own = (nodes.select("node_id", F.explode("labels").alias("label"), hash_value(F.col("value")).alias("hashed_value"), "fraud_count")
-                .join(identities, IDENTITY, "left_semi").distinct())
+    own = (nodes.select("node_id", F.explode("labels").alias("label"), "value", "fraud_count")
+                .join(identities, ["label", "value"]).select("identity", "node_id", "fraud_count").distinct())
     own = materialize(own, "looked-up-nodes")
     dated = edges.where(F.col("first_seen").isNotNull() & (F.col("src") != F.col("dst")))
     ends = dated.select(F.col("src").alias("node_id"), F.col("dst").alias("other"), "first_seen").unionByName(
         dated.select(F.col("dst").alias("node_id"), F.col("src").alias("other"), "first_seen"))
-    links = ends.join(own.select(*IDENTITY, "node_id"), "node_id").groupBy(*IDENTITY, "other").agg(F.min("first_seen").alias("at"))
+    links = ends.join(own.select("identity", "node_id"), "node_id").groupBy("identity", "other").agg(F.min("first_seen").alias("at"))
     links = (links.join(nodes.select(F.col("node_id").alias("other")), "other", "left_semi")
-                  .join(own.select(*IDENTITY, F.col("node_id").alias("other")), [*IDENTITY, "other"], "left_anti"))
-    return links.select(*IDENTITY, "at"), own.groupBy(*IDENTITY).agg(F.max(F.coalesce(F.col("fraud_count") > 0, F.lit(False))).alias("fraud_reported"))
+                  .join(own.select("identity", F.col("node_id").alias("other")), ["identity", "other"], "left_anti"))
+    return links.select("identity", "at"), own.groupBy("identity").agg(F.max(F.coalesce(F.col("fraud_count") > 0, F.lit(False))).alias("fraud_reported"))
 
 
 def lookup_features(lookups: DataFrame, nodes: DataFrame, edges: DataFrame, days: int = 7) -> DataFrame:
@@ -69,19 +69,23 @@ def lookup_features(lookups: DataFrame, nodes: DataFrame, edges: DataFrame, days
     ``previous_ts``, ``lookups_<days>d`` and ``merchants_<days>d`` look at earlier lookups of the identity by any merchant,
     ``links`` at the source graph's edges first seen up to then.  ``fraud_reported`` is the target.  Later rows change
     no feature.  A repeated ``request_id`` counts once; lookups without a time take no part.
+
+    Identities are numbered, so that their many instants are shuffled by a number and not by a hash of 64 characters.
     """
-    seen = lookups.where(F.col("request_ts").isNotNull()).dropDuplicates(["request_id"]).select(
-        "request_id", "merchant_id", "request_ts", "label", hash_value(F.col("value")).alias("hashed_value"))
+    seen = lookups.where(F.col("request_ts").isNotNull() & F.col("value").isNotNull()).select(
+        "request_id", "merchant_id", "request_ts", "label", "value").dropDuplicates(["request_id"])
     seen = materialize(seen, "lookups")
-    links, fraud = identity_links(seen.select(*IDENTITY).distinct(), nodes, edges)
+    identities = materialize(seen.select("label", "value").distinct().withColumn("identity", F.monotonically_increasing_id()), "identities")
+    seen = materialize(seen.join(identities, ["label", "value"]).drop("label", "value"), "numbered-lookups")
+    links, fraud = identity_links(identities, nodes, edges)
 
     window = F.make_dt_interval(F.lit(days))
     columns = ["previous", "lookups", "merchants", "links"]
-    by_merchant = with_next(seen.groupBy(*IDENTITY, "merchant_id", F.col("request_ts").alias("at")).agg(F.count("*").alias("n")),
-                            [*IDENTITY, "merchant_id"])
+    by_merchant = with_next(seen.groupBy("identity", "merchant_id", F.col("request_ts").alias("at")).agg(F.count("*").alias("n")),
+                            ["identity", "merchant_id"])
 
     def changes(rows: DataFrame, at: Column, **values: Column) -> DataFrame:
-        return rows.select(*IDENTITY, at.alias("at"), *[values.get(c, F.lit(None)).cast(
+        return rows.select("identity", at.alias("at"), *[values.get(c, F.lit(None)).cast(
             "timestamp_ntz" if c == "previous" else "bigint").alias(c) for c in columns])
 
     passed = F.col("at") + window
@@ -90,12 +94,13 @@ def lookup_features(lookups: DataFrame, nodes: DataFrame, edges: DataFrame, days
                 .unionByName(changes(by_merchant, F.coalesce(F.least("next", passed), passed), merchants=F.lit(-1)))
                 .unionByName(changes(links, F.col("at"), links=F.lit(1))))
     before = {"previous": F.max("previous"), "lookups": F.sum("lookups"), "merchants": F.sum("merchants")}
-    totals = running_totals(timeline, IDENTITY, before, {"links": F.sum("links")}).withColumnRenamed("at", "request_ts")
+    totals = running_totals(timeline, ["identity"], before, {"links": F.sum("links")}).withColumnRenamed("at", "request_ts")
 
     def total(name: str) -> Column:
         return F.coalesce(name, F.lit(0)) + F.coalesce(f"{name}_hours", F.lit(0))
 
-    return seen.join(totals, [*IDENTITY, "request_ts"]).join(fraud, IDENTITY, "left").select(
-        "request_id", "merchant_id", "request_ts", *IDENTITY, F.coalesce("previous", "previous_hours").alias("previous_ts"),
+    known = identities.join(fraud, "identity", "left")
+    return seen.join(totals, ["identity", "request_ts"]).join(known, "identity").select(
+        "request_id", "merchant_id", "request_ts", "label", hash_value(F.col("value")).alias("hashed_value"), F.coalesce("previous", "previous_hours").alias("previous_ts"),
         total("lookups").alias(f"lookups_{days}d"), total("merchants").alias(f"merchants_{days}d"), total("links").alias("links"),
         F.coalesce("fraud_reported", F.lit(False)).alias("fraud_reported"))
