@@ -128,7 +128,8 @@ def identity_windows(spark: SparkSession, root: str, window_hours: int = 24, sli
     A request at time t falls in the windows ``[s, s + window)`` whose start s is
     a multiple of the slide (counted from midnight; the slide divides 24 hours)
     with ``t - window < s <= t``.  Hours are added up before they are dealt to
-    their windows.
+    their windows.  An identity's hours meet in one task for each day on which
+    their windows start, so each hour is sent for two days, not for all its windows.
     """
     if 24 % slide_hours or window_hours % slide_hours:
         raise ValueError("the slide must divide both 24 hours and the window")
@@ -136,12 +137,17 @@ def identity_windows(spark: SparkSession, root: str, window_hours: int = 24, sli
         F.sum("lookups").alias("lookups"))
     # Latest window start at or before the request, on the wall clock (slides divide the day).
     first = F.col("hour") - F.make_dt_interval(F.lit(0), F.hour("hour") % slide_hours)
+    earliest = first - F.make_dt_interval(F.lit(0), F.lit(window_hours - slide_hours))
+    days = F.explode(F.sequence(F.to_date(earliest), F.to_date(first)))
+    place = ["label", "value", "start_day"]
+    dealt = hours.select("label", "value", "merchant_id", "lookups", first.alias("first"), days.alias("start_day")).repartition(*place)
     steps = F.explode(F.sequence(F.lit(0), F.lit(window_hours // slide_hours - 1)))
-    windows = hours.select("*", steps.alias("k")).withColumn(
-        "window_start", first - F.make_dt_interval(F.lit(0), F.col("k") * slide_hours))
-    per_merchant = windows.groupBy("label", "value", "window_start", "merchant_id").agg(F.sum("lookups").alias("n"))
-    return per_merchant.groupBy("label", "value", "window_start").agg(
-        F.sum("n").alias("lookups"), F.count("merchant_id").alias("merchants"))
+    windows = dealt.select("*", steps.alias("k")).withColumn(
+        "window_start", F.col("first") - F.make_dt_interval(F.lit(0), F.col("k") * slide_hours))
+    windows = windows.where(F.to_date("window_start") == F.col("start_day"))
+    per_merchant = windows.groupBy(*place, "window_start", "merchant_id").agg(F.sum("lookups").alias("n"))
+    return per_merchant.groupBy(*place, "window_start").agg(
+        F.sum("n").alias("lookups"), F.count("merchant_id").alias("merchants")).drop("start_day")
 
 
 SEEN_SEEDS = "merchant_id STRING, event STRING, label STRING, value STRING, request_ts TIMESTAMP_NTZ"

@@ -204,3 +204,10 @@ def test_fraud_alerts(spark, split, data_root, scratch_dir, monkeypatch):
         J.fraud_alerts(J.read_log_stream(spark, folder, 1), rings, table, checkpoint)
     found = T.appended_rows(spark, table, J.ALERTS)
     assert_same_rows(found.toPandas(), pd.DataFrame(expected, columns=found.columns))
+
+
+def test_hours_are_shuffled_before_they_are_dealt_to_windows(spark, scratch_dir):
+    from ringwise.streaming.jobs import identity_windows
+    windows = identity_windows(spark, os.path.join(scratch_dir, "none"))
+    above = windows._jdf.queryExecution().executedPlan().toString().split("Generate explode(")[0]
+    assert "HashAggregate" in above and "Exchange" not in above
