@@ -79,7 +79,6 @@ def run_nightly_merge(spark: SparkSession, base_dir: str, store: str, as_of: dt.
     new = sync_all(spark, base_dir, as_of.date() - dt.timedelta(days=1), as_of.date())
     merged = Y.sync_merge(new, old_nodes, old_edges, as_of, by=[M])
     merged.nodes = materialize(retention_job(merged.nodes, read_table(spark, base_dir, "merchants"), as_of), "merged-nodes")
-    merged.edges = materialize(merged.edges, "merged-edges")
     snapshot = os.path.join(store, f"run={as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
     report = materialize(run_report(merged, old_nodes), "nightly-report")
     Y.write_merchant_snapshots(merged.nodes.drop("changed"), merged.edges, snapshot, report)

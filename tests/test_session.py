@@ -1,6 +1,9 @@
 """Session helpers: shared working folders and intermediate tables."""
 
 import os
+import time
+
+from pyspark.sql import functions as F
 
 from ringwise import session
 
@@ -19,3 +22,20 @@ def test_materialize_and_release(spark, scratch_dir):
 def test_work_dirs_are_fresh_and_below_the_checkpoint_folder(spark):
     a, b = session.work_dir(spark, "x"), session.work_dir(spark, "x")
     assert a != b and a.startswith(session.checkpoint_root(spark))
+
+
+def test_used_shuffle_files_do_not_stay(spark):
+    """A job of many steps would otherwise hold the shuffles of all of them on its disks."""
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        files = manager.getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
+
+    before = shuffles()
+    df = session.materialize(spark.range(10_000).groupBy((F.col("id") % 97).alias("key")).count(), "counts")
+    deadline = time.monotonic() + 10
+    while shuffles() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert df.count() == 97
