@@ -20,7 +20,10 @@ merchant, in the same plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringwise.session import materialize
@@ -108,15 +111,23 @@ def components_by_key(vertices: DataFrame, edges: DataFrame, by=(), vertex: str
     Each distinct vertex gets a compact 64-bit id once; the rounds shuffle those
     ids instead of the keys, and each component is finally labelled with its
     smallest key.  Ids are unique across ``by`` groups and edges never cross
-    groups, so the rounds need no grouping columns.
+    groups, so the rounds need no grouping columns.  Edges with an end that is no
+    vertex are ignored.  The ends of edges find their
+    ids by 128-bit digests of group and key, which are a fraction of the keys' size.
     """
     by = list(by)
+
+    def digest(key: str) -> Column:
+        return F.unhex(F.md5(F.to_json(F.struct(*by, F.col(key).alias("key"))))) if by else F.unhex(F.md5(F.col(key).cast("string")))
+
     ids = materialize(vertices.select(*by, vertex).distinct()
                       .withColumn("vid", F.monotonically_increasing_id()), "component-ids")
-    src = ids.select(*by, F.col(vertex).alias("src"), F.col("vid").alias("s"))
-    dst = ids.select(*by, F.col(vertex).alias("dst"), F.col("vid").alias("d"))
-    links = edges.join(src, [*by, "src"]).join(dst, [*by, "dst"]).select(F.col("s").alias("src"),
-                                                                          F.col("d").alias("dst"))
+    complete = [F.col(c).isNotNull() for c in by]
+    known = ids.where(reduce(and_, complete, F.col(vertex).isNotNull())).select(digest(vertex).alias("key"), "vid")
+    ends = edges.where(reduce(and_, complete, F.col("src").isNotNull() & F.col("dst").isNotNull())).select(
+        digest("src").alias("src"), digest("dst").alias("dst"))
+    links = (ends.join(known.toDF("src", "s"), "src").join(known.toDF("dst", "d"), "dst")
+                 .select(F.col("s").alias("src"), F.col("d").alias("dst")))
     comp = connected_components(ids.select(F.col("vid").alias("id")), links, max_rounds=max_rounds)
     keyed = ids.join(comp.withColumnRenamed("id", "vid"), "vid")
     smallest = keyed.groupBy("component").agg(F.min(vertex).alias("_key"))
