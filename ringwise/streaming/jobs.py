@@ -198,9 +198,11 @@ def fraud_alerts(logs: DataFrame, ring_fraud: DataFrame, root: str, checkpoint:
     wanted = logs.where(F.col("event").isin(list(EVENT_LABELS)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Requests are shuffled by a digest of 16 bytes, a quarter of the hash.
         found = body_verdict(batch).where(F.col("value").isNotNull()).select(
-            "request_id", "merchant_id", "event", "request_ts", "label", hash_value(F.col("value")).alias("hashed_value"))
-        alerts = found.join(ring_fraud, ["merchant_id", "label", "hashed_value"]).dropDuplicates(["request_id"])
+            "request_id", "merchant_id", "event", "request_ts", "label", F.unhex(F.md5(hash_value(F.col("value")))).alias("digest"))
+        known = ring_fraud.withColumn("digest", F.unhex(F.md5("hashed_value")))
+        alerts = found.join(known, ["merchant_id", "label", "digest"]).drop("digest").dropDuplicates(["request_id"])
         earlier = appended_rows(spark, root, ALERTS, before=batch_id)
         append_rows(alerts.join(earlier, "request_id", "left_anti"), root, batch_id)
 
