@@ -51,7 +51,7 @@ def refresh_graphs(stored: DataFrame, stored_edges: DataFrame, nodes: DataFrame,
     merged = materialize(edge_upsert(stored_edges, links.select(M, *EDGE_COLUMNS, "edge_id"), [M]), "refreshed-edges")
 
     verts = X.vertices(old)
-    rings = X.ring_labels(verts, X.simple_pairs(verts, merged)).join(verts, [M, "id"]).select(M, *NODE_KEY, "ring_id")
+    rings = X.ring_labels(verts, X.linked_keys(merged)).join(verts, [M, "id"]).select(M, *NODE_KEY, "ring_id")
     fresh = fresh.join(rings, [M, *NODE_KEY], "left").withColumn("component_id", F.col("ring_id"))
     return materialize(fresh.select(M, *NODE_COLUMNS, "fraud_change"), "refreshed-nodes"), merged
 
