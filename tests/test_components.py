@@ -3,6 +3,7 @@
 import pytest
 
 from ringwise.operators.components import _large_star, connected_components
+from ringwise.operators.merge import unify_by_paths
 from tests.reference_model import rings
 
 
@@ -35,3 +36,14 @@ def test_components_do_not_depend_on_the_treatment_of_hubs(spark, hub_links):
     found = connected_components(spark.createDataFrame([(v,) for v in vertices], "id bigint"),
                                  spark.createDataFrame(pairs, "src bigint, dst bigint"), hub_links=hub_links)
     assert {r.id: r.component for r in found.collect()} == rings(vertices, pairs)
+
+
+def test_ring_ids_are_unified_without_shuffling_the_keys_of_nodes(spark, small_parts):
+    nodes = spark.createDataFrame([("m", "a", "1", "r2"), ("m", "a", "2", "r1"), ("m", "a", "3", None), ("n", "a", "1", "r2"), (None, "a", "1", "r2")],
+                                  "merchant_id string, label string, hashed_value string, component_id string")
+    edges = spark.createDataFrame([(m, "a", "1", "a", x) for m in "mn" for x in "23"],
+                                  "merchant_id string, src_label string, src_hash string, dst_label string, dst_hash string")
+    unified = unify_by_paths(nodes, edges, ["merchant_id"])
+    assert "hashpartitioning(merchant_id" not in unified._jdf.queryExecution().executedPlan().toString()
+    assert {(r.merchant_id, r.hashed_value): r.component_id for r in unified.collect()} == {
+        ("m", "1"): "r1", ("m", "2"): "r1", ("m", "3"): None, ("n", "1"): "r2", (None, "1"): None}
