@@ -6,6 +6,7 @@ import time
 from pyspark.sql import functions as F
 
 from ringwise import session
+from ringwise.operators.components import connected_components
 
 
 def test_materialize_and_release(spark, scratch_dir):
@@ -24,18 +25,30 @@ def test_work_dirs_are_fresh_and_below_the_checkpoint_folder(spark):
     assert a != b and a.startswith(session.checkpoint_root(spark))
 
 
-def test_used_shuffle_files_do_not_stay(spark):
-    """A job of many steps would otherwise hold the shuffles of all of them on its disks."""
-    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+def shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
 
-    def shuffles():
-        files = manager.getAllFiles()
-        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
 
-    before = shuffles()
-    df = session.materialize(spark.range(10_000).groupBy((F.col("id") % 97).alias("key")).count(), "counts")
-    deadline = time.monotonic() + 10
-    while shuffles() - before and time.monotonic() < deadline:
+def left_after(spark, before, seconds=10):
+    """Shuffle files that are new and still there after a while."""
+    deadline = time.monotonic() + seconds
+    while shuffle_files(spark) - before and time.monotonic() < deadline:
         time.sleep(0.1)
-    assert not shuffles() - before
+    return shuffle_files(spark) - before
+
+
+def test_used_shuffle_files_do_not_stay(spark):
+    """A job of many steps would otherwise hold the shuffles of all of them on its disks."""
+    before = shuffle_files(spark)
+    df = session.materialize(spark.range(10_000).groupBy((F.col("id") % 97).alias("key")).count(), "counts")
+    assert not left_after(spark, before)
     assert df.count() == 97
+
+
+def test_the_search_for_components_leaves_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    links = spark.range(200).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    found = connected_components(spark.range(201), links)
+    assert not left_after(spark, before)
+    assert found.where("component = 0").count() == 201
