@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwise.llm.samples import sample_with_labels
+from ringwise.llm.samples import in_order, labelled_sample
 from ringwise.llm.tokens import blocks
 from ringwise.llm.words import WordScores
 
@@ -234,6 +234,20 @@ def fit_toxicity(sample: list[tuple[str, int]], landmarks: int = 400, rounds: in
     return machine
 
 
+def fit_in_task(sample: DataFrame) -> StringKernelMachine:
+    """``fit_toxicity`` for a bounded sample of (text, label) rows, in one task: the driver only receives the machine."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        machine = fit_toxicity(in_order(pair for batch in batches for pair in zip(*(c.to_pylist() for c in batch.columns))))
+        yield pa.RecordBatch.from_pylist([{"weights": machine.weights.tobytes(), "bias": float(machine.bias), "curve": machine.curve.tolist()}])
+
+    found = sample.select("text", F.col("label").cast("int")).repartition(1).mapInArrow(
+        fit, "weights binary, bias double, curve array<double>").first()
+    if found is None:
+        return StringKernelMachine()
+    return StringKernelMachine(np.frombuffer(found.weights, dtype=np.float32), found.bias, np.array(found.curve))
+
+
 def logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
     """Logistic regression with a small ridge penalty, by Newton steps."""
     solution = np.zeros(features.shape[1])
@@ -271,6 +285,6 @@ def document_toxicity(spark: SparkSession, sf_dir: str, per_label: int = 1_500)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", held_out.alias("held_out"))
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where("toxic IN (0, 1)").where(~held_out)
-    machine = fit_toxicity(sample_with_labels(docs, labels, "toxic", per_label))
+    machine = fit_in_task(labelled_sample(docs, labels, "toxic", per_label))
     return score_toxicity(docs, machine).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

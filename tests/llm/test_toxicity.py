@@ -1,8 +1,10 @@
+import os
 import random
 
 import numpy as np
 import pytest
 
+from ringwise.llm import toxicity
 from ringwise.llm.toxicity import (DECAY, fit_toxicity, kernel_against, letters, score_toxicity, squared_hinge,
                                    words_of)
 
@@ -89,3 +91,19 @@ def test_without_both_labels_nothing_is_toxic(spark):
 def test_words():
     assert letters("i.d-0.t9!") == "idot" and letters("12345a") == ""
     assert "abc" in words_of("x, a b c yy")
+
+
+def test_the_machine_is_fitted_outside_the_driver(spark, tmp_path, monkeypatch):
+    """The driver would otherwise keep the memory that fitting takes through all later steps."""
+    driver, fit = os.getpid(), toxicity.fit_toxicity
+
+    def elsewhere(sample):
+        assert os.getpid() != driver
+        return fit(sample)
+
+    monkeypatch.setattr(toxicity, "fit_toxicity", elsewhere)
+    pairs = [(i, text, label) for i, (text, label) in enumerate(sentences(1, 600))]
+    spark.createDataFrame([p[:2] for p in pairs], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([p[::2] for p in pairs], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    found = {r.doc_id: r.predicted for r in toxicity.document_toxicity(spark, str(tmp_path)).collect()}
+    assert sum(found[i] == label for i, _, label in pairs) > 0.95 * len(pairs)
