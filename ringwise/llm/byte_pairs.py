@@ -2,8 +2,8 @@
 
 A text is split into words by the vocabulary's pattern.  Each word starts as an array of its bytes; a fold then merges
 the neighbours of lowest rank until no merge is left.  Ranks come from a public rank file and stand in the plan as
-a literal map.  The most frequent words of all texts are folded once and found by a second literal map; the others are
-folded where they stand, so the result does not depend on how many words that map holds.
+literal tables.  The most frequent words of all texts are folded once and sent to all tasks; the others are folded where
+they stand, so the result does not depend on how many words are sent.
 
 SQL strings hold no arbitrary bytes, so a byte is written as the character of the same number (ISO 8859-1).
 
@@ -17,10 +17,16 @@ import base64
 import hashlib
 import os
 import zlib
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from ringwise.llm.bindings import let
 from ringwise.session import materialize
@@ -40,12 +46,16 @@ SPACE = r"\t-\r \x85\xA0  -     　"
 
 #: Marks around keys of literal maps and around pieces of a word that is being merged; no byte is written as one of them.
 OPEN, CLOSE, END = "Ā", "ā", "Ă"
-#: Ranks are written in so many digits; pieces that cannot be merged have a mark that sorts behind them.
+#: Ranks are written in so many digits.
 RANK_WIDTH = 6
-UNRANKED = "~" * RANK_WIDTH
 #: Words of so many bytes are merged pair by pair.
 SHORT = 200
-NO_LIMIT = 2**31 - 1
+
+#: A piece of a short word is one number: the id that it makes with the next piece, its place in the word, and its own id.
+ID_BITS, PLACE_BITS = 20, 20
+NO_ID = (1 << ID_BITS) - 1
+MADE = ID_BITS + PLACE_BITS
+UNRANKED = NO_ID << MADE
 
 
 def _characters(known: str, later: str) -> str:
@@ -90,35 +100,67 @@ def find(table: Column, key: Column) -> Column:
     return F.substring_index(after, OPEN, 1)
 
 
-def merge_short(word: Column, ranks: Column) -> Column:
-    """The ids of a word, as text, by merging the first of the neighbours of lowest rank until none has a rank.
+def _numbers(values: Iterable[int]) -> Column:
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
 
-    Each piece is written behind its rank with the next one, so that the least piece is the next one to merge.
-    """
 
-    def ranked(left: Column, right: Column) -> Column:
-        rank = find(ranks, F.concat(left, right))
-        return F.concat(F.rpad(rank, RANK_WIDTH, "~"), left)
+class Merges:
+    """Literal tables of the ids of single bytes and of the id that two neighbours make.
 
-    def text(piece: Column) -> Column:
-        return F.substring(piece, RANK_WIDTH + 1, NO_LIMIT)
+    A pair is one number.  Its remainder by ``groups`` gives a shift, and with this shift its remainder by ``size`` is a
+    slot of its own.  Both remainders together tell all pairs apart, so that a free shift exists for each group.
+    """
 
-    def merged(pieces: Column, place: Column) -> Column:
-        both = F.concat(text(F.get(pieces, place - 1)), text(F.get(pieces, place)))
-        before = F.when(place > 1, F.array(ranked(text(F.get(pieces, place - 2)), both))).otherwise(F.array().cast("array<string>"))
-        after = F.when(place + 1 < F.size(pieces), ranked(both, text(F.get(pieces, place + 1)))).otherwise(F.concat(F.lit(UNRANKED), both))
-        return F.flatten(F.array(F.slice(pieces, F.lit(1), F.greatest(place - 2, F.lit(0))), before, F.array(after),
-                                 F.slice(pieces, place + 2, F.size(pieces))))
+    def __init__(self, ranks: dict[str, str]):
+        ids = {token: int(rank) for token, rank in ranks.items()}
+        self.end = max(ids.values()) + 1  # stands at both ends of a word
+        splits = ((ids.get(token[:i]), ids.get(token[i:]), made) for token, made in ids.items() for i in range(1, len(token)))
+        pairs = {left * (self.end + 1) + right: made for left, right, made in splits if left is not None and right is not None}
+        self.size, self.groups = 2 * len(pairs) + 1, 1
+        while self.groups * self.size < (self.end + 1) ** 2 or 4 * self.groups < len(pairs):
+            self.groups *= 2
+        members: dict[int, list[int]] = {}
+        for pair in pairs:
+            members.setdefault(pair % self.groups, []).append(pair)
+        slots, shifts = [-1] * self.size, [0] * self.groups
+        for group, own in sorted(members.items(), key=lambda item: -len(item[1])):
+            while any(slots[(pair + shifts[group]) % self.size] >= 0 for pair in own):
+                shifts[group] += 1 + group % 97
+            for pair in own:
+                slots[(pair + shifts[group]) % self.size] = pair << ID_BITS | pairs[pair]
+        self.tables = F.array(_numbers(slots), _numbers(shifts), _numbers(ids[chr(byte)] for byte in range(256)))
+
+    def made(self, tables: Column, left: Column, right: Column) -> Column:
+        """The id that two neighbours make, or ``NO_ID``."""
+        pair = left * (self.end + 1) + right
+        slot = (pair + F.get(F.get(tables, 1), (pair % self.groups).cast("int"))) % self.size
+        # What is left is small only if the slot holds this pair; an empty slot is negative.
+        rest = F.get(F.get(tables, 0), slot.cast("int")).bitwiseXOR(F.shiftleft(pair, ID_BITS))
+        return F.least(rest.bitwiseAND(F.lit(2**63 - 1)), F.lit(NO_ID).cast("long"))
+
+
+def merge_short(word: Column, merges: Merges, tables: Column) -> Column:
+    """The ids of a word by merging the first of the neighbours of lowest rank until none has a rank."""
+
+    def own(piece: Column) -> Column:
+        return piece.bitwiseAND(F.lit(NO_ID).cast("long"))
+
+    def joined(pieces: Column, least: Column, place: Column) -> Column:
+        new, before = F.shiftright(least, MADE), F.get(pieces, place - 2)
+        left = F.shiftleft(merges.made(tables, own(before), new), MADE) + before % (1 << MADE)
+        here = F.shiftleft(merges.made(tables, new, own(F.get(pieces, place + 1))), MADE) + (least % (1 << MADE) - own(least) + new)
+        return F.flatten(F.array(F.slice(pieces, F.lit(1), place - 2), F.array(left, here), F.slice(pieces, place + 2, F.size(pieces))))
 
     def step(pieces: Column, _: Column) -> Column:
         return let(F.array_min(pieces), lambda least: F.when(least < UNRANKED, let(
-            F.array_position(pieces, least).cast("int"), lambda place: merged(pieces, place))).otherwise(pieces))
+            F.array_position(pieces, least).cast("int"), lambda place: joined(pieces, least, place))).otherwise(pieces))
 
-    size = F.length(word)
-    start = F.transform(F.sequence(F.lit(1), size), lambda i: F.when(
-        i < size, ranked(F.substring(word, i, F.lit(1)), F.substring(word, i + 1, F.lit(1)))).otherwise(F.concat(F.lit(UNRANKED), F.right(word, F.lit(1)))))
-    return F.aggregate(F.sequence(F.lit(1), size), start, step, lambda pieces: F.array_join(
-        F.transform(pieces, lambda piece: find(ranks, text(piece))), " "))
+    size, end = F.length(word), F.array(F.lit(UNRANKED + merges.end))
+    letters = F.transform(F.sequence(F.lit(1), size), lambda i: F.get(F.get(tables, 2), F.ascii(F.substring(word, i, F.lit(1)))))
+    start = let(letters, lambda ids: F.flatten(F.array(end, F.transform(ids, lambda left, i: F.shiftleft(merges.made(
+        tables, left, F.coalesce(F.get(ids, i + 1), F.lit(merges.end))), MADE) + F.shiftleft(i.cast("long"), ID_BITS) + left), end)))
+    return F.aggregate(F.sequence(F.lit(2), F.greatest(size, F.lit(2))), start, step, lambda pieces: F.transform(
+        F.slice(pieces, F.lit(2), F.size(pieces) - 2), lambda piece: own(piece).cast("int")))
 
 
 def _pieces(marked: Column) -> Column:
@@ -153,47 +195,99 @@ def _bytes(text: Column) -> Column:
     return F.decode(F.encode(text, "UTF-8"), "ISO-8859-1")
 
 
-def word_ids(word: Column, ranks: Column) -> Column:
-    """The ids of a word, as text: its own, if the vocabulary has it, else those of its merged bytes.
+def _listed(ids: Column) -> Column:
+    return F.split(ids, " ").cast("array<int>")
 
-    ``word`` and ``ranks`` have one character for each byte.
-    """
-    return let(ranks, lambda table: let(find(table, word), lambda own: F.when(own != "", own).when(
-        F.length(word) <= SHORT, merge_short(word, table)).otherwise(merge_long(word, table))))
+
+def ids_of_words(words: Column, ranks: dict[str, str]) -> Column:
+    """The ids of each word of an array: its own, if the vocabulary has it, else those of its merged bytes."""
+    merges = Merges(ranks)
+
+    def ids(word: Column, table: Column, tables: Column) -> Column:
+        return let(find(table, word), lambda own: F.when(own != "", F.array(own.cast("int"))).when(
+            F.length(word) <= SHORT, merge_short(word, merges, tables)).otherwise(_listed(merge_long(word, table))))
+
+    # The words are bound first: they may come from a Python function, which can't stand inside a lambda.
+    return let(words, lambda items: let(literal_map(ranks), lambda table: let(merges.tables, lambda tables: F.transform(
+        items, lambda word: let(_bytes(word), lambda data: ids(data, table, tables))))))
 
 
 def split_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(split_pattern()), F.lit(0))
 
 
-def frequent_words(docs: DataFrame, ranks: Column, most: int, text_col: str = "text") -> dict[str, str]:
-    """The ``most`` most frequent words of all texts with their ids."""
-    top = docs.select(F.explode(split_words(F.col(text_col))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    top = materialize(top.orderBy(F.desc("n"), "word").limit(most).select(_bytes(F.col("word")).alias("word")), "frequent-words")
-    return {r.word: r.ids for r in top.repartition(32).select("word", word_ids(F.col("word"), ranks).alias("ids")).collect()}
+def frequent_words(docs: DataFrame, ranks: dict[str, str], most: int, text_col: str = "text") -> pa.Table:
+    """The most frequent words of all texts with their ids: all that occur so often that they are ``most`` at most."""
+    counts = docs.select(F.explode(split_words(F.col(text_col))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    counts = materialize(counts, "word-counts")
+    # Counts from a thousand up are taken together, so that few rows are gathered.
+    sizes = sorted(counts.groupBy(F.least("n", F.lit(1000)).alias("n")).count().collect(), reverse=True)
+    least = next((r.n + 1 for r, total in zip(sizes, accumulate(r["count"] for r in sizes)) if total > most), 1)
+    frequent = counts.where(F.col("n") >= least) if least <= 1000 else counts.orderBy(F.desc("n"), "word").limit(most)
+    return frequent.select("word", F.get(ids_of_words(F.array("word"), ranks), 0).alias("ids")).toArrow().combine_chunks()
+
+
+def _cut_like(lists: pa.ListArray, inner: pa.Array) -> pa.Array:
+    """Offsets into the values of ``inner``, which has one item for each item of ``lists``."""
+    offsets = lists.offsets.to_numpy()
+    return pa.array(inner.offsets.to_numpy()[offsets - offsets[0]])
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "ids", most_sent: int = 200_000) -> DataFrame:
     """Adds the ids of each whole text (array of int), as the rank file's tokenizer gives them without special tokens.
 
-    ``most_sent`` words are folded beforehand and sent to all texts, a few megabytes; it changes the work, not the ids.
+    ``most_sent`` words are folded beforehand and sent to all tasks, a few megabytes; it changes the work, not the ids.
     """
-    ranks = literal_map(read_ranks(ranks_path))
-    known = literal_map(frequent_words(docs, ranks, most_sent, text_col))
-    ids = F.array_join(F.transform(split_words(F.col(text_col)), lambda word: let(_bytes(word), lambda data: let(
-        find(known, data), lambda ready: F.when(ready != "", ready).otherwise(word_ids(data, ranks))))), " ")
-    return docs.withColumn(ids_col, F.when(F.col(text_col) != "", F.split(ids, " ").cast("array<int>")).otherwise(
-        F.array().cast("array<int>")))
+    ranks = read_ranks(ranks_path)
+    table = frequent_words(docs, ranks, most_sent, text_col)
+    columns = [table.column(i).combine_chunks() for i in (0, 1)] if len(table) else [pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))]
+    sent_words, sent_ids = map(docs.sparkSession.sparkContext.broadcast, columns)
+
+    @F.arrow_udf("places array<int>, others array<string>")
+    def look_up(texts: pa.Array) -> pa.Array:
+        words = texts.flatten()
+        places = pc.index_in(words, sent_words.value)
+        missing = places.is_null()
+        offsets = texts.offsets.to_numpy() - texts.offsets[0].as_py()
+        before = np.append(0, np.cumsum(missing.to_numpy(zero_copy_only=False))).astype(np.int32)
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), places),
+                                           pa.ListArray.from_arrays(pa.array(before[offsets]), words.filter(missing))], ["places", "others"])
+
+    def put_together(places: pa.Array, others: pa.Array) -> pa.Array:
+        known, own = sent_ids.value, others.flatten()
+        found = places.flatten().to_numpy(zero_copy_only=False)
+        missing = np.isnan(found) if found.dtype.kind == "f" else np.zeros(len(found), dtype=bool)
+        found = np.where(missing, len(known) + np.cumsum(missing) - 1, found).astype(np.int64)
+        ids = pa.concat_arrays([known.cast(own.type), own]).take(pa.array(found))
+        return pa.ListArray.from_arrays(_cut_like(places, ids), ids.values)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index(ids_col)
+            yield batch.set_column(at, ids_col, put_together(batch.column(at).field(0), batch.column(at).field(1)))
+
+    words = F.coalesce(split_words(F.col(text_col)), F.array().cast("array<string>"))
+    found = docs.withColumn(ids_col, look_up(words))
+    found = found.withColumn(ids_col, F.struct(F.col(ids_col)["places"], ids_of_words(F.col(ids_col)["others"], ranks)))
+    schema = StructType([StructField(f.name, ArrayType(IntegerType()) if f.name == ids_col else f.dataType) for f in found.schema])
+    return found.mapInArrow(fill, schema)
 
 
 def decode_ids(ids: Column, ranks_path: str) -> Column:
     """The bytes for which an array of ids stands."""
     ranks = read_ranks(ranks_path)
-    pieces = [""] * (max(map(int, ranks.values())) + 1)
+    pieces = [b""] * (max(map(int, ranks.values())) + 1)
     for piece, rank in ranks.items():
-        pieces[int(rank)] = piece
-    table = F.split(F.lit(END.join(pieces)), END)
-    return F.encode(F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""), "ISO-8859-1")
+        pieces[int(rank)] = piece.encode("latin-1")
+
+    @F.arrow_udf("binary")
+    def joined(rows: pa.Array) -> pa.Array:
+        found = pa.array(pieces, pa.binary()).take(rows.flatten())
+        offsets = np.frombuffer(found.buffers()[1], np.int32)[:len(found) + 1]
+        cuts = rows.offsets.to_numpy()
+        return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets[cuts - cuts[0]]), found.buffers()[2]])
+
+    return F.when(ids.isNotNull(), joined(ids))
 
 
 def ids_sha256(ids: Column) -> Column:

@@ -42,6 +42,12 @@ def test_empty_table(spark):
     assert encode_texts(spark.createDataFrame([], "text string"), RANKS).collect() == []
 
 
+def test_words_of_the_texts_are_not_part_of_the_plan(spark, capsys):
+    encode_texts(spark.createDataFrame([("qzxqzx " * 5,)], "text string").repartition(2).selectExpr("lower(text) AS text"), RANKS).explain(True)
+    parsed = capsys.readouterr().out.split("== Optimized Logical Plan ==")[0]
+    assert "lower(text" in parsed and "Āqzxqzxā" not in parsed
+
+
 def test_digests_of_a_table(spark, encoding, tmp_path):
     texts = {1: "Some text, some more text.", 2: None, 3: "Some text, some more text."}
     spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
