@@ -25,25 +25,30 @@ def edge_scan(edges: DataFrame) -> DataFrame:
     return edges.select("edge_id", "src", "dst", "rel_type", "rel_count", "first_seen", "last_seen")
 
 
-def valid_edges(nodes: DataFrame | None, edges: DataFrame, extra=()) -> DataFrame:
+def valid_edges(nodes: DataFrame | None, edges: DataFrame, extra=(), about=()) -> DataFrame:
     """Edges whose two ends exist and differ (``edge_id, src, dst`` plus ``extra``).
 
-    Without ``nodes`` the edges are taken as valid ones that were found before.
+    ``about`` names columns of ``nodes`` to add for both ends, as ``src_<column>`` and ``dst_<column>``; node ids must not
+    repeat then.  Without ``nodes`` the edges are taken as valid ones that were found before.
     """
-    if nodes is None:
-        return edges.select("edge_id", "src", "dst", *extra)
-    ids = nodes.select("node_id")
-    return (edges.where(F.col("src") != F.col("dst"))
-                 .join(ids.withColumnRenamed("node_id", "src"), "src", "left_semi")
-                 .join(ids.withColumnRenamed("node_id", "dst"), "dst", "left_semi")
-                 .select("edge_id", "src", "dst", *extra))
+    added = [f"{end}_{c}" for end in ("src", "dst") for c in about]
+    if nodes is not None:
+        edges = edges.where(F.col("src") != F.col("dst"))
+        for end in ("src", "dst"):
+            known = nodes.select(F.col("node_id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in about])
+            edges = edges.join(known, end, "inner" if about else "left_semi")
+    return edges.select("edge_id", "src", "dst", *extra, *added)
+
 
+def adjacency(nodes: DataFrame | None, edges: DataFrame, extra=(), to: str | None = None) -> DataFrame:
+    """Every valid edge in both directions as ``(node_id, nbr, edge_id, *extra)``.
 
-def adjacency(nodes: DataFrame | None, edges: DataFrame, extra=()) -> DataFrame:
-    """Every valid edge in both directions as ``(node_id, nbr, edge_id, *extra)``."""
-    ok = valid_edges(nodes, edges, extra)
-    fwd = ok.select(F.col("src").alias("node_id"), F.col("dst").alias("nbr"), "edge_id", *extra)
-    rev = ok.select(F.col("dst").alias("node_id"), F.col("src").alias("nbr"), "edge_id", *extra)
+    ``to`` names a boolean that the edges have about both ends, and keeps the neighbours for which it is true.
+    """
+    ok = valid_edges(nodes, edges, [*extra, *([f"src_{to}", f"dst_{to}"] if to else [])])
+    fwd, rev = (ok.where(f"dst_{to}"), ok.where(f"src_{to}")) if to else (ok, ok)
+    fwd = fwd.select(F.col("src").alias("node_id"), F.col("dst").alias("nbr"), "edge_id", *extra)
+    rev = rev.select(F.col("dst").alias("node_id"), F.col("src").alias("nbr"), "edge_id", *extra)
     return fwd.unionByName(rev)
 
 

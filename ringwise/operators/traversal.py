@@ -36,6 +36,31 @@ def node_flags(nodes: DataFrame, terminators: Sequence[str] = DEFAULT_TERMINATOR
     return nodes.select("node_id", is_terminator(F.col("labels"), terminators).alias("is_term"))
 
 
+#: What ``marked_edges`` says about each end.
+KINDS = ("open", "term")
+
+
+def node_kinds(nodes: DataFrame, terminators: Sequence[str] = DEFAULT_TERMINATORS) -> DataFrame:
+    """Per node id, whether a search may pass through it (``open``) and whether it is a terminator (``term``).
+
+    Rows that share an id may differ, so that both are true.
+    """
+    return node_flags(nodes, terminators).groupBy("node_id").agg(
+        F.bool_or(~F.col("is_term")).alias("open"), F.bool_or("is_term").alias("term"))
+
+
+def marked_edges(kinds: DataFrame, edges: DataFrame, extra=()) -> DataFrame:
+    """Valid edges with the kinds of both ends, so that later steps need not look at the nodes again."""
+    return valid_edges(kinds, edges, extra, KINDS)
+
+
+def edges_around(edges: DataFrame, ball: DataFrame) -> DataFrame:
+    """The edges with at least one end in the ball: no other edge is induced or attached."""
+    src, dst = (ball.select(F.col("node_id").alias(end)) for end in ("src", "dst"))
+    return edges.join(src, "src", "left_semi").unionByName(
+        edges.join(src, "src", "left_anti").join(dst, "dst", "left_semi").select(*edges.columns))
+
+
 def seed_match(nodes: DataFrame, seeds: DataFrame, by=()) -> DataFrame:
     """Start nodes: nodes having the seed's label among their labels and exactly its value."""
     by = list(by)
@@ -80,12 +105,12 @@ def least_depth_ball(nodes: DataFrame, edges: DataFrame, starts: DataFrame, dept
     One breadth-first search from all starts at once, keyed by node rather than by
     (start, node): a hub next to many starts is expanded once, not once per start.
     Equal to the union of ``khop_expand`` cores with the minimum depth per node.
-    ``checked`` edges are known to have two different ends among the nodes.
+    ``checked`` edges are ``marked_edges``, with which the nodes are not read.
     """
     by = list(by)
-    flags = node_flags(nodes, terminators)
-    adj = adjacency(None if checked else nodes, edges).select("node_id", "nbr").distinct()
-    adj_open = adj.join(flags.where(~F.col("is_term")).select(F.col("node_id").alias("nbr")), "nbr", "left_semi")
+    edges = edges if checked else marked_edges(node_kinds(nodes, terminators), edges)
+    # Without the filter, the optimizer adds one to all hops but the last, which then builds an adjacency of its own.
+    adj_open = adjacency(None, edges, to="open").select("node_id", "nbr").where("node_id IS NOT NULL AND nbr IS NOT NULL").distinct()
     key = [*by, "node_id"]
     frontier = starts.select(*key).distinct()
     visited = frontier.withColumn("depth", F.lit(0))
@@ -145,19 +170,16 @@ def induced_edges_from_ball(nodes: DataFrame, edges: DataFrame, ball: DataFrame,
     Returns ``(*by, edge_id, src, dst, rel_type)``.
     """
     by = list(by)
-    flags = node_flags(nodes, terminators)
-    least = ball.join(flags, "node_id")
-    e = valid_edges(None if checked else nodes, edges, extra=["rel_type"])
-    src_side = least.select(*by, F.col("node_id").alias("src"), F.col("depth").alias("ds"),
-                            F.col("is_term").alias("ts"))
-    dst_side = least.select(*by, F.col("node_id").alias("dst"), F.col("depth").alias("dd"),
-                            F.col("is_term").alias("td"))
-    both = e.join(src_side, "src").join(dst_side, [*by, "dst"])
-    sure = ((F.col("ds") < depth) & ~F.col("td")) | ((F.col("dd") < depth) & ~F.col("ts"))
+    edges = edges if checked else marked_edges(node_kinds(nodes, terminators), edges, ["rel_type"])
+    e = valid_edges(None, edges, ["rel_type", "src_open", "dst_open"]).where("src_open OR dst_open")
+    src_side = ball.select(*by, F.col("node_id").alias("src"), F.col("depth").alias("ds"))
+    dst_side = ball.select(*by, F.col("node_id").alias("dst"), F.col("depth").alias("dd"))
+    sure = ((F.col("ds") < depth) & F.col("dst_open")) | ((F.col("dd") < depth) & F.col("src_open"))
     cols = [*by, "edge_id", "src", "dst", "rel_type"]
-    quick = both.where(sure).select(*cols)
-    rest = materialize(both.where(~sure & ~(F.col("ts") & F.col("td"))).select(*cols), "induced-rest")
-    near = (adjacency(None if checked else nodes, edges).select("node_id", "nbr").distinct()
+    both = materialize(e.join(src_side, "src").join(dst_side, [*by, "dst"]).select(*cols, sure.alias("sure")), "edges-within")
+    quick = both.where("sure").select(*cols)
+    rest = materialize(both.where("NOT sure").select(*cols), "induced-rest")
+    near = (adjacency(None, edges).select("node_id", "nbr").distinct()
             .join(ball.withColumnRenamed("depth", "from"), "node_id")
             .join(ball.withColumnRenamed("node_id", "nbr"), [*by, "nbr"]).where(F.col("from") == F.col("depth") + 1))
     steps = materialize(near.select(*by, "node_id", "nbr", "depth"), "layer-steps")
@@ -199,9 +221,8 @@ def terminator_attach(nodes: DataFrame, edges: DataFrame, cores: DataFrame,
     ``cores`` may be per-start cores or the least-depth ball; only the node set is read.
     """
     by = list(by)
-    flags = node_flags(nodes, terminators)
-    term_ids = flags.where(F.col("is_term")).select(F.col("node_id").alias("nbr"))
-    adj_t = adjacency(None if checked else nodes, edges).join(term_ids, "nbr", "left_semi")
+    edges = edges if checked else marked_edges(node_kinds(nodes, terminators), edges)
+    adj_t = adjacency(None, edges, to="term")
     core_nodes = cores.select(*by, "node_id").distinct()
     return (adj_t.join(core_nodes, "node_id")
                  .select(*by, "edge_id", F.col("node_id").alias("core_node_id"),
@@ -251,12 +272,15 @@ def extract_subgraph(nodes: DataFrame, edges: DataFrame, seeds: DataFrame, depth
 
     Nothing here is keyed by (start, node): the node set comes from one
     multi-start search, so the work does not grow with the number of starts
-    that share a hub.  Edges are checked against the nodes once.
+    that share a hub.  Edges are checked against the nodes once, and what
+    follows the search reads only those around the ball.
     """
-    edges = materialize(valid_edges(nodes, edges, ["rel_type", "rel_count", "first_seen", "last_seen"]), "valid-edges")
-    starts = seed_match(nodes, seeds, by)
+    kinds = materialize(node_kinds(nodes, terminators), "node-kinds")
+    edges = materialize(marked_edges(kinds, edges, ["rel_type", "rel_count", "first_seen", "last_seen"]), "valid-edges")
+    starts = materialize(seed_match(nodes, seeds, by), "starts")
     ball = materialize(least_depth_ball(nodes, edges, starts.select(*by, "node_id"), depth, terminators, by, True),
                        "ball")
+    edges = materialize(edges_around(edges, ball), "edges-around")
     induced = induced_edges_from_ball(nodes, edges, ball, depth, terminators, by, True)
     attached = materialize(terminator_attach(nodes, edges, ball, terminators, by, True), "attached")
     return Subgraph(starts, ball, induced, attached,

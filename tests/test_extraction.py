@@ -189,3 +189,23 @@ def test_induced_edges_around_hubs(spark, depth):
     found = T.induced_edges_from_ball(node_df, edge_df, ball, depth, by=["merchant_id"]).collect()
     expected = {(m, e) for m, group in groups.items() for e in RM.extract(graph, set(group), depth)[1]}
     assert len(found) == len(expected) and {(r.merchant_id, r.edge_id) for r in found} == expected
+
+
+def test_marked_edges_replace_the_node_table(spark):
+    # Made-up chain 1-2-3-4-5, a name 6 beside 2, an edge 7-8 far from all starts, and 3 stored twice, once as a name.
+    labels = {1: "pan", 2: "mobile", 3: "email", 4: "pan", 5: "pan", 6: "fullName", 7: "pan", 8: "pan"}
+    nodes = spark.createDataFrame([(n, [label], f"v{n}") for n, label in labels.items()] + [(3, ["fullName"], "v3")],
+                                  "node_id bigint, labels array<string>, value string")
+    pairs = [(1, 2), (2, 3), (3, 4), (4, 5), (2, 6), (7, 8), (2, 2), (2, 99)]
+    edges = spark.createDataFrame([(i, a, b, "relatedTo") for i, (a, b) in enumerate(pairs)],
+                                  "edge_id bigint, src bigint, dst bigint, rel_type string")
+    starts = spark.createDataFrame([(1,)], "node_id bigint")
+    marked = T.marked_edges(T.node_kinds(nodes), edges, ["rel_type"])
+    assert {r.edge_id for r in marked.collect()} == {0, 1, 2, 3, 4, 5} and marked.count() == 6
+    ball = T.least_depth_ball(None, marked, starts, 2, checked=True)
+    assert {r.node_id: r.depth for r in ball.collect()} == {1: 0, 2: 1, 3: 2}
+    around = T.edges_around(marked, ball)
+    assert sorted(r.edge_id for r in around.collect()) == [0, 1, 2, 4]
+    assert {r.edge_id for r in T.induced_edges_from_ball(None, around, ball, 2, checked=True).collect()} == {0, 1}
+    attached = T.terminator_attach(None, around, ball, checked=True).collect()
+    assert {(r.edge_id, r.core_node_id, r.terminator_node_id) for r in attached} == {(1, 2, 3), (4, 2, 6)}
