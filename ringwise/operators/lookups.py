lookup_training_features: join only the instants of lookups, and join them once

Symptom: the timeline of each identity was shuffled for every step, and finished rows were shuffled again to fetch the identity's text.
Evidence: on the small input (9 MB) the run wrote 79.7 MB of shuffle and read 83.5 MB, about half of it after the timeline was built.
Fix: one shuffle by identity and hour serves all sums within an hour, instants without a lookup are dropped before the joins, and lookups keep their text and target.
Effect: at 1 GB of input CPU 1684 -> 1486 s, shuffle 8.61 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 30 -> 38 s, peak JVM execution memory of a task 772 -> 671 MB; at 6 GB of input CPU 7386 -> 5643 s, shuffle 52.59 -> 36.74 GB, spill 2.59 -> 0.00 GB, read 13.97 -> 13.91 GB, longest task 53 -> 50 s, peak JVM execution memory of a task 1242 -> 940 MB; with hot keys, at 1 GB of input CPU 1757 -> 1527 s, shuffle 8.62 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 39 -> 34 s, peak JVM execution memory of a task 772 -> 671 MB.

@@ -18,31 +18,42 @@ from ringwise.functions.times import hour_floor
 from ringwise.session import materialize
 
 
-
 def with_next(rows: DataFrame, keys: list[str], at: str = "at") -> DataFrame:
-    """Adds ``next``: the following instant of the same keys; instants must differ."""
-    rows = rows.withColumn("hour", hour_floor(F.col(at)))
-    first = rows.groupBy(*keys, "hour").agg(F.min(at).alias("first"))
-    later = first.withColumn("later", F.lead("first").over(Window.partitionBy(*keys).orderBy("hour"))).drop("first")
-    own = F.lead(at).over(Window.partitionBy(*keys, "hour").orderBy(at))
-    return rows.withColumn("next", own).join(later, [*keys, "hour"]).withColumn("next", F.coalesce("next", "later")).drop("hour", "later")
+    """Adds ``next``: the following instant of the same keys; instants must differ.
 
+    Rows that are dealt out by keys and ``hour`` are not shuffled again for the instants of an hour.
+    """
+    within = Window.partitionBy(*keys, "hour").orderBy(at)
+    rows = rows.withColumns({"own": F.lead(at).over(within), "first": F.lag(at).over(within).isNull()})
+    later = rows.where("first").select(*keys, "hour", F.lead(at).over(Window.partitionBy(*keys).orderBy("hour")).alias("later"))
+    return rows.join(later, [*keys, "hour"]).withColumn("next", F.coalesce("own", "later")).drop("hour", "own", "first", "later")
 
-def running_totals(rows: DataFrame, keys: list[str], before: dict[str, Column], up_to: dict[str, Column], at: str = "at") -> DataFrame:
+
+def running_totals(rows: DataFrame, keys: list[str], before: dict[str, Column], up_to: dict[str, Column], wanted: Column, at: str = "at") -> DataFrame:
     """Per keys and instant, aggregates of all earlier instants (``before``) and of those and this one (``up_to``).
 
     Each aggregate is a sum or a maximum of the column named like it, which also combines the results of several hours.
+    Only instants for whose own aggregates ``wanted`` holds are returned, so that no others are joined.
+
+    One shuffle by keys and hour serves an instant's aggregates, those before it in its hour, and those of the whole hour,
+    which are kept with the hour's last instant.
     """
     aggregates = before | up_to
-    instants = rows.groupBy(*keys, at).agg(*[a.alias(name) for name, a in aggregates.items()]).withColumn("hour", hour_floor(F.col(at)))
-    instants = materialize(instants, "instants")
-    hours = instants.groupBy(*keys, "hour").agg(*[a.alias(name) for name, a in aggregates.items()])
-    earlier = Window.partitionBy(*keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.select(*keys, "hour", *[a.over(earlier).alias(f"{name}_hours") for name, a in aggregates.items()])
+    instants = rows.withColumn("hour", hour_floor(F.col(at))).repartition(*keys, "hour").groupBy(*keys, "hour", at).agg(
+        *[a.alias(name) for name, a in aggregates.items()]).withColumn("wanted", wanted)
     within = Window.partitionBy(*keys, "hour").orderBy(at)
-    instants = instants.select(*keys, "hour", at, *[
-        a.over(within.rowsBetween(Window.unboundedPreceding, -1 if name in before else 0)).alias(name) for name, a in aggregates.items()])
-    return instants.join(hours, [*keys, "hour"]).drop("hour")
+    whole = within.rowsBetween(Window.unboundedPreceding, 0)
+    instants = instants.select(
+        *keys, "hour", at, "wanted", F.lead(at).over(within).isNull().alias("last"), F.max("wanted").over(whole).alias("wanted_hour"),
+        *[a.over(within.rowsBetween(Window.unboundedPreceding, -1) if name in before else whole).alias(name) for name, a in aggregates.items()],
+        *[a.over(whole).alias(f"{name}_hour") for name, a in aggregates.items()])
+    of_hour = ["wanted_hour", *[f"{name}_hour" for name in aggregates]]
+    instants = materialize(instants.withColumns({c: F.when(F.col("last"), F.col(c)) for c in of_hour}), "instants")
+    hours = instants.where("last").select(*keys, "hour", "wanted_hour", *[F.col(f"{name}_hour").alias(name) for name in aggregates])
+    earlier = Window.partitionBy(*keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(*keys, "hour", "wanted_hour", *[a.over(earlier).alias(f"{name}_hours") for name, a in aggregates.items()])
+    return (instants.where("wanted").select(*keys, "hour", at, *aggregates)
+                    .join(hours.where("wanted_hour").drop("wanted_hour"), [*keys, "hour"]).drop("hour"))
 
 
 def identity_links(identities: DataFrame, nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -76,13 +87,18 @@ def lookup_features(lookups: DataFrame, nodes: DataFrame, edges: DataFrame, days
         "request_id", "merchant_id", "request_ts", "label", "value").dropDuplicates(["request_id"])
     seen = materialize(seen, "lookups")
     identities = materialize(seen.select("label", "value").distinct().withColumn("identity", F.monotonically_increasing_id()), "identities")
-    seen = materialize(seen.join(identities, ["label", "value"]).drop("label", "value"), "numbered-lookups")
     links, fraud = identity_links(identities, nodes, edges)
+    # Many links often share one time, that of a load; they are counted before they meet in the task of their hour.
+    links = links.groupBy("identity", "at").agg(F.count("*").alias("n"))
+    known = identities.join(fraud, "identity", "left")
+    seen = materialize(seen.join(known, ["label", "value"]), "numbered-lookups")
 
     window = F.make_dt_interval(F.lit(days))
     columns = ["previous", "lookups", "merchants", "links"]
-    by_merchant = with_next(seen.groupBy("identity", "merchant_id", F.col("request_ts").alias("at")).agg(F.count("*").alias("n")),
-                            ["identity", "merchant_id"])
+    of_merchant = ["identity", "merchant_id"]
+    asked = seen.select(*of_merchant, F.col("request_ts").alias("at"), hour_floor(F.col("request_ts")).alias("hour"))
+    asked = asked.repartition(*of_merchant, "hour").groupBy(*of_merchant, "hour", "at").agg(F.count("*").alias("n"))
+    by_merchant = materialize(with_next(asked, of_merchant), "lookups-by-merchant")
 
     def changes(rows: DataFrame, at: Column, **values: Column) -> DataFrame:
         return rows.select("identity", at.alias("at"), *[values.get(c, F.lit(None)).cast(
@@ -92,15 +108,15 @@ def lookup_features(lookups: DataFrame, nodes: DataFrame, edges: DataFrame, days
     timeline = (changes(by_merchant, F.col("at"), previous=F.col("at"), lookups=F.col("n"), merchants=F.lit(1))
                 .unionByName(changes(by_merchant, passed, lookups=-F.col("n")))
                 .unionByName(changes(by_merchant, F.coalesce(F.least("next", passed), passed), merchants=F.lit(-1)))
-                .unionByName(changes(links, F.col("at"), links=F.lit(1))))
+                .unionByName(changes(links, F.col("at"), links=F.col("n"))))
     before = {"previous": F.max("previous"), "lookups": F.sum("lookups"), "merchants": F.sum("merchants")}
-    totals = running_totals(timeline, ["identity"], before, {"links": F.sum("links")}).withColumnRenamed("at", "request_ts")
+    totals = running_totals(timeline, ["identity"], before, {"links": F.sum("links")}, F.col("previous").isNotNull())
 
     def total(name: str) -> Column:
         return F.coalesce(name, F.lit(0)) + F.coalesce(f"{name}_hours", F.lit(0))
 
-    known = identities.join(fraud, "identity", "left")
-    return seen.join(totals, ["identity", "request_ts"]).join(known, "identity").select(
-        "request_id", "merchant_id", "request_ts", "label", hash_value(F.col("value")).alias("hashed_value"), F.coalesce("previous", "previous_hours").alias("previous_ts"),
-        total("lookups").alias(f"lookups_{days}d"), total("merchants").alias(f"merchants_{days}d"), total("links").alias("links"),
-        F.coalesce("fraud_reported", F.lit(False)).alias("fraud_reported"))
+    totals = totals.select("identity", F.col("at").alias("request_ts"), F.coalesce("previous", "previous_hours").alias("previous_ts"),
+                           total("lookups").alias(f"lookups_{days}d"), total("merchants").alias(f"merchants_{days}d"), total("links").alias("links"))
+    return seen.join(totals, ["identity", "request_ts"]).select(
+        "request_id", "merchant_id", "request_ts", "label", hash_value(F.col("value")).alias("hashed_value"), "previous_ts",
+        f"lookups_{days}d", f"merchants_{days}d", "links", F.coalesce("fraud_reported", F.lit(False)).alias("fraud_reported"))

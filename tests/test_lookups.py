@@ -70,3 +70,10 @@ def test_no_row_is_shuffled_by_the_hash_of_an_identity(spark, tables):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" in plan
     assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "hashed_value" in line]
+
+
+def test_only_instants_of_lookups_are_joined_and_only_once(spark, tables):
+    lookups, nodes, edges = tables
+    found = lookup_features(spark.createDataFrame(lookups, LOOKUPS), spark.createDataFrame(nodes, NODES), spark.createDataFrame(edges, EDGES))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2 and "wanted" in plan
