@@ -211,3 +211,22 @@ def test_hours_are_shuffled_before_they_are_dealt_to_windows(spark, scratch_dir)
     windows = identity_windows(spark, os.path.join(scratch_dir, "none"))
     above = windows._jdf.queryExecution().executedPlan().toString().split("Generate explode(")[0]
     assert "HashAggregate" in above and "Exchange" not in above
+
+
+@pytest.mark.parametrize("slide", [1, 6])
+def test_merchants_of_a_window_are_counted_once(spark, scratch_dir, slide):
+    # Made-up hours: merchants that return within a day and after it, one without an id, and one identity of a single hour.
+    start = dt.datetime(2024, 5, 1, 20)
+    hours = [("x", "A", 0, 2), ("x", "A", 3, 1), ("x", "A", 4, 1), ("x", "A", 30, 5), ("x", "B", 3, 1), ("x", "B", 27, 1), ("x", None, 5, 4), ("y", "A", 1, 1)]
+    rows = [(start.date(), "pan", value, merchant, start + dt.timedelta(hours=h), n) for value, merchant, h, n in hours]
+    T.append_rows(spark.createDataFrame(rows, J.VELOCITY_DAYS), os.path.join(scratch_dir, "days"), 0)
+    windows = J.identity_windows(spark, scratch_dir, slide_hours=slide)
+    expected = set()
+    for value in "xy":
+        for k in range(-20 - 24, 40, slide):
+            inside = [(m, n) for v, m, h, n in hours if v == value and k <= h < k + 24]
+            if inside:
+                expected.add(("pan", value, start + dt.timedelta(hours=k), sum(n for _, n in inside), len({m for m, _ in inside} - {None})))
+    assert {tuple(r) for r in windows.collect()} == expected
+    above = windows._jdf.queryExecution().executedPlan().toString().split("Generate explode(")[0]
+    assert above.split("Initial Plan")[0].count("HashAggregate") <= 2
